@@ -13,6 +13,29 @@ JOBS = {
     "iqr_fences": cleaning.iqr_fences,
     "monthly_exceedance": statistics.monthly_exceedance,
     "monthly_stats_v1": statistics.monthly_stats_v1,
+    "country_year_exceedance": statistics.country_year_exceedance,
+    "seasonal_country_profile": statistics.seasonal_country_profile,
+    "daily_country_means": statistics.daily_country_means,
+    "station_annual_means": statistics.station_annual_means,
+    "station_month_completeness": statistics.station_month_completeness,
+    "station_parameter_means": statistics.station_parameter_means,
+    "station_date_ranges": statistics.station_date_ranges,
+    "station_exceedance_days": statistics.station_exceedance_days,
+    "top_stations_by_pollutant": statistics.top_stations_by_pollutant,
+    "top_countries_by_exceedance": statistics.top_countries_by_exceedance,
+    "top_countries": statistics.top_countries,
+    "distinct_counts": statistics.distinct_counts,
+    "date_range": statistics.date_range,
+    "parameter_counts": statistics.parameter_counts,
+    "parameter_medians": statistics.parameter_medians,
+    "distinct_parameters": statistics.distinct_parameters,
+    "pollution_episodes": statistics.pollution_episodes,
+    "top_episodes": statistics.top_episodes,
+    "filter_iqr_outliers": cleaning.filter_iqr_outliers,
+    "rejected_measurements": cleaning.rejected_measurements,
+    "keep_valid_stations": cleaning.keep_valid_stations,
+    "enrich_measurements": cleaning.enrich_measurements,
+    "conform_measurements": cleaning.conform_measurements,
 }
 
 
