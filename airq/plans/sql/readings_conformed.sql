@@ -1,9 +1,9 @@
 -- Daily readings with NaN as NULL and the parameter name lower-cased and stripped.
 SELECT date, location_id, station_name, city, country_code, country_name,
-       CASE WHEN isnan(latitude) THEN NULL ELSE latitude END AS latitude,
-       CASE WHEN isnan(longitude) THEN NULL ELSE longitude END AS longitude,
+       CASE WHEN (CAST(latitude AS VARCHAR) = 'nan') THEN NULL ELSE latitude END AS latitude,
+       CASE WHEN (CAST(longitude AS VARCHAR) = 'nan') THEN NULL ELSE longitude END AS longitude,
        parameter AS parameter_raw,
        regexp_replace(lower(parameter), '^[\t\n\x{0B}\f\r\x{85}\p{Z}]+|[\t\n\x{0B}\f\r\x{85}\p{Z}]+$', '', 'g') AS parameter,
-       CASE WHEN isnan(value) THEN NULL ELSE value END AS value,
+       CASE WHEN (CAST(value AS VARCHAR) = 'nan') THEN NULL ELSE value END AS value,
        unit, loaded_at
 FROM measurements_daily

@@ -54,3 +54,17 @@ def new_run_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
     """A fresh folder for one run of ``job``; runs never overwrite each other."""
     root = base.rstrip("/") if base else output_root(spark)
     return f"{root}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` into the shared checkpoint folder and return the stored copy.
+
+    Used where several small aggregates read one intermediate table: they then
+    scan the stored rows instead of re-running the plan that made them, and a
+    lost executor does not force that plan to run again.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{root}/rdd")
+    return df.checkpoint(eager=True)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from airq.plans import cleaning, statistics
+from airq.plans import cleaning, profiles, statistics
 from airq.plans.reference_sql import compose
 from tests.helpers import assert_rows_equal, duck_query
 
@@ -36,6 +36,11 @@ JOBS = {
     "keep_valid_stations": cleaning.keep_valid_stations,
     "enrich_measurements": cleaning.enrich_measurements,
     "conform_measurements": cleaning.conform_measurements,
+    "raw_station_profiles": profiles.raw_station_profiles,
+    "clean_profiles": profiles.clean_profiles,
+    "impute_median": profiles.impute_median,
+    "cap_upper_quantile": profiles.cap_upper_quantile,
+    "extended_profiles": profiles.extended_profiles,
 }
 
 
