@@ -2,8 +2,9 @@
 
 Each ``sql/<name>.sql`` states in plain SQL what the job of the same name
 returns, over views named like the landed tables.  A first line
-``-- needs: a, b`` lists the pieces it builds on, in order; :func:`compose`
-turns a piece and its needs into one self-contained query.
+``-- needs: a, b`` lists the pieces it builds on; :func:`compose` turns a
+piece and everything it needs, directly or not, into one self-contained
+query.
 """
 
 from __future__ import annotations
@@ -30,8 +31,16 @@ def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
+def _ordered_needs(name: str, seen: list[str]) -> list[str]:
+    for dep in needs(name):
+        if dep not in seen:
+            _ordered_needs(dep, seen)
+            seen.append(dep)
+    return seen
+
+
 def compose(name: str) -> str:
-    """One query for ``name`` with its needs as common table expressions."""
-    parts = [f"{dep} AS (\n{load(dep)}\n)" for dep in needs(name)]
+    """One query for ``name`` with its needs as common table expressions, each after its own needs."""
+    parts = [f"{dep} AS (\n{load(dep)}\n)" for dep in _ordered_needs(name, [])]
     body = f"SELECT * FROM (\n{load(name)}\n) AS result"
     return f"WITH {',\n'.join(parts)}\n{body}" if parts else body

@@ -2,7 +2,7 @@
 
 import pytest
 
-from airq.plans import cleaning, profiles, statistics
+from airq.plans import audits, cleaning, profiles, statistics
 from airq.plans.reference_sql import compose
 from tests.helpers import assert_rows_equal, duck_query
 
@@ -41,6 +41,13 @@ JOBS = {
     "impute_median": profiles.impute_median,
     "cap_upper_quantile": profiles.cap_upper_quantile,
     "extended_profiles": profiles.extended_profiles,
+    "cleaning_audit": audits.cleaning_audit,
+    "cleaning_audit_by_country": audits.cleaning_audit_by_country,
+    "duplicate_readings_audit": audits.duplicate_readings_audit,
+    "unit_mismatch_audit": audits.unit_mismatch_audit,
+    "station_metadata_conflicts": audits.station_metadata_conflicts,
+    "orphan_measurement_stations": audits.orphan_measurement_stations,
+    "late_arrivals_audit": audits.late_arrivals_audit,
 }
 
 
