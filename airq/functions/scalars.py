@@ -85,7 +85,7 @@ def utc_date_prefix(utc: Column | str) -> Column:
     No time-zone conversion happens, so ``2021-12-31T23:00:00Z`` stays on
     2021-12-31.  Absent, empty or malformed text gives NULL.
     """
-    return F.try_to_date(F.substring(_col(utc), 1, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring(_col(utc), 1, 10), "yyyy-MM-dd")
 
 
 def round_reading(c: Column | str, digits: int = 4) -> Column:

@@ -37,7 +37,7 @@ def _as_date(df: DataFrame, name: str) -> Column:
         return F.to_date(c)
     if isinstance(kind, T.LongType):
         return F.to_date(F.timestamp_micros(F.floor(c / 1000)))
-    return F.try_to_date(c.cast("string"), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(c.cast("string"), "yyyy-MM-dd")
 
 
 def _conform(df: DataFrame, schema: T.StructType, double_nan: bool = True) -> DataFrame:
