@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 BOM = "﻿"
 
 # CSV as spreadsheet tools expect it: quotes doubled inside quoted fields,
-# NULL and '' both as an empty field, white space kept as it is.
+# NULL as an empty field and the empty string as "", white space kept as it is.
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
@@ -52,8 +51,13 @@ def write_csv(df: DataFrame, path: str, bom: bool = False) -> None:
     out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
+# Reading back: an unquoted empty field is NULL, a quoted "" the empty string.
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
+
+
 def read_csv(spark, path: str, schema=None) -> DataFrame:
-    reader = spark.read.options(**CSV_OPTIONS)
+    """Read a CSV folder written by :func:`write_csv`, telling NULL from ''."""
+    reader = spark.read.options(**READ_OPTIONS)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
