@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from airq.config import FOUND_FALLBACK, PHYSICAL_LIMITS, SEASON_LABELS, WHO_DAILY_LIMITS
 
-# Java's \s matches Unicode white space only with (?U), like Python's str.strip().
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Every character Python's str.strip() removes (Unicode white space and the
+# ASCII separators), derived from the character database rather than listed.
+UNICODE_SPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 
 
 def _col(c: Column | str) -> Column:
@@ -32,8 +33,12 @@ def nan_to_null(c: Column | str) -> Column:
 
 
 def strip_unicode(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space (``trim`` only removes spaces)."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space (``trim`` only removes spaces).
+
+    A character-set trim, not a regular expression, so it stays cheap when
+    Catalyst repeats it in several predicates.
+    """
+    return F.btrim(_col(c), F.lit(UNICODE_SPACE))
 
 
 def normalize_parameter(c: Column | str) -> Column:

@@ -93,12 +93,15 @@ def keep_valid_stations(df: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def series_fences(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, k: float = 3.0,
-                  method: str = "ranked") -> DataFrame:
+                  method: str = "hash") -> DataFrame:
     """Quartiles and fences ``q1 - k*IQR`` and ``q3 + k*IQR`` per series.
 
-    ``method="ranked"`` uses the count-and-rank exact quantiles; ``"hash"``
-    uses Spark's ``percentile`` aggregate, fine for series bounded by a date
-    window.  Both are exact and linearly interpolated.  ``"approx"`` uses
+    ``method="hash"`` (the default) uses Spark's ``percentile`` aggregate:
+    its buffer maps distinct values to counts and merges map-side, and a
+    series holds at most one value per sensor and day, so the buffer stays
+    small however large the table or however often rows repeat.
+    ``"ranked"`` uses the count-and-rank quantiles for series without such a
+    bound.  Both are exact and linearly interpolated.  ``"approx"`` uses
     mergeable sketches, for series too long to rank exactly.
     """
     probs = {"q1": 0.25, "q3": 0.75}
@@ -113,7 +116,7 @@ def series_fences(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, k: float = 3
 
 
 def filter_iqr_outliers(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, k: float = 3.0,
-                        method: str = "ranked") -> DataFrame:
+                        method: str = "hash") -> DataFrame:
     """Keep rows with ``lower <= value <= upper`` of their series' fences.
 
     The fences are one row per series and are joined back on the series key;
@@ -157,7 +160,7 @@ def apply_row_rules(df: DataFrame, rules: CleaningRules = V2) -> DataFrame:
 
 
 def clean_measurements(measurements: DataFrame, stations_clean: DataFrame, rules: CleaningRules = V2,
-                       method: str = "ranked") -> DataFrame:
+                       method: str = "hash") -> DataFrame:
     """Cleaned daily readings with calendar columns, season and (v2) WHO flag.
 
     Fences are per (location_id, parameter), so dropping readings of invalid
