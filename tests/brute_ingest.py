@@ -132,3 +132,77 @@ def download(tables_dir: str, flag: str, ids: set[int], window=None, n: int = 50
                 continue
             readings.append((v["date"], *st, pname, round(v["value"], 4), unit))
     return stations, sensors, readings
+
+
+def _found(doc, endpoint):
+    meta = doc.get("meta") if isinstance(doc, dict) else None
+    if not isinstance(meta, dict) or "found" not in meta:
+        return 0, False
+    raw = meta["found"]
+    fallback = 9999999 if endpoint == "days" else 9999
+    if raw is None:
+        return fallback, False
+    text = str(raw)
+    bound = ">" in text or "+" in text
+    cleaned = text.replace(">", "").replace("<", "")
+    if endpoint == "days":
+        cleaned = cleaned.replace("+", "")
+    try:
+        return int(cleaned.strip()), bound
+    except ValueError:
+        return fallback, bound
+
+
+def coverage(tables_dir: str):
+    attempts = rows(tables_dir, "api_responses")
+    best = latest(tables_dir)
+    out = {}
+    for r in sorted(attempts, key=lambda x: x["fetched_at"]):
+        if r["endpoint"] not in ("locations", "days"):
+            continue
+        info = out.setdefault(r["request_id"], {"pages": set()})
+        info.update(endpoint=r["endpoint"], entity_id=r["entity_id"])
+        info["pages"].add(r["page"])
+    result = []
+    for rid, info in out.items():
+        failed = sum(1 for p in info["pages"] if (rid, p) not in best)
+        seen = sum(len(_results(best[(rid, p)][1])) for p in info["pages"] if (rid, p) in best)
+        if (rid, 1) in best:
+            declared, bound = _found(best[(rid, 1)][1], info["endpoint"])
+        else:
+            declared, bound = None, None
+        complete = failed == 0 and declared is not None and seen >= declared and not bound
+        result.append((rid, info["endpoint"], info["entity_id"], len(info["pages"]), failed, seen, declared, bound, complete))
+    return result
+
+
+def failed_requests(tables_dir: str):
+    attempts = rows(tables_dir, "api_responses")
+    best = latest(tables_dir)
+    per_page, per_request = {}, {}
+    for r in attempts:
+        per_page.setdefault((r["request_id"], r["page"]), []).append(r)
+        per_request[r["request_id"]] = per_request.get(r["request_id"], 0) + 1
+    out = []
+    for (rid, page), items in per_page.items():
+        if (rid, page) not in best:
+            last = max(items, key=lambda x: x["fetched_at"])
+            out.append((rid, last["endpoint"], last["entity_id"], page, "failed", len(items), last["status"]))
+    for rid, endpoint, entity, _, failed, _, _, _, complete in coverage(tables_dir):
+        if failed == 0 and not complete:
+            out.append((rid, endpoint, entity, None, "short", per_request[rid], None))
+    return out
+
+
+def sensor_inventory(tables_dir: str):
+    first = {}
+    for s in location_results(tables_dir):
+        first.setdefault(s["location_id"], s)
+    groups = {}
+    for loc, s in first.items():
+        for sid, pid, pname, units in s["sensors"]:
+            key = (s["country"], s["monitor"], pid, pname, units)
+            g = groups.setdefault(key, (set(), set()))
+            g[0].add(loc)
+            g[1].add(sid)
+    return [(*k, len(v[0]), len(v[1])) for k, v in groups.items()]

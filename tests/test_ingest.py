@@ -61,3 +61,15 @@ def test_csv_preset(spark, tables):
                  sum(1 for r in readings if r[4] == c["country_code"])) for c in config]
     expected.append(("TOTAL", None, len(stations), len(readings)))
     assert_rows_equal(download.country_coverage(spark, tables), expected)
+
+
+def test_page_coverage(spark, tables):
+    assert_rows_equal(download.page_coverage(spark, tables), brute.coverage(tables))
+
+
+def test_failed_requests(spark, tables):
+    assert_rows_equal(download.failed_requests(spark, tables), brute.failed_requests(tables))
+
+
+def test_sensor_inventory(spark, tables):
+    assert_rows_equal(download.sensor_inventory(spark, tables), brute.sensor_inventory(tables))
