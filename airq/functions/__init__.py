@@ -9,6 +9,7 @@ from airq.functions.scalars import (
     limit_of,
     nan_to_null,
     normalize_parameter,
+    parse_date,
     parse_found_count,
     round_reading,
     season_label,
@@ -26,6 +27,7 @@ __all__ = [
     "limit_of",
     "nan_to_null",
     "normalize_parameter",
+    "parse_date",
     "parse_found_count",
     "round_reading",
     "season_label",

@@ -93,6 +93,11 @@ def utc_date_prefix(utc: Column | str) -> Column:
     return F.try_to_date(F.substring(_col(utc), 1, 10), "yyyy-MM-dd")
 
 
+def parse_date(c: Column | str, strict: bool = False, fmt: str = "yyyy-MM-dd") -> Column:
+    """Text to DATE: strict raises on malformed text, lenient gives NULL."""
+    return F.to_date(_col(c), fmt) if strict else F.try_to_date(_col(c), fmt)
+
+
 def round_reading(c: Column | str, digits: int = 4) -> Column:
     """Round half-even to ``digits`` decimals."""
     return F.bround(_col(c), digits)

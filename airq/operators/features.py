@@ -40,6 +40,21 @@ def present_feature_count(df: DataFrame, features: Sequence[str]) -> int:
     return int(df.agg(reduce(lambda a, b: a + b, flags, F.lit(0)).alias("n")).first()["n"] or 0)
 
 
+def select_feature_columns(df: DataFrame, names: Sequence[str] = (), prefixes: Sequence[str] = ()) -> list[str]:
+    """Feature columns present in ``df``: listed by name or starting with one of ``prefixes``."""
+    return [c for c in df.columns if c in names or any(c.startswith(p) for p in prefixes)]
+
+
+def filter_months(df: DataFrame, months: Sequence[int], col: str = "month") -> DataFrame:
+    """Rows of the given calendar months (the winter and summer subsets)."""
+    return df.where(F.col(col).isin(list(months)))
+
+
+def attach_station_metadata(features_df: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add the six other station columns to a per-station table (stations unique per id)."""
+    return features_df.join(stations.select(*STATION_COLUMNS), "location_id", "left")
+
+
 def filter_min_non_null(df: DataFrame, features: Sequence[str], k: Column | int) -> DataFrame:
     """Rows with at least ``k`` non-null features."""
     return df.where(non_null_count(features) >= k)
@@ -111,6 +126,15 @@ def station_parameter_mean(measurements: DataFrame, parameters: Sequence[str] =
     return rows.groupBy(*STATION_COLUMNS).agg(*[F.avg(F.when(p == name, v)).alias(name) for name in parameters])
 
 
+def pivot_parameters(means: DataFrame, parameters: Sequence[str] = POLLUTANTS) -> DataFrame:
+    """Long (station key, parameter, mean) rows to one column per parameter, absent cells NULL.
+
+    The parameter list is given, so the pivot needs no pass to discover it.
+    """
+    keys = [c for c in means.columns if c not in ("parameter", "mean")]
+    return means.groupBy(*keys).pivot("parameter", list(parameters)).agg(F.first("mean"))
+
+
 def raw_station_profiles(measurements: DataFrame, parameters: Sequence[str] = POLLUTANTS) -> DataFrame:
     """Simple profiles: keep stations with at least n // 2 + 1 means, n the parameters present."""
     means = cut_lineage(station_parameter_mean(measurements, parameters))
@@ -121,7 +145,7 @@ def raw_station_profiles(measurements: DataFrame, parameters: Sequence[str] = PO
 def clean_profiles(profiles: DataFrame, stations_clean: DataFrame, features: Sequence[str] = POLLUTANTS,
                    min_features: int = 2, q: float = CAP_QUANTILE) -> DataFrame:
     """Valid stations, at least ``min_features`` values, median imputation, then the upper cap."""
-    features = [c for c in features if c in profiles.columns]
+    features = select_feature_columns(profiles, features)
     kept = cut_lineage(filter_min_non_null(keep_valid_stations(profiles, stations_clean), features, min_features))
     return impute_and_cap(kept, features, q)[0]
 
@@ -137,6 +161,7 @@ def extended_features(clean: DataFrame, parameters: Sequence[str] = POLLUTANTS)
             elif kind == "std":
                 aggs.append(F.stddev_samp(F.when(p == name, v)))
             else:
+                # The seasonal subsets as conditions inside the one aggregate.
                 months = list(WINTER_MONTHS if kind == "winter" else SUMMER_MONTHS)
                 aggs.append(F.avg(F.when((p == name) & month.isin(months), v)))
     names = extended_feature_names(parameters)
@@ -156,9 +181,7 @@ def extended_profiles(clean: DataFrame, stations_clean: DataFrame, parameters: S
     kept = cut_lineage(threshold_extended(per_station, names))
     capped = impute_and_cap(kept, names, q)[0]
     others = [c for c in STATION_COLUMNS if c != "location_id"]
-    return capped.join(stations_clean.select(*STATION_COLUMNS), "location_id", "left").select(
-        "location_id", *names, *others
-    )
+    return attach_station_metadata(capped, stations_clean).select("location_id", *names, *others)
 
 
 def feature_audit(before: DataFrame, kept: DataFrame, features: Sequence[str], table: str,

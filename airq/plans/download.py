@@ -97,7 +97,7 @@ def country_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations and readings per country of the CSV preset, zeros included, plus a total."""
     _, stations, _, readings = _download(spark, tables_dir, CSV_PRESET)
     config = read_country_config(spark, tables_dir).where(CSV_PRESET.country_flag)
-    return ingest.country_coverage(config, stations, readings)
+    return ingest.country_coverage(config, cut_lineage(stations), cut_lineage(readings))
 
 
 def page_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,6 +30,19 @@ CSV_OPTIONS = {
 }
 
 
+def sort_measurements(df: DataFrame) -> DataFrame:
+    """Readings ordered by country, station and date (range-partitioned sort), NULLs last."""
+    return df.orderBy(*[F.asc_nulls_last(c) for c in ("country_code", "location_id", "date")])
+
+
+def union_batches(dfs: Sequence[DataFrame]) -> DataFrame:
+    """Append batches with the same columns, keeping duplicates."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df)
+    return out
+
+
 def write_parquet(df: DataFrame, path: str, sort_by: Sequence[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet (range-sorted by ``sort_by`` when given) and return the stored table."""
     out = df.orderBy(*[F.asc_nulls_last(c) for c in sort_by]) if sort_by else df

@@ -186,3 +186,20 @@ def test_stddev_of_one_reading_is_null(spark):
 
 def test_struct_types_declared():
     assert isinstance(schemas.READINGS["date"].dataType, T.DateType)
+
+
+def test_pivot_and_feature_selection(spark):
+    means = spark.createDataFrame([(1, "no2", 3.0), (1, "pm25", 5.0), (2, "o3", 7.0)], "location_id long, parameter string, mean double")
+    wide = features.pivot_parameters(means).orderBy("location_id").collect()
+    assert [tuple(r) for r in wide] == [(1, 3.0, None, None, 5.0), (2, None, 7.0, None, None)]
+    df = spark.createDataFrame([(1, 1.0, 2.0, 3.0)], "location_id long, mean_no2 double, std_no2 double, other double")
+    assert features.select_feature_columns(df, prefixes=("mean_", "std_")) == ["mean_no2", "std_no2"]
+
+
+def test_parse_date_lenient_and_strict(spark):
+    from airq.functions import parse_date
+
+    df = spark.createDataFrame([("2022-02-30",), ("2022-02-28",)], "t string")
+    assert [r["d"] for r in df.select(parse_date("t").alias("d")).collect()] == [None, dt.date(2022, 2, 28)]
+    with pytest.raises(Exception):
+        df.select(parse_date("t", strict=True)).collect()
