@@ -9,7 +9,8 @@ from airq.config import READING_COLUMNS, V1, V2
 from airq.functions import normalize_parameter
 from airq.operators import cleaning
 from airq.operators.enrich import enrich_measurements as _enrich
-from airq.sources.tables import read_measurements, read_stations
+from airq import schemas
+from airq.sources.tables import read_measurements, read_stations, read_table, spread_small_input
 
 
 def clean_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,8 +53,9 @@ def rejected_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_valid_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw readings whose station survived station cleaning, all columns unchanged."""
-    return cleaning.keep_valid_stations(read_measurements(spark, tables_dir), clean_stations(spark, tables_dir))
+    """Raw readings whose station survived station cleaning, all columns exactly as landed."""
+    raw = spread_small_input(read_table(spark, tables_dir, "measurements_daily")).select(*schemas.MEASUREMENTS.names)
+    return cleaning.keep_valid_stations(raw, clean_stations(spark, tables_dir)).select(*schemas.MEASUREMENTS.names)
 
 
 def enrich_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
