@@ -22,8 +22,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airq import schemas
-from airq.config import READING_COLUMNS, V2, WHO_DAILY_LIMITS
+from airq import __version__, schemas
+from airq.config import EUROPE, READING_COLUMNS, V2, WHO_DAILY_LIMITS
 from airq.functions import limit_of, normalize_parameter
 from airq.operators import cleaning, ingest, summaries
 from airq.operators.enrich import enrich_readings
@@ -36,8 +36,8 @@ SERIES = ["location_id", "parameter"]
 
 
 def state_dir(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for one job over one source, so a restart resumes it."""
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    """A stable folder for one job over one source and library version, so a restart resumes it."""
+    digest = hashlib.sha1(f"{source}|{__version__}".encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/streams/{job}/{digest}"
 
 
@@ -177,32 +177,58 @@ def ingest_pages_stream(spark: SparkSession, source: str, config: DataFrame, sta
                         files_per_trigger: int = 1) -> dict[str, DataFrame]:
     """Stations and readings of the European download, kept current as pages land.
 
-    Per micro-batch the table of usable pages is updated (a later usable
-    attempt of a request page replaces the earlier one; failed, truncated
-    and repeated attempts change nothing), then the station list and the
-    readings are derived from it again and committed together.
+    Per micro-batch the table of usable pages is updated: a later usable
+    attempt of a request page replaces the earlier one, while failed,
+    truncated and repeated attempts change nothing.  The station list is
+    derived again from the location pages (one row per station).  Readings
+    are rebuilt only for the sensors whose day pages changed in the batch or
+    whose station or sensor listing changed; every other sensor's readings
+    are kept as stored.
     """
     latest_table = VersionedTable(spark, f"{state}/latest_pages")
     stations_table = VersionedTable(spark, f"{state}/stations")
+    sensors_table = VersionedTable(spark, f"{state}/sensors")
     readings_table = VersionedTable(spark, f"{state}/readings")
     config = config.cache()
+    sensor_cols = ["sensor_id", "location_id", "parameter", "unit"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if readings_table.committed(batch_id) or batch.isEmpty():
             return
         incoming = pages.latest_pages(batch)
-        old = latest_table.read()
+        old = latest_table.read_before(batch_id)
         merged = incoming if old is None else pages.latest_pages(old.unionByName(incoming))
         latest_table.commit(merged, batch_id)
         current = pages.latest_usable(latest_table.read())
-        _, stations, _, readings = ingest.download(current, config)
+        ranked = ingest.first_n_per_country(ingest.qualifying_stations(current, config, EUROPE),
+                                            EUROPE.stations_per_country)
+        stations = ingest.ingest_stations(ranked)
+        listing = ingest.explode_sensors(ranked, EUROPE).join(stations, "location_id")
+        previous = sensors_table.read_before(batch_id)
         stations_table.commit(stations, batch_id)
-        readings_table.commit(readings, batch_id)
+        sensors_table.commit(listing, batch_id)
+        listing, stations = sensors_table.read(), stations_table.read()
+        # Sensors to rebuild: day pages that changed, and listings that appeared, vanished or changed.
+        changed = incoming.where(F.col("endpoint") == "days").select(F.col("entity_id").alias("sensor_id"))
+        if previous is None:
+            moved = listing.select("sensor_id")
+        else:
+            cols = listing.columns
+            moved = listing.select(*cols).exceptAll(previous.select(*cols)).select("sensor_id").unionByName(
+                previous.select(*cols).exceptAll(listing.select(*cols)).select("sensor_id"))
+        affected = changed.unionByName(moved).distinct()
+        days = current.where(F.col("endpoint") == "days").join(
+            affected.withColumnRenamed("sensor_id", "entity_id"), "entity_id", "left_semi")
+        fresh = ingest.denormalize_readings(pages.decode_daily_values(days), listing.select(*sensor_cols), stations,
+                                            EUROPE, keep_sensor=True)
+        readings_table.commit(replace_groups(readings_table.read(), fresh, affected, ["sensor_id"]), batch_id)
 
     stream = read_stream(spark, source, schemas.API_RESPONSES, files_per_trigger)
     _run(stream, state, handle)
     config.unpersist()
-    return {"stations": stations_table.read(), "measurements_daily": readings_table.read()}
+    readings = readings_table.read()
+    return {"stations": stations_table.read(),
+            "measurements_daily": readings.drop("sensor_id") if readings is not None else None}
 
 
 def _readings_source(tables_dir: str) -> str:

@@ -95,3 +95,16 @@ def test_page_stream_equals_batch_download(spark, sf01, tmp_path):
     batch = download.europe_download(spark, sf01)
     assert_rows_equal(out["measurements_daily"], [tuple(r) for r in batch["measurements_daily"].collect()])
     assert_rows_equal(out["stations"], [tuple(r) for r in batch["stations"].collect()])
+
+
+def test_versioned_table_commits_once(spark, tmp_path):
+    from airq.streaming.state import VersionedTable
+
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    first = spark.createDataFrame([(1,)], "x int")
+    assert table.commit(first, 0)
+    assert not table.commit(spark.createDataFrame([(2,)], "x int"), 0)
+    assert table.commit(spark.createDataFrame([(3,)], "x int"), 1)
+    assert [r["x"] for r in table.read().collect()] == [3]
+    assert [r["x"] for r in table.read_before(1).collect()] == [1]
+    assert table.read_before(0) is None
