@@ -101,7 +101,7 @@ def cap_upper_quantile(df: DataFrame, features: Sequence[str], q: float = CAP_QU
 def impute_and_cap(kept: DataFrame, features: Sequence[str], q: float = CAP_QUANTILE):
     """Median imputation then the upper cap; returns the table, the medians and the caps.
 
-    ``kept`` should be a stored table (see :func:`airq.session.cut_lineage`):
+    ``kept`` should read from a stored table (see :func:`airq.session.cut_lineage`):
     both statistics scan it.
     """
     medians = feature_quantiles(kept, features, 0.5)
@@ -178,7 +178,7 @@ def extended_profiles(clean: DataFrame, stations_clean: DataFrame, parameters: S
     """Sixteen-feature profiles, thresholded, imputed, capped, with the station columns attached."""
     names = extended_feature_names(parameters)
     per_station = cut_lineage(extended_features(clean, parameters))
-    kept = cut_lineage(threshold_extended(per_station, names))
+    kept = threshold_extended(per_station, names)
     capped = impute_and_cap(kept, names, q)[0]
     others = [c for c in STATION_COLUMNS if c != "location_id"]
     return attach_station_metadata(capped, stations_clean).select("location_id", *names, *others)

@@ -42,10 +42,10 @@ def feature_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     stations = clean_stations(spark, tables_dir)
     simple_in = cut_lineage(keep_valid_stations(read_profiles(spark, tables_dir), stations))
     simple_cols = list(POLLUTANTS)
-    simple_kept = cut_lineage(features.filter_min_non_null(simple_in, simple_cols, 2))
+    simple_kept = features.filter_min_non_null(simple_in, simple_cols, 2)
     names = features.extended_feature_names()
     ext_in = cut_lineage(features.extended_features(clean_measurements(spark, tables_dir)))
-    ext_kept = cut_lineage(features.threshold_extended(ext_in, names))
+    ext_kept = features.threshold_extended(ext_in, names)
     return features.feature_audit(simple_in, simple_kept, simple_cols, "simple").unionByName(
         features.feature_audit(ext_in, ext_kept, names, "extended")
     )

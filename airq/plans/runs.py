@@ -133,12 +133,12 @@ def _write_report(spark: SparkSession, tables_dir: str, run: str, stations: Data
     audit = audits.cleaning_audit(stations, read_measurements(spark, tables_dir), stations_clean, rules)
     sinks.write_csv(audit, f"{report}/cleaning_audit")
     simple_in = cut_lineage(cleaning.keep_valid_stations(profiles, stations_clean))
-    simple_kept = cut_lineage(features.filter_min_non_null(simple_in, ["no2", "o3", "pm10", "pm25"], 2))
+    simple_kept = features.filter_min_non_null(simple_in, ["no2", "o3", "pm10", "pm25"], 2)
     feature_audit = features.feature_audit(simple_in, simple_kept, ["no2", "o3", "pm10", "pm25"], "simple")
     if rules.who_flag:
         names = features.extended_feature_names()
         ext_in = cut_lineage(features.extended_features(clean))
-        ext_kept = cut_lineage(features.threshold_extended(ext_in, names))
+        ext_kept = features.threshold_extended(ext_in, names)
         feature_audit = feature_audit.unionByName(features.feature_audit(ext_in, ext_kept, names, "extended"))
     sinks.write_csv(feature_audit, f"{report}/feature_audit")
     sinks.write_csv(summaries.parameter_counts(clean), f"{report}/parameter_counts")
