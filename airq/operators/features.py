@@ -71,7 +71,8 @@ def feature_quantiles(df: DataFrame, features: Sequence[str], q: float) -> dict[
     One row per feature comes back, so the result is bounded by the number
     of features whatever the number of stations.
     """
-    rows = distribution_summary(_long(df, features), ["feature"], "value", {"q": q}).select("feature", "q").collect()
+    long = _long(df, features)
+    rows = distribution_summary(long, ["feature"], "value", {"q": q}, split=True).select("feature", "q").collect()
     found = {r["feature"]: r["q"] for r in rows}
     return {c: found.get(c) for c in features}
 

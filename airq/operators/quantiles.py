@@ -32,6 +32,41 @@ def _covers(rank: Column) -> Column:
     return (F.col("_start") <= rank) & (rank < F.col("_end"))
 
 
+def _ranks_in_group(counted: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Running counts with one window per group: a group's distinct values sort in one task."""
+    ordered = Window.partitionBy(*keys).orderBy(value)
+    return counted.select(
+        "*",
+        F.sum("_c").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_end"),
+        F.sum("_c").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"),
+    )
+
+
+def _ranks_split(counted: DataFrame, keys: list[str], value: str, chunks: int) -> DataFrame:
+    """Running counts that never gather a group in one task.
+
+    The counted values are range-partitioned on (keys, value), so each
+    partition holds a contiguous slice of each group's sorted values.  Running
+    counts are taken within each slice, and each slice's offset (the count of
+    the group's values in earlier slices) comes from a small table of slice
+    totals, one row per group and slice.
+    """
+    sliced = counted.repartitionByRange(chunks, *keys, value).withColumn("_slice", F.spark_partition_id())
+    local = Window.partitionBy(*keys, "_slice").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = sliced.withColumn("_local_end", F.sum("_c").over(local))
+    totals = within.groupBy(*keys, "_slice").agg(F.sum("_c").alias("_slice_n"))
+    by_slice = Window.partitionBy(*keys).orderBy("_slice")
+    offsets = totals.select(
+        *keys, "_slice",
+        (F.sum("_slice_n").over(by_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+         - F.col("_slice_n")).alias("_offset"),
+        F.sum("_slice_n").over(by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"),
+    )
+    cond = [within[k].eqNullSafe(offsets[k]) for k in keys] + [within["_slice"] == offsets["_slice"]]
+    joined = within.join(offsets, cond, "inner").select(within["*"], offsets["_offset"], offsets["_n"])
+    return joined.withColumn("_end", F.col("_offset") + F.col("_local_end")).drop("_slice", "_local_end", "_offset")
+
+
 def distribution_summary(
     df: DataFrame,
     keys: Sequence[str],
@@ -39,11 +74,15 @@ def distribution_summary(
     quantiles: Mapping[str, float],
     sums: Mapping[str, Column] | None = None,
     prefix: str = "",
+    split: bool = False,
 ) -> DataFrame:
     """Per group of ``keys``: ``n``, ``sum``, ``min``, ``max``, the named quantiles
     of ``value`` (NULLs ignored), and ``sums`` (additive aggregates such as
     ``F.sum("above_who")``) under their names.
 
+    With ``split`` each group's sorted values are spread over range
+    partitions (for few, very large groups); otherwise each group's distinct
+    values are ranked in one task, which is quicker for many smaller groups.
     Groups whose values are all NULL are absent.
     """
     keys = list(keys)
@@ -54,12 +93,12 @@ def distribution_summary(
         .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("_c"), *[agg.alias(name) for name, agg in sums.items()])
     )
-    ordered = Window.partitionBy(*keys).orderBy(value)
-    ranked = counted.select(
-        "*",
-        F.sum("_c").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_end"),
-        F.sum("_c").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"),
-    ).withColumn("_start", F.col("_end") - F.col("_c"))
+    if split:
+        chunks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        ranked = _ranks_split(counted, keys, value, chunks)
+    else:
+        ranked = _ranks_in_group(counted, keys, value)
+    ranked = ranked.withColumn("_start", F.col("_end") - F.col("_c"))
 
     aggs = [
         F.max("_n").alias(f"{prefix}n"),

@@ -168,7 +168,8 @@ def parameter_counts(clean: DataFrame, limits: dict[str, float] | None = None) -
 
 
 def parameter_medians(clean: DataFrame) -> DataFrame:
-    return distribution_summary(clean, ["parameter"], "value", {"median": 0.5}).select("parameter", "median")
+    """Exact median per parameter; each group is a large share of all rows, so its ranks are split."""
+    return distribution_summary(clean, ["parameter"], "value", {"median": 0.5}, split=True).select("parameter", "median")
 
 
 def distinct_parameters(measurements: DataFrame) -> DataFrame:

@@ -203,3 +203,17 @@ def test_parse_date_lenient_and_strict(spark):
     assert [r["d"] for r in df.select(parse_date("t").alias("d")).collect()] == [None, dt.date(2022, 2, 28)]
     with pytest.raises(Exception):
         df.select(parse_date("t", strict=True)).collect()
+
+
+def test_split_ranks_equal_group_ranks(spark):
+    # Made-up skewed groups: one group holds most rows, with repeats and a NULL.
+    rows = [("big", float(v % 97)) for v in range(3000)] + [("small", 1.0), ("small", 2.0), ("small", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = {"p25": 0.25, "median": 0.5, "p75": 0.75, "top": 0.995}
+    a = {r["g"]: r for r in distribution_summary(df, ["g"], "v", probs).collect()}
+    b = {r["g"]: r for r in distribution_summary(df.repartition(5), ["g"], "v", probs, split=True).collect()}
+    assert set(a) == set(b) == {"big", "small"}
+    for g in a:
+        for c in ("n", "min", "max", *probs):
+            assert a[g][c] == pytest.approx(b[g][c])
+    assert a["small"]["n"] == 2 and a["small"]["median"] == 1.5
