@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     survive the loss of any executor.  The cluster must name it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session may keep its state in a fresh local folder.
+        root = tempfile.mkdtemp(prefix="airq-state-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
     return root.rstrip("/")

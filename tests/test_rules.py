@@ -1,4 +1,7 @@
-"""Edge cases of the rules, on small hand-built rows with hand-computed answers."""
+"""Edge cases of the rules, on small hand-built rows with hand-computed answers.
+
+Every station, name and reading below is made up for the tests.
+"""
 
 import datetime as dt
 
