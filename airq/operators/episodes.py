@@ -47,3 +47,22 @@ def top_episodes(episodes: DataFrame, stations: DataFrame, k: int = 10) -> DataF
     named = top.join(stations.select("location_id", "country_code", "station_name"), "location_id", "left")
     return named.select("parameter", "rank", "location_id", "country_code", "station_name",
                         "start_date", "end_date", "days", "max_value")
+
+
+def series_gaps(clean: DataFrame) -> DataFrame:
+    """Missing days per station and parameter between its first and last clean reading.
+
+    Days collapse first (one row per series and day); each day is compared
+    with the series' previous day, so a gap is a run of absent calendar days.
+    """
+    days = clean.groupBy(*SERIES, "date").agg(F.count(F.lit(1)).alias("_rows"))
+    previous = F.lag("date").over(Window.partitionBy(*SERIES).orderBy("date"))
+    gaps = days.withColumn("_gap", F.coalesce(F.datediff("date", previous) - 1, F.lit(0)))
+    out = gaps.groupBy(*SERIES).agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.count(F.lit(1)).alias("days"), F.count_if(F.col("_gap") > 0).alias("gaps"),
+        F.max("_gap").cast("int").alias("longest_gap"),
+    )
+    span = F.datediff("last_date", "first_date") + 1
+    return out.select(*SERIES, "first_date", "last_date", "days", (span - F.col("days")).alias("missing_days"),
+                      "gaps", "longest_gap")

@@ -122,3 +122,8 @@ def pollution_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten longest exceedance episodes per pollutant with station name and country."""
     return episodes.top_episodes(pollution_episodes(spark, tables_dir), clean_stations(spark, tables_dir))
+
+
+def series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing days, number of gaps and longest gap per station and pollutant in the clean readings."""
+    return episodes.series_gaps(clean_measurements(spark, tables_dir))

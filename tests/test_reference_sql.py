@@ -51,6 +51,7 @@ JOBS = {
     "latest_pages": download.latest_pages,
     "decode_daily_values": download.decode_daily_values,
     "resolve_countries": download.resolve_countries,
+    "series_gaps": statistics.series_gaps,
 }
 
 
