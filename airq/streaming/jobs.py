@@ -19,7 +19,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airq import __version__, schemas
@@ -41,8 +41,12 @@ def state_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{checkpoint_root(spark)}/streams/{job}/{digest}"
 
 
-def read_stream(spark: SparkSession, source: str, schema, files_per_trigger: int = 1) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+def read_stream(spark: SparkSession, source: str, schema, files_per_trigger: int | None = 1) -> DataFrame:
+    """A Parquet file stream; ``files_per_trigger=None`` takes everything landed since the last trigger."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source)
 
 
 def _run(stream: DataFrame, state: str, handle: Callable[[DataFrame, int], None]) -> None:
@@ -55,12 +59,24 @@ def _run(stream: DataFrame, state: str, handle: Callable[[DataFrame, int], None]
     query.awaitTermination()
 
 
+BUCKETS = 64
+
+
+def _bucket() -> Column:
+    """Hash bucket of a station id; the stored readings are partitioned by it."""
+    return F.pmod(F.xxhash64("location_id"), F.lit(BUCKETS)).cast("int")
+
+
 def _land_readings(spark: SparkSession, source: str, state: str, files_per_trigger: int) -> str:
-    """Copy landed readings into the stream's own store, exactly once (file sink with its commit log)."""
+    """Copy landed readings into the stream's own store exactly once (file sink with its commit log).
+
+    The store is partitioned by station bucket, so a micro-batch reads only
+    the buckets of the series it touches.
+    """
     store = f"{state}/readings"
-    stream = read_stream(spark, source, schemas.MEASUREMENTS, files_per_trigger)
+    stream = read_stream(spark, source, schemas.MEASUREMENTS, files_per_trigger).withColumn("bucket", _bucket())
     query = (
-        stream.writeStream.format("parquet").option("path", store)
+        stream.writeStream.format("parquet").option("path", store).partitionBy("bucket")
         .option("checkpointLocation", f"{state}/landing-checkpoint")
         .trigger(availableNow=True).start()
     )
@@ -68,38 +84,79 @@ def _land_readings(spark: SparkSession, source: str, state: str, files_per_trigg
     return store
 
 
-def refresh_clean_groups(stored: DataFrame, batch: DataFrame, stations_clean: DataFrame, keys: list[str],
-                         summarize: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Groups of ``keys`` affected by ``batch`` and their statistics over all stored readings.
+def _rule_rows(df: DataFrame, stations_clean: DataFrame) -> DataFrame:
+    """Readings passing the row rules and belonging to a valid station."""
+    return cleaning.keep_valid_stations(cleaning.apply_row_rules(conform_measurements(df, False), V2), stations_clean)
+
+
+def _in_months(months: list) -> Column:
+    """Dates inside any of the given months, as ranges Parquet statistics can skip files on."""
+    cond = F.lit(False)
+    for first in months:
+        cond = cond | F.col("date").between(F.lit(first), F.last_day(F.lit(first)))
+    return cond
 
-    ``stored`` holds every landed reading (the batch included).  A group is
-    affected when it holds a row of a series the batch touched, since that
-    series' fences, and so its kept rows, may have moved.
+
+def refresh_clean_groups(stored: DataFrame, batch: DataFrame, stations_clean: DataFrame, keys: list[str],
+                         summarize: Callable[[DataFrame], DataFrame], fences: VersionedTable,
+                         batch_id: int) -> tuple[DataFrame, DataFrame] | None:
+    """Groups of ``keys`` that ``batch`` changes, and their statistics over all stored readings.
+
+    ``stored`` holds every landed reading, the batch included.  The series a
+    batch touches get new fences from their full history (read from their
+    buckets only); a group changes when it gains a row or holds a row whose
+    kept-or-dropped status the new fences flip.  Those groups are recomputed
+    from the months they cover, with every series' current fences.
     """
-    rows = cleaning.keep_valid_stations(cleaning.apply_row_rules(conform_measurements(stored, False), V2), stations_clean)
-    touched = cleaning.apply_row_rules(conform_measurements(batch, False), V2).select(*SERIES).distinct()
-    enriched = enrich_readings(rows, V2)
-    affected = enriched.join(touched, SERIES, "left_semi").select(*keys).distinct()
-    in_groups = enriched.join(affected, keys, "left_semi").select(*SERIES).distinct()
-    series_rows = rows.join(in_groups, SERIES, "left_semi")
-    clean = enrich_readings(cleaning.filter_iqr_outliers(series_rows), V2).join(affected, keys, "left_semi")
-    return affected, summarize(clean)
+    batch_rows = _rule_rows(batch.drop("bucket"), stations_clean)
+    buckets = [r["b"] for r in batch_rows.select(_bucket().alias("b")).distinct().collect()]
+    if not buckets:
+        return None
+    touched = batch_rows.select(*SERIES).distinct()
+    series_rows = _rule_rows(stored.where(F.col("bucket").isin(buckets)), stations_clean).join(touched, SERIES, "left_semi")
+    new_fences = cleaning.series_fences(series_rows)
+    old_fences = fences.read_before(batch_id)
+    fences.commit(replace_groups(old_fences, new_fences, touched, SERIES), batch_id)
+    value = F.col("value")
+    checked = series_rows.join(new_fences, SERIES)
+    if old_fences is None:
+        flipped = checked
+    else:
+        old = old_fences.select(*SERIES, F.col("lower").alias("old_lower"), F.col("upper").alias("old_upper"))
+        checked = checked.join(old, SERIES, "left")
+        now_in = value.between(F.col("lower"), F.col("upper"))
+        was_in = value.between(F.col("old_lower"), F.col("old_upper"))
+        flipped = checked.where(F.col("old_lower").isNull() | (now_in != was_in))
+    changed = enrich_readings(flipped.select(*READING_COLUMNS), V2).unionByName(enrich_readings(batch_rows, V2))
+    months = [r["m"] for r in changed.select(F.trunc("date", "month").alias("m")).distinct().collect()]
+    affected = changed.select(*keys).distinct()
+    window = _rule_rows(stored.where(_in_months(months)), stations_clean)
+    in_groups = enrich_readings(window, V2).join(affected, keys, "left_semi")
+    current = fences.read()
+    kept = in_groups.join(current, SERIES).where(value.between(F.col("lower"), F.col("upper"))).select(*in_groups.columns)
+    return affected, summarize(kept)
 
 
 def _clean_statistics_stream(spark: SparkSession, source: str, stations_clean: DataFrame, state: str, keys: list[str],
                              summarize: Callable[[DataFrame], DataFrame], files_per_trigger: int) -> DataFrame:
     store = _land_readings(spark, source, state, files_per_trigger)
     result = VersionedTable(spark, f"{state}/result")
+    fences = VersionedTable(spark, f"{state}/fences")
     stations_clean = stations_clean.cache()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if result.committed(batch_id) or batch.isEmpty():
             return
-        stored = spark.read.parquet(store)
-        affected, fresh = refresh_clean_groups(stored, batch, stations_clean, keys, summarize)
-        result.commit(replace_groups(result.read(), fresh, affected, keys), batch_id)
+        refreshed = refresh_clean_groups(spark.read.parquet(store), batch, stations_clean, keys, summarize,
+                                         fences, batch_id)
+        if refreshed is None:
+            return
+        affected, fresh = refreshed
+        result.commit(replace_groups(result.read_before(batch_id), fresh, affected, keys), batch_id)
 
-    _run(read_stream(spark, store, schemas.MEASUREMENTS, files_per_trigger), state, handle)
+    # One refresh per trigger over all newly stored files (a landing batch writes one file per bucket).
+    stored_schema = spark.read.parquet(store).schema
+    _run(read_stream(spark, store, stored_schema, None), state, handle)
     stations_clean.unpersist()
     out = result.read()
     return out if out is not None else summarize(enrich_readings(
