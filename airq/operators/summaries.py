@@ -195,3 +195,20 @@ def approx_parameter_medians(clean: DataFrame, accuracy: int = 10000) -> DataFra
     q = approx_quantiles(clean, ["parameter"], "value", {"median": 0.5}, accuracy)
     rows = clean.groupBy("parameter").agg(F.count(F.lit(1)).alias("rows"))
     return rows.join(q, "parameter").select("parameter", "rows", "median")
+
+
+def exceedance_station_days(clean: DataFrame) -> DataFrame:
+    """Per country, month and parameter: station-days measured and station-days above the limit.
+
+    A station-day counts once however many readings (sensors, repeats) it
+    has, and is above the limit when any of them is; days collapse first, so
+    the second aggregate only sees one row per station and day.
+    """
+    days = clean.groupBy("country_code", "year", "month", "parameter", "location_id", "date").agg(
+        F.max("above_who").alias("_above")
+    )
+    out = days.groupBy("country_code", "year", "month", "parameter").agg(
+        F.count(F.lit(1)).alias("station_days"), F.sum("_above").cast("bigint").alias("station_days_above"),
+        F.count_distinct("location_id").alias("stations"),
+    )
+    return out.withColumn("pct_days_above", F.col("station_days_above") * 100.0 / F.col("station_days"))

@@ -127,3 +127,8 @@ def top_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing days, number of gaps and longest gap per station and pollutant in the clean readings."""
     return episodes.series_gaps(clean_measurements(spark, tables_dir))
+
+
+def exceedance_station_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station-days measured and above the WHO limit per country, month and pollutant."""
+    return summaries.exceedance_station_days(clean_measurements(spark, tables_dir))

@@ -58,6 +58,7 @@ JOBS = {
     "first_n_per_country": download.first_n_per_country,
     "ingest_stations": download.ingest_stations,
     "explode_sensors": download.explode_sensors,
+    "exceedance_station_days": statistics.exceedance_station_days,
 }
 
 
