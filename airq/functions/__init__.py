@@ -2,9 +2,11 @@
 
 from airq.functions.scalars import (
     above_limit_flag,
+    calendar_parts,
     calendar_year,
     calendar_month,
     days_in_month,
+    exceedance_flag,
     found_is_lower_bound,
     limit_of,
     nan_to_null,
@@ -20,9 +22,11 @@ from airq.functions.scalars import (
 
 __all__ = [
     "above_limit_flag",
+    "calendar_parts",
     "calendar_year",
     "calendar_month",
     "days_in_month",
+    "exceedance_flag",
     "found_is_lower_bound",
     "limit_of",
     "nan_to_null",

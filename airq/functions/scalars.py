@@ -57,6 +57,9 @@ def above_limit_flag(value: Column | str, parameter: Column | str,
     return F.coalesce((_col(value) > limit_of(parameter, limits)).cast("int"), F.lit(0))
 
 
+exceedance_flag = above_limit_flag
+
+
 def within_physical_limits(value: Column | str, parameter: Column | str,
                            limits: dict[str, tuple[float, float]] | None = None) -> Column:
     """Inclusive per-parameter range; a parameter without a rule passes."""
@@ -74,6 +77,11 @@ def calendar_month(date: Column | str) -> Column:
     return F.month(_col(date))
 
 
+def calendar_parts(date: Column | str) -> tuple[Column, Column]:
+    """``year`` and ``month`` of a date."""
+    return F.year(_col(date)).alias("year"), F.month(_col(date)).alias("month")
+
+
 def season_label(month: Column | str, labels: dict[int, str] | None = None) -> Column:
     """Season name of a calendar month."""
     return _map_literal(labels or SEASON_LABELS)[_col(month)]

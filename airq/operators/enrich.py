@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airq.config import READING_COLUMNS, V2, CleaningRules
-from airq.functions import above_limit_flag, normalize_parameter, season_label
+from airq.functions import above_limit_flag, calendar_parts, normalize_parameter, season_label
 
 
 def enrich_readings(df: DataFrame, rules: CleaningRules = V2) -> DataFrame:
     """Add ``year``, ``month``, ``season`` and, when the rules ask for it, ``above_who``."""
     cols = [
         *[F.col(c) for c in READING_COLUMNS],
-        F.year("date").alias("year"),
-        F.month("date").alias("month"),
+        *calendar_parts("date"),
         season_label(F.month("date")).alias("season"),
     ]
     if rules.who_flag:

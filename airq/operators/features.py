@@ -151,22 +151,36 @@ def clean_profiles(profiles: DataFrame, stations_clean: DataFrame, features: Seq
     return impute_and_cap(kept, features, q)[0]
 
 
+def mean_features(parameters: Sequence[str] = POLLUTANTS) -> list[Column]:
+    """``mean_<parameter>`` aggregates over a station's clean readings."""
+    return [F.avg(F.when(F.col("parameter") == p, F.col("value"))).alias(f"mean_{p}") for p in parameters]
+
+
+def std_features(parameters: Sequence[str] = POLLUTANTS) -> list[Column]:
+    """``std_<parameter>``: sample deviation, NULL for a single reading."""
+    return [F.stddev_samp(F.when(F.col("parameter") == p, F.col("value"))).alias(f"std_{p}") for p in parameters]
+
+
+def seasonal_features(parameters: Sequence[str] = POLLUTANTS) -> list[Column]:
+    """``winter_<parameter>`` and ``summer_<parameter>`` means, years pooled (month subsets as conditions)."""
+    out = []
+    for kind, months in (("winter", WINTER_MONTHS), ("summer", SUMMER_MONTHS)):
+        for p in parameters:
+            in_season = (F.col("parameter") == p) & F.col("month").isin(list(months))
+            out.append(F.avg(F.when(in_season, F.col("value"))).alias(f"{kind}_{p}"))
+    return out
+
+
 def extended_features(clean: DataFrame, parameters: Sequence[str] = POLLUTANTS) -> DataFrame:
-    """Mean, sample deviation, winter and summer mean per parameter, one aggregate per station."""
-    p, v, month = F.col("parameter"), F.col("value"), F.col("month")
-    aggs = []
-    for kind in EXTENDED_KINDS:
-        for name in parameters:
-            if kind == "mean":
-                aggs.append(F.avg(F.when(p == name, v)))
-            elif kind == "std":
-                aggs.append(F.stddev_samp(F.when(p == name, v)))
-            else:
-                # The seasonal subsets as conditions inside the one aggregate.
-                months = list(WINTER_MONTHS if kind == "winter" else SUMMER_MONTHS)
-                aggs.append(F.avg(F.when((p == name) & month.isin(months), v)))
-    names = extended_feature_names(parameters)
-    return clean.groupBy("location_id").agg(*[a.alias(n) for a, n in zip(aggs, names)])
+    """All sixteen features in one aggregate per station.
+
+    The four feature families would otherwise be four aggregates joined on
+    the station (a four-way outer join); one conditional aggregate reads and
+    shuffles the readings once.
+    """
+    return clean.groupBy("location_id").agg(
+        *mean_features(parameters), *std_features(parameters), *seasonal_features(parameters)
+    )
 
 
 def threshold_extended(features: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -163,8 +163,16 @@ def parameter_counts(clean: DataFrame, limits: dict[str, float] | None = None) -
     """Rows per parameter with its WHO limit, ranked by rows (ties by name)."""
     counts = clean.groupBy("parameter").agg(F.count(F.lit(1)).alias("rows"))
     counts = counts.withColumn("who_limit", limit_of("parameter", limits or WHO_DAILY_LIMITS).cast("double"))
-    w = Window.orderBy(F.desc("rows"), F.asc("parameter"))
-    return counts.withColumn("rank", F.row_number().over(w)).select("parameter", "rows", "who_limit", "rank")
+    return rank_parameters(counts).select("parameter", "rows", "who_limit", "rank")
+
+
+def rank_parameters(counts: DataFrame) -> DataFrame:
+    """Number parameters by rows, most first, ties by name.
+
+    One row per parameter kept by the allow-list, so the single ordered
+    window covers a handful of rows.
+    """
+    return counts.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("rows"), F.asc("parameter"))))
 
 
 def parameter_medians(clean: DataFrame) -> DataFrame:

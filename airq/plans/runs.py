@@ -59,7 +59,7 @@ def export_bi_csv(tables: dict[str, DataFrame], run: str) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     for name in BI_EXPORTS:
         path = f"{run}/csv/{name}"
-        sinks.write_csv(tables[name], path, bom=True)
+        sinks.csv_bom_export(tables[name], path)
         back = sinks.read_csv(spark, path)
         header = ",".join([back.columns[0].removeprefix(sinks.BOM), *back.columns[1:]])
         parts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(

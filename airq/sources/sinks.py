@@ -68,6 +68,15 @@ def write_csv(df: DataFrame, path: str, bom: bool = False) -> None:
 READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
 
+parquet_sink = write_parquet
+csv_sink = write_csv
+
+
+def csv_bom_export(df: DataFrame, path: str, cols: Sequence[str] | None = None) -> None:
+    """Export ``cols`` (all by default) as CSV with a byte-order mark, for spreadsheet and BI tools."""
+    write_csv(df.select(*(cols or df.columns)), path, bom=True)
+
+
 def read_csv(spark, path: str, schema=None) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv`, telling NULL from ''."""
     reader = spark.read.options(**READ_OPTIONS)

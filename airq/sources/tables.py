@@ -23,6 +23,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet dataset as stored; the readers below add declared types."""
+    return spark.read.parquet(path)
+
+
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
