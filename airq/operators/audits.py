@@ -46,19 +46,31 @@ def station_stage_counts(stations: DataFrame) -> DataFrame:
 
 def reading_stage_counts(tagged: DataFrame) -> DataFrame:
     """Reading rows after each rule, from rows tagged with their first failed rule."""
-    reason = F.col("reason")
-    counts = [F.count(F.lit(1))]
-    for i, r in enumerate(REJECT_REASONS):
+    return reading_stages_from_reasons(tagged.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")))
+
+
+def reading_stages_from_reasons(by_reason: DataFrame) -> DataFrame:
+    """Reading rows after each rule from a small table of rows per first failed rule (NULL = kept)."""
+    reason, rows = F.col("reason"), F.col("rows")
+    counts = [F.sum(rows)]
+    for i in range(len(REJECT_REASONS)):
         failed_so_far = reason.isin(list(REJECT_REASONS[: i + 1]))
-        counts.append(F.count(F.lit(1)) - F.count_if(failed_so_far))
-    return _stage_table("readings", READING_STAGES, counts, tagged)
+        counts.append(F.sum(rows) - F.coalesce(F.sum(F.when(failed_so_far, rows)), F.lit(0)))
+    return _stage_table("readings", READING_STAGES, counts, by_reason)
 
 
 def cleaning_audit(stations: DataFrame, measurements: DataFrame, stations_clean: DataFrame,
-                   rules: CleaningRules = V2) -> DataFrame:
-    """Rows surviving each station and reading rule, with rows removed and percent of input."""
-    tagged = tag_rejections(measurements, stations_clean, rules)
-    return station_stage_counts(stations).unionByName(reading_stage_counts(tagged))
+                   rules: CleaningRules = V2, by_reason: DataFrame | None = None) -> DataFrame:
+    """Rows surviving each station and reading rule, with rows removed and percent of input.
+
+    ``by_reason`` (rows per first failed rule, as a cleaning run stores it)
+    spares tagging the readings again.
+    """
+    if by_reason is None:
+        readings = reading_stage_counts(tag_rejections(measurements, stations_clean, rules))
+    else:
+        readings = reading_stages_from_reasons(by_reason)
+    return station_stage_counts(stations).unionByName(readings)
 
 
 def cleaning_audit_by_country(measurements: DataFrame, stations_clean: DataFrame,

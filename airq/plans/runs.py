@@ -83,7 +83,7 @@ def preprocess_v2(spark: SparkSession, tables_dir: str, out_dir: str | None = No
         "station_profiles_clean": profiles_clean, "station_profiles_extended": extended,
     }
     exports = sinks.write_parquet(export_bi_csv(tables, run), f"{run}/report/bi_exports")
-    _write_report(spark, tables_dir, run, stations, stations_clean, clean, profiles, V2)
+    _write_report(spark, tables_dir, run, stations, stations_clean, clean, profiles, V2, by_reason)
     measurements = read_measurements(spark, tables_dir)
     metrics = _metrics([
         _count(stations, "stations_in"), _count(stations_clean, "stations_out"),
@@ -105,11 +105,11 @@ def preprocess_v1(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     run = out_dir or new_run_dir(spark, "preprocess_v1")
     stations = read_stations(spark, tables_dir)
     stations_clean = sinks.write_parquet(cleaning.clean_stations(stations), f"{run}/stations_clean")
-    clean, _, _ = clean_and_quarantine(spark, tables_dir, stations_clean, V1, run)
+    clean, _, by_reason = clean_and_quarantine(spark, tables_dir, stations_clean, V1, run)
     monthly = sinks.write_parquet(summaries.monthly_stats(clean), f"{run}/monthly_aggregates")
     profiles = read_profiles(spark, tables_dir)
     profiles_clean = sinks.write_parquet(features.clean_profiles(profiles, stations_clean), f"{run}/station_profiles_clean")
-    _write_report(spark, tables_dir, run, stations, stations_clean, clean, profiles, V1)
+    _write_report(spark, tables_dir, run, stations, stations_clean, clean, profiles, V1, by_reason)
     measurements = read_measurements(spark, tables_dir)
     n_out = clean.agg(F.count(F.lit(1))).scalar()
     metrics = _metrics([
@@ -127,10 +127,14 @@ def preprocess_v1(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 
 def _write_report(spark: SparkSession, tables_dir: str, run: str, stations: DataFrame, stations_clean: DataFrame,
-                  clean: DataFrame, profiles: DataFrame, rules: CleaningRules) -> None:
-    """The run report: stage counts, feature audit, parameter counts and medians, top countries."""
+                  clean: DataFrame, profiles: DataFrame, rules: CleaningRules, by_reason: DataFrame) -> None:
+    """The run report: stage counts, feature audit, parameter counts and medians, top countries.
+
+    Stage counts come from the stored rows per rejection reason, not from a
+    second pass over the readings.
+    """
     report = f"{run}/report"
-    audit = audits.cleaning_audit(stations, read_measurements(spark, tables_dir), stations_clean, rules)
+    audit = audits.cleaning_audit(stations, read_measurements(spark, tables_dir), stations_clean, rules, by_reason)
     sinks.write_csv(audit, f"{report}/cleaning_audit")
     simple_in = cut_lineage(cleaning.keep_valid_stations(profiles, stations_clean))
     simple_kept = features.filter_min_non_null(simple_in, ["no2", "o3", "pm10", "pm25"], 2)

@@ -70,3 +70,13 @@ def test_bi_csv_export(spark, sf01):
     assert got["stations_clean"] == cleaning.clean_stations(spark, sf01).count()
     assert set(got) == set(runs.BI_EXPORTS)
     assert out.where(F.col("header").startswith(sinks.BOM)).count() == 0
+
+
+def test_run_audit_equals_standalone_audit(spark, sf01):
+    from airq.plans import audits
+
+    out = runs.preprocess_v2(spark, sf01)
+    back = sinks.read_csv(spark, f"{out['run']}/report/cleaning_audit")
+    report = {(r["entity"], r["stage"]): int(r["rows"]) for r in back.collect()}
+    direct = {(r["entity"], r["stage"]): r["rows"] for r in audits.cleaning_audit(spark, sf01).collect()}
+    assert report == direct
