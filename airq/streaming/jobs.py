@@ -254,10 +254,12 @@ def ingest_pages_stream(spark: SparkSession, source: str, config: DataFrame, sta
             return
         incoming = pages.latest_pages(batch)
         old = latest_table.read_before(batch_id)
-        merged = incoming if old is None else pages.latest_pages(old.unionByName(incoming))
+        # Both sides are usable already, so merging needs no parsing: the newest attempt wins.
+        merged = incoming if old is None else pages.newest_attempt(old.unionByName(incoming))
         latest_table.commit(merged, batch_id)
-        current = pages.latest_usable(latest_table.read())
-        ranked = ingest.first_n_per_country(ingest.qualifying_stations(current, config, EUROPE),
+        stored = latest_table.read()
+        listing_pages = pages.latest_usable(stored.where(F.col("endpoint").isin("countries", "locations")))
+        ranked = ingest.first_n_per_country(ingest.qualifying_stations(listing_pages, config, EUROPE),
                                             EUROPE.stations_per_country)
         stations = ingest.ingest_stations(ranked)
         listing = ingest.explode_sensors(ranked, EUROPE).join(stations, "location_id")
@@ -274,8 +276,8 @@ def ingest_pages_stream(spark: SparkSession, source: str, config: DataFrame, sta
             moved = listing.select(*cols).exceptAll(previous.select(*cols)).select("sensor_id").unionByName(
                 previous.select(*cols).exceptAll(listing.select(*cols)).select("sensor_id"))
         affected = changed.unionByName(moved).distinct()
-        days = current.where(F.col("endpoint") == "days").join(
-            affected.withColumnRenamed("sensor_id", "entity_id"), "entity_id", "left_semi")
+        days = pages.latest_usable(stored.where(F.col("endpoint") == "days").join(
+            affected.withColumnRenamed("sensor_id", "entity_id"), "entity_id", "left_semi"))
         fresh = ingest.denormalize_readings(pages.decode_daily_values(days), listing.select(*sensor_cols), stations,
                                             EUROPE, keep_sensor=True)
         readings_table.commit(replace_groups(readings_table.read(), fresh, affected, ["sensor_id"]), batch_id)
