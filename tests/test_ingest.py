@@ -73,3 +73,23 @@ def test_failed_requests(spark, tables):
 
 def test_sensor_inventory(spark, tables):
     assert_rows_equal(download.sensor_inventory(spark, tables), brute.sensor_inventory(tables))
+
+
+def test_no_qualifying_station_gives_empty_typed_tables(spark, sf01, tmp_path):
+    import shutil
+
+    from pyspark.sql import functions as F
+
+    from airq import schemas
+    from airq.sources.tables import table_path
+
+    # A made-up configuration with no European country, over the real pages.
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    shutil.copy(table_path(sf01, "api_responses"), str(folder / "api_responses.parquet"))
+    config = spark.read.parquet(table_path(sf01, "country_config")).withColumn("europe", F.lit(False))
+    config.write.parquet(str(folder / "country_config.parquet"))
+    out = download.europe_download(spark, str(folder))
+    assert out["measurements_daily"].count() == 0
+    assert out["stations"].count() == 0
+    assert out["measurements_daily"].schema.names == schemas.READINGS.names
