@@ -189,10 +189,14 @@ def threshold_extended(features: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def extended_profiles(clean: DataFrame, stations_clean: DataFrame, parameters: Sequence[str] = POLLUTANTS,
-                      q: float = CAP_QUANTILE) -> DataFrame:
-    """Sixteen-feature profiles, thresholded, imputed, capped, with the station columns attached."""
+                      q: float = CAP_QUANTILE, per_station: DataFrame | None = None) -> DataFrame:
+    """Sixteen-feature profiles, thresholded, imputed, capped, with the station columns attached.
+
+    ``per_station`` is a stored :func:`extended_features` table to reuse.
+    """
     names = extended_feature_names(parameters)
-    per_station = cut_lineage(extended_features(clean, parameters))
+    if per_station is None:
+        per_station = cut_lineage(extended_features(clean, parameters))
     kept = threshold_extended(per_station, names)
     capped = impute_and_cap(kept, names, q)[0]
     others = [c for c in STATION_COLUMNS if c != "location_id"]

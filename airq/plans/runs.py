@@ -77,13 +77,15 @@ def preprocess_v2(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     monthly = sinks.write_parquet(summaries.monthly_exceedance(clean), f"{run}/monthly_aggregates")
     profiles = read_profiles(spark, tables_dir)
     profiles_clean = sinks.write_parquet(features.clean_profiles(profiles, stations_clean), f"{run}/station_profiles_clean")
-    extended = sinks.write_parquet(features.extended_profiles(clean, stations_clean), f"{run}/station_profiles_extended")
+    per_station = cut_lineage(features.extended_features(clean))
+    extended = sinks.write_parquet(features.extended_profiles(clean, stations_clean, per_station=per_station),
+                                   f"{run}/station_profiles_extended")
     tables = {
         "stations_clean": stations_clean, "measurements_clean": clean, "monthly_aggregates": monthly,
         "station_profiles_clean": profiles_clean, "station_profiles_extended": extended,
     }
     exports = sinks.write_parquet(export_bi_csv(tables, run), f"{run}/report/bi_exports")
-    _write_report(spark, tables_dir, run, stations, stations_clean, clean, profiles, V2, by_reason)
+    _write_report(spark, tables_dir, run, stations, stations_clean, clean, profiles, V2, by_reason, per_station)
     measurements = read_measurements(spark, tables_dir)
     metrics = _metrics([
         _count(stations, "stations_in"), _count(stations_clean, "stations_out"),
@@ -127,7 +129,8 @@ def preprocess_v1(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 
 def _write_report(spark: SparkSession, tables_dir: str, run: str, stations: DataFrame, stations_clean: DataFrame,
-                  clean: DataFrame, profiles: DataFrame, rules: CleaningRules, by_reason: DataFrame) -> None:
+                  clean: DataFrame, profiles: DataFrame, rules: CleaningRules, by_reason: DataFrame,
+                  per_station: DataFrame | None = None) -> None:
     """The run report: stage counts, feature audit, parameter counts and medians, top countries.
 
     Stage counts come from the stored rows per rejection reason, not from a
@@ -141,7 +144,7 @@ def _write_report(spark: SparkSession, tables_dir: str, run: str, stations: Data
     feature_audit = features.feature_audit(simple_in, simple_kept, ["no2", "o3", "pm10", "pm25"], "simple")
     if rules.who_flag:
         names = features.extended_feature_names()
-        ext_in = cut_lineage(features.extended_features(clean))
+        ext_in = per_station if per_station is not None else cut_lineage(features.extended_features(clean))
         ext_kept = features.threshold_extended(ext_in, names)
         feature_audit = feature_audit.unionByName(features.feature_audit(ext_in, ext_kept, names, "extended"))
     sinks.write_csv(feature_audit, f"{report}/feature_audit")
