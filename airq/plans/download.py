@@ -15,8 +15,8 @@ def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.latest_usable(read_api_responses(spark, tables_dir))
 
 
-def _download(spark: SparkSession, tables_dir: str, preset: DownloadPreset):
-    return ingest.download(_latest(spark, tables_dir), read_country_config(spark, tables_dir), preset)
+def _download(spark: SparkSession, tables_dir: str, preset: DownloadPreset, store=None):
+    return ingest.download(_latest(spark, tables_dir), read_country_config(spark, tables_dir), preset, store)
 
 
 def latest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def europe_download(spark: SparkSession, tables_dir: str, out_dir: str | None =
     and date) and ``station_profiles`` as Parquet into a new run folder and
     returns the stored tables.
     """
-    _, stations, _, readings = _download(spark, tables_dir, EUROPE)
+    _, stations, _, readings = _download(spark, tables_dir, EUROPE, store=cut_lineage)
     run = out_dir or new_run_dir(spark, "europe_download")
     stored_stations = sinks.write_parquet(stations, f"{run}/stations")
     stored = sinks.write_parquet(readings, f"{run}/measurements_daily", ["country_code", "location_id", "date"])
@@ -78,8 +78,8 @@ def ingest_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_download(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict[str, DataFrame]:
     """Run the three-country CSV preset and write stations, readings and profiles as CSV."""
-    _, stations, _, readings = _download(spark, tables_dir, CSV_PRESET)
-    stations, readings = cut_lineage(stations), cut_lineage(readings)
+    _, stations, _, readings = _download(spark, tables_dir, CSV_PRESET, store=cut_lineage)
+    readings = cut_lineage(readings)
     run = out_dir or new_run_dir(spark, "csv_download")
     profiles = features.raw_station_profiles(readings, POLLUTANTS)
     sinks.write_csv(stations, f"{run}/stations")
@@ -95,9 +95,9 @@ def csv_preset_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def country_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations and readings per country of the CSV preset, zeros included, plus a total."""
-    _, stations, _, readings = _download(spark, tables_dir, CSV_PRESET)
+    _, stations, _, readings = _download(spark, tables_dir, CSV_PRESET, store=cut_lineage)
     config = read_country_config(spark, tables_dir).where(CSV_PRESET.country_flag)
-    return ingest.country_coverage(config, cut_lineage(stations), cut_lineage(readings))
+    return ingest.country_coverage(config, stations, cut_lineage(readings))
 
 
 def page_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
