@@ -220,3 +220,32 @@ def test_split_ranks_equal_group_ranks(spark):
         for c in ("n", "min", "max", *probs):
             assert a[g][c] == pytest.approx(b[g][c])
     assert a["small"]["n"] == 2 and a["small"]["median"] == 1.5
+
+
+def test_union_sort_and_defaults(spark):
+    from airq.operators import ingest
+    from airq.sources import sinks
+
+    a = readings(spark, [(2, "pm25", 1.0, dt.date(2023, 1, 2)), (1, "pm25", 2.0, None)])
+    b = readings(spark, [(1, "pm25", 3.0, dt.date(2023, 1, 1)), (1, "pm25", 3.0, dt.date(2023, 1, 1))])
+    both = sinks.union_batches([a, b])
+    assert both.count() == 4
+    ordered = [(r["location_id"], r["date"]) for r in sinks.sort_measurements(both).collect()]
+    assert ordered == [(1, dt.date(2023, 1, 1)), (1, dt.date(2023, 1, 1)), (1, None), (2, dt.date(2023, 1, 2))]
+    named = spark.createDataFrame([("x",), (None,)], "n string").select(ingest.json_field_default("n", "").alias("n"))
+    assert [r["n"] for r in named.collect()] == ["x", ""]
+
+
+def test_request_scope_and_sensor_filters(spark):
+    from airq.operators import ingest
+
+    # Made-up station results with sensors.
+    rows = [(True, 52.0, [(1, 2)]), (False, 52.0, [(2, 2)]), (True, 0.0, [(3, 2)]), (True, 50.0, [(4, 19)]),
+            (True, None, [(5, 1)])]
+    df = spark.createDataFrame(
+        [(m, lat, [{"sensor_id": s, "parameter_id": p, "parameter_name": None, "units": None} for s, p in sensors])
+         for m, lat, sensors in rows],
+        "monitor boolean, latitude double, sensors array<struct<sensor_id:bigint,parameter_id:int,parameter_name:string,units:string>>",
+    )
+    kept = ingest.filter_measures_any(ingest.filter_has_coordinates(ingest.filter_request_scope(df)), [1, 2, 3, 5])
+    assert [r["sensors"][0]["sensor_id"] for r in kept.collect()] == [1]
