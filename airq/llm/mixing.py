@@ -22,6 +22,8 @@ MOST_COPIES = 3
 NEWTON_STEPS = 60
 #: Groups of documents, by hash, whose sums are compared with what a source still lacks.
 BINS = 4096
+#: Single documents picked at the end to close the gap between a source and its target.
+CLOSING_PICKS = 4
 
 
 def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
@@ -57,8 +59,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
 
     A null text has no words, and a null source is a source of its own, the last.
     Documents get the whole copies that their rate holds; the rest of a source's
-    target is met by one more copy of documents in hash order, then of the one
-    document whose size fits what is still missing best.  Reruns agree.
+    target is met by one more copy of documents in hash order, then of a few
+    documents whose sizes fit what is still missing best.  Reruns agree.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     source = F.struct(F.col("source").isNull().alias("unnamed"), F.coalesce("source", F.lit("")).alias("name"))
@@ -82,14 +84,17 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     once_more = (F.col("lacking") > 0) & (F.col("edge").isNull() | (F.col("bin") < F.col("edge")) | F.col("within").isNotNull())
     chosen = stored(placed.join(taken_inside, "row", "left").withColumn("more", once_more.cast("long")).drop("edge", "room", "within", "bin"))
 
-    missing = chosen.groupBy("source", "lacking").agg(F.sum(F.col("more") * F.col("size")).alias("got")).select("source", (F.col("lacking") - F.col("got")).alias("missing"))
-    miss = F.abs(F.col("size") - F.col("missing"))
-    last = (
-        chosen.where("more = 0 AND size > 0").join(missing, "source").where(miss < F.col("missing"))
-        .groupBy("source").agg(F.min_by("row", F.struct(miss, "row_key", "row")).alias("row")).select("row", F.lit(1).alias("last"))
-    )
-    copies = (F.col("whole") + F.col("more") + F.coalesce("last", F.lit(0))).cast("long")
-    return (
-        chosen.join(last, "row", "left").withColumn("copies", copies)
-        .select("doc_id", "row_key", "size", F.col("source_size").cast("long"), "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+    for left in reversed(range(CLOSING_PICKS)):
+        got = F.sum((F.col("more") * F.col("size")))
+        missing = chosen.groupBy("source", "lacking").agg(got.alias("got")).select("source", (F.col("lacking") - F.col("got")).alias("missing"))
+        miss = F.abs(F.col("size") - F.col("missing"))
+        fits = F.col("size") <= F.col("missing") if left else miss < F.col("missing")  # only the last pick may overshoot
+        best = (
+            chosen.where("more = 0 AND size > 0 AND lacking > 0").join(missing, "source").where(fits)
+            .groupBy("source").agg(F.min_by("row", F.struct(miss, "row_key", "row")).alias("row")).select("row", F.lit(1).alias("best"))
+        )
+        chosen = chosen.join(best, "row", "left").withColumn("more", F.col("more") + F.coalesce("best", F.lit(0))).drop("best")
+    copies = (F.col("whole") + F.col("more")).cast("long")
+    return chosen.withColumn("copies", copies).select(
+        "doc_id", "row_key", "size", F.col("source_size").cast("long"), "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
     )

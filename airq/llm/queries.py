@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airq.llm import mixing, privacy, quality, token_counts
+from airq.llm import byte_dedup, mixing, passage_dedup, privacy, quality, token_counts
 from airq.llm.tables import read_documents, stored
 
 QUALITY_CUT = 0.3
@@ -50,3 +50,15 @@ def piece_counts(spark: SparkSession, tables_dir: str, vocabulary: str | None =
     """Words and word pieces of every document, by a vocabulary file (default: the one in the folder TOKENIZER_DIR names)."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return token_counts.token_counts(read_documents(spark, tables_dir), token_counts.read_word_pieces(path))
+
+
+def passage_dedup_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document once passages of 20 words seen earlier are gone."""
+    kept = passage_dedup.remove_repeated_passages(read_documents(spark, tables_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept"), 256).alias("kept_sha256"))
+
+
+def byte_dedup_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document once strings of 200 bytes that occur more than once are gone."""
+    kept = byte_dedup.remove_repeated_bytes(read_documents(spark, tables_dir))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2(F.col("kept"), 256).alias("kept_sha256"))
