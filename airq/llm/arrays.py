@@ -15,6 +15,7 @@ LOWER[65:91] += 32
 
 #: Rows are handled in slices of about this many bytes of text, so memory does not follow the batch size.
 SLICE_BYTES = 4 << 20
+SLICE_ROWS = 1 << 15
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -47,7 +48,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+            stop = max(start + 1, min(start + SLICE_ROWS, int(np.searchsorted(ends, before + SLICE_BYTES, "right"))))
             yield batch.slice(start, stop - start)
             start = stop
 
@@ -101,3 +102,22 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """start, start+1, ... for each pair of start and count, joined."""
     ends = np.cumsum(counts)
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - counts), counts)
+
+
+def shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs of `width` words of each row, A-Z lower-cased, as 48-bit hashes, and the offsets of each row's.
+
+    A row with fewer words has all of them as its only run; without words it has none.
+    """
+    data = LOWER[data]
+    starts, ends, words = word_spans(data, offsets)
+    prefix = prefix_hashes(word_hashes(data, starts, ends))
+    n_words = np.diff(words)
+    n = np.where(n_words >= width, n_words - width + 1, np.minimum(n_words, 1))
+    row = np.repeat(np.arange(len(n)), n)
+    at = ranges(words[:-1], n)
+    size = np.minimum(n_words, width)[row]
+    codes = mixed(span_hashes(prefix, at, at + size) + size.astype(np.uint64))
+    keys = np.sort((row.astype(np.uint64) << np.uint64(48)) | (codes >> np.uint64(16)))
+    keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
+    return keys & np.uint64((1 << 48) - 1), np.searchsorted(keys >> np.uint64(48), np.arange(len(n) + 1).astype(np.uint64))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airq.llm import byte_dedup, mixing, passage_dedup, privacy, quality, token_counts
+from airq.llm import byte_dedup, jaccard_join, mixing, passage_dedup, privacy, quality, token_counts
 from airq.llm.tables import read_documents, stored
 
 QUALITY_CUT = 0.3
@@ -62,3 +62,8 @@ def byte_dedup_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document once strings of 200 bytes that occur more than once are gone."""
     kept = byte_dedup.remove_repeated_bytes(read_documents(spark, tables_dir))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2(F.col("kept"), 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shingles of every document and the group of near duplicates it belongs to."""
+    return jaccard_join.near_duplicates(read_documents(spark, tables_dir))
