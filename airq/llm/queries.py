@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airq.llm import byte_dedup, jaccard_join, mixing, passage_dedup, privacy, quality, token_counts
+from airq.llm import byte_dedup, jaccard_join, language_model, mixing, passage_dedup, privacy, quality, subword_lattice, token_counts
 from airq.llm.tables import read_documents, stored
 
 QUALITY_CUT = 0.3
@@ -67,3 +67,11 @@ def byte_dedup_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shingles of every document and the group of near duplicates it belongs to."""
     return jaccard_join.near_duplicates(read_documents(spark, tables_dir))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Log10 probability of every document, learnt from six sevenths of them."""
+    pieces, logs = subword_lattice.read_unigrams(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    scores = language_model.score_texts(read_documents(spark, tables_dir), hash_fold(7) != 2, pieces, logs)
+    held_out = F.coalesce(hash_fold(7) == 2, F.lit(False))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
