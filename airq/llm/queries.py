@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airq.llm import byte_dedup, jaccard_join, language_model, mixing, passage_dedup, privacy, quality, subword_lattice, token_counts
+from airq.llm import byte_dedup, fingerprints, jaccard_join, language_model, mixing, neighbours, passage_dedup, privacy, quality, subword_lattice, token_counts
 from airq.llm.tables import read_documents, stored
 
 QUALITY_CUT = 0.3
@@ -75,3 +77,29 @@ def text_likelihoods(spark: SparkSession, tables_dir: str, vocabulary: str | Non
     scores = language_model.score_texts(read_documents(spark, tables_dir), hash_fold(7) != 2, pieces, logs)
     held_out = F.coalesce(hash_fold(7) == 2, F.lit(False))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digest of every document, and how alike it is to an edited copy and to the next document.
+
+    The edited copy ends in the start of the next document instead of its own last third.
+    """
+    docs = read_documents(spark, tables_dir)
+    information = fingerprints.byte_information(docs)
+
+    def compare(ids: list, texts: list[bytes], following: list[bytes]) -> dict[str, pa.Array]:
+        own = [t.decode() for t in texts]
+        edited = [(a[: len(a) - len(a) // 3] + b[: len(a) // 3 * 4].decode(errors="ignore")[: len(a) // 3]).encode() for a, b in zip(own, following, strict=True)]
+        chains = [fingerprints.bloom_chains(t, information) for t in (texts, edited, following)]
+        return {
+            "doc_id": pa.array(ids, pa.int64()),
+            "n_chars": pa.array([len(t) for t in own], pa.int64()),
+            "edited_sha256": pa.array([hashlib.sha256(t).hexdigest() for t in edited]),
+            "fingerprint": pa.array([fingerprints.digest(c) for c in chains[0]]),
+            "edited_fingerprint": pa.array([fingerprints.digest(c) for c in chains[1]]),
+            "near_edited": pa.array([fingerprints.likeness(a, b) for a, b in zip(chains[0], chains[1], strict=True)]),
+            "near_next": pa.array([fingerprints.likeness(a, b) for a, b in zip(chains[0], chains[2], strict=True)]),
+        }
+
+    schema = "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+    return neighbours.with_next(docs, compare, schema)
