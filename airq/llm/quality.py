@@ -178,3 +178,14 @@ def quality_scores(statistics: DataFrame, model: QualityModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sent.value.score(stats))], ["doc_id", "score"])
 
     return statistics.mapInArrow(score, StructType([statistics.schema["doc_id"], StructField("score", DoubleType())]))
+
+
+def keep_scored(docs: DataFrame, model: QualityModel, least: float) -> DataFrame:
+    """The rows of `docs`, with all their columns, whose text scores at least `least`."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array(sent.value.score(_statistics(batch.column("text"))) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)

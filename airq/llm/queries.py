@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airq.llm import byte_dedup, fingerprints, jaccard_join, language_model, mixing, neighbours, passage_dedup, privacy, quality, subword_lattice, token_counts
+from airq.llm import byte_dedup, decontamination, fingerprints, jaccard_join, language_model, mixing, neighbours, passage_dedup, privacy, quality, subword_lattice, token_counts
 from airq.llm.tables import read_documents, stored
 
 QUALITY_CUT = 0.3
@@ -103,3 +103,8 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     schema = "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     return neighbours.with_next(docs, compare, schema)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that documents hold, with the passage that shows it."""
+    return decontamination.find_leaks(read_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))

@@ -20,14 +20,16 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def stored(frame: DataFrame) -> DataFrame:
-    """Materialise a table in the shared checkpoint folder and cut its lineage.
-
-    A session without such a folder (a local one) gets a fresh one below its warehouse.
-    """
-    context = frame.sparkSession.sparkContext
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The folder that all executors share: what the session names, or for a local one a folder in its warehouse."""
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = context.getConf().get("spark.checkpoint.dir")
-        warehouse = frame.sparkSession.conf.get("spark.sql.warehouse.dir")
-        context.setCheckpointDir(shared or f"{warehouse.rstrip('/')}/_checkpoints")
+        context.setCheckpointDir(shared or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return context.getCheckpointDir()
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """Materialise a table in the shared checkpoint folder and cut its lineage."""
+    checkpoint_folder(frame.sparkSession)
     return frame.checkpoint()
