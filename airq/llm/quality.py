@@ -109,7 +109,7 @@ def _summed(frame: DataFrame, partial, zero: np.ndarray) -> np.ndarray:
                 total, held = total + partial(*_matrix(held)), []
         yield total + partial(*_matrix(held)) if held else total
 
-    return frame.select("stats", "label").rdd.mapPartitions(part).treeReduce(np.add)
+    return frame.select("stats", "label").rdd.mapPartitions(part).treeAggregate(zero, np.add, np.add)
 
 
 def _matrix(rows: list) -> tuple[np.ndarray, np.ndarray]:
