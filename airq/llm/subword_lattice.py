@@ -36,29 +36,34 @@ class Lattice:
         self.longest = max(map(len, pieces), default=1)
         hashes = np.concatenate([self._spans(_codes([p]).reshape(-1, 1), 0, len(p)) for p in pieces]) if pieces else np.empty(0, np.uint64)
         self.hashes = np.append(hashes, np.uint64(0))
-        self.tables = []
-        rest = np.arange(len(pieces))
-        while len(rest):  # pieces that share a slot go to a further table, by other bits of their hash
-            table = np.full(1 << int(TABLE_BITS), len(pieces), np.int32)
-            slot = self._slot(hashes[rest], len(self.tables))
-            table[slot] = rest
-            self.tables.append(table)
-            rest = rest[table[slot] != rest]
+        # One slot for each hash; the few pieces that share a slot are looked up one by one.
+        self.table = np.full(1 << int(TABLE_BITS), len(pieces), np.int32)
+        self.table[self._slot(hashes)] = np.arange(len(pieces))
+        late = np.flatnonzero(self.table[self._slot(hashes)] != np.arange(len(pieces)))
+        self.late = late[np.argsort(hashes[late])]
+        self.late_hashes = hashes[self.late]
+        self.shared = np.zeros(len(self.table), bool)
+        self.shared[self._slot(self.late_hashes)] = True
 
     @staticmethod
-    def _slot(hashes: np.ndarray, turn: int) -> np.ndarray:
-        return (hashes * np.uint64(2 * turn + 1) >> np.uint64(64) - TABLE_BITS).astype(np.int64)
+    def _slot(hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(64) - TABLE_BITS).view(np.int64)
 
     @staticmethod
     def _spans(codes: np.ndarray, start: int, end: int) -> np.ndarray:
-        return mixed((codes[start:end] * powers(BASE, end - start)[:, None]).sum(axis=0, dtype=np.uint64))
-
-    def _find(self, hashes: np.ndarray) -> np.ndarray:
-        found = np.full(len(hashes), len(self.hashes) - 1)
-        for turn, table in enumerate(self.tables):
-            piece = table[self._slot(hashes, turn)]
-            found = np.where(self.hashes[piece] == hashes, piece, found)
-        return found
+        return (codes[start:end] * powers(BASE, end - start)[:, None]).sum(axis=0, dtype=np.uint64)
+
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the spans are pieces, and which ones."""
+        piece = self.table[self._slot(hashes)]
+        hit = np.flatnonzero(self.hashes[piece] == hashes)
+        piece = piece[hit]
+        if self.shared[slot := self._slot(hashes)].any():
+            late = np.flatnonzero(self.shared[slot])
+            at = np.minimum(np.searchsorted(self.late_hashes, hashes[late]), len(self.late_hashes) - 1)
+            found = self.late_hashes[at] == hashes[late]
+            hit, piece = np.concatenate([hit, late[found]]), np.concatenate([piece, self.late[at[found]]])
+        return hit, piece
 
     def _by_length(self, words: list[str]):
         """Blocks of words with one length: their places and their characters, one row per position."""
@@ -69,28 +74,30 @@ class Lattice:
                 chars = np.frombuffer("".join(words[i] for i in part).encode("utf-32-le"), np.uint32)
                 yield part, np.concatenate([np.full((1, len(part)), ord(WORD_START), np.uint32), chars.reshape(len(part), -1).T])
 
-    def _arcs(self, chars: np.ndarray) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
-        """For every span, the piece that covers it in each word and its log probability; a single character always has one."""
+    def _arcs(self, chars: np.ndarray) -> list[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+        """(start, end, words, pieces, log probabilities) for every span, in order of ends; a character always has an arc."""
         codes = mixed(chars.astype(np.uint64) + np.uint64(1))
         prefix = np.concatenate([np.zeros((1, chars.shape[1]), np.uint64), np.cumsum(codes * powers(BASE, len(chars))[:, None], axis=0, dtype=np.uint64)])
         back = powers(INVERSE, len(chars) + 1)
         size = 1 + (chars > 0x7F).astype(np.int64) + (chars > 0x7FF) + (chars > 0xFFFF)
-        arcs = {}
+        arcs = []
         for end in range(1, len(chars) + 1):
             for start in range(max(0, end - self.longest), end):
-                piece = self._find(mixed((prefix[end] - prefix[start]) * back[start]))
-                none = piece == len(self.hashes) - 1
+                word, piece = self._find((prefix[end] - prefix[start]) * back[start])
                 if end - start == 1:
-                    arcs[start, end] = piece, np.where(none, BYTE_LOG * size[start], self.logs[piece])
-                elif not none.all():
-                    arcs[start, end] = piece, np.where(none, -np.inf, self.logs[piece])
+                    every = np.full(chars.shape[1], len(self.hashes) - 1)
+                    every[word] = piece
+                    log = np.where(every == len(self.hashes) - 1, BYTE_LOG * size[start], self.logs[every])
+                    arcs.append((start, end, np.arange(len(every)), every, log))
+                elif len(word):
+                    arcs.append((start, end, word, piece, self.logs[piece]))
         return arcs
 
-    def _forward(self, arcs: dict, length: int, n: int) -> np.ndarray:
+    def _forward(self, arcs: list, length: int, n: int) -> np.ndarray:
         total = np.full((length + 1, n), -np.inf)
         total[0] = 0
-        for (start, end), (_, log) in arcs.items():  # in order of their ends
-            total[end] = np.logaddexp(total[end], total[start] + log)
+        for start, end, word, _, log in arcs:
+            total[end, word] = np.logaddexp(total[end, word], total[start, word] + log)
         return total
 
     def log_probabilities(self, words: list[str]) -> np.ndarray:
@@ -108,10 +115,10 @@ class Lattice:
             before = self._forward(arcs, len(chars), len(part))
             after = np.full((len(chars) + 1, len(part)), -np.inf)
             after[-1] = 0
-            for (start, end), (piece, log) in sorted(arcs.items(), key=lambda arc: -arc[0][0]):
-                after[start] = np.logaddexp(after[start], after[end] + log)
-            for (start, end), (piece, log) in arcs.items():
-                totals += np.bincount(piece, np.exp(before[start] + log + after[end] - before[-1]), len(totals))
+            for start, end, word, _, log in sorted(arcs, key=lambda arc: -arc[0]):
+                after[start, word] = np.logaddexp(after[start, word], after[end, word] + log)
+            shares = [np.exp(before[start, word] + log + after[end, word] - before[-1, word]) for start, end, word, _, log in arcs]
+            totals += np.bincount(np.concatenate([arc[3] for arc in arcs]), np.concatenate(shares), len(totals))
         return totals[:-1]
 
 
