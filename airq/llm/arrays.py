@@ -53,6 +53,32 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
             start = stop
 
 
+def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the last column, `text`, by `packed`: its compressed bytes behind their original length."""
+    codec = pa.Codec("zstd", 1)
+    for batch in batches:
+        texts = ((t.as_py() or "").encode() for t in batch.column("text"))
+        packed = [len(t).to_bytes(8, "little") + codec.compress(t, asbytes=True) if t else b"" for t in texts]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(packed, pa.binary())], [*batch.schema.names[:-1], "packed"])
+
+
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put `text`, as bytes, in place of `packed`, in slices of about SLICE_BYTES."""
+    codec = pa.Codec("zstd")
+    for batch in batches:
+        at, names = batch.schema.get_field_index("packed"), ["text" if n == "packed" else n for n in batch.schema.names]
+        start, texts, size = 0, [], 0
+        for row, value in enumerate(batch.column(at), 1):
+            data = value.as_py()
+            texts.append(codec.decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True) if data else b"")
+            size += len(texts[-1])
+            if size >= SLICE_BYTES or row == batch.num_rows:
+                columns = batch.slice(start, row - start).columns
+                columns[at] = pa.array(texts, pa.large_binary())
+                yield pa.RecordBatch.from_arrays(columns, names)
+                start, texts, size = row, [], 0
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a text column and the offsets of its rows; a null is an empty text."""
     column = pa.concat_arrays([column.cast(pa.large_binary()).fill_null(b"")])

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airq.llm.arrays import ranges, slices, text_bytes
-from airq.llm.repeats import DOCUMENT, by_document, byte_symbols, covered, keyed, original_id, repeated_runs, window_codes
+from airq.llm.arrays import ranges, text_bytes, unpacked
+from airq.llm.repeats import DOCUMENT, by_document, byte_symbols, covered, keyed, original_id, packed, repeated_runs, window_codes
 from airq.llm.suffixes import Suffixes
 from airq.llm.tables import stored
 
@@ -42,26 +42,27 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     texts = keyed(docs)
     runs = repeated_runs(texts, byte_symbols, window, min(CORE, window // 2))
+    packed_texts = packed(texts)
     whole = runs.where("equal > 1").select(*DOCUMENT, "start", "n")
-    one_each = stored(runs.where((F.struct(*DOCUMENT, "start") == F.col("first")) & (F.col("kinds") > 1)).drop("first"))
+    one_each = stored(runs.where(F.col("is_first") & (F.col("kinds") > 1)).drop("is_first", "equal"))
 
-    crowded = window_codes(texts, one_each.where(F.col("kinds") > MOST_KINDS), byte_symbols, window)
+    crowded = window_codes(packed_texts, one_each.where(F.col("kinds") > MOST_KINDS), byte_symbols, window)
     again = crowded.groupBy("code").agg(F.count("*").alias("times")).where("times > 1").select("code")
     single = crowded.join(again, "code", "left_semi").select(*DOCUMENT, "start", F.lit(1).cast("long").alias("n"))
 
     few = one_each.where(F.col("kinds") <= MOST_KINDS)
     tasks = max(1, few.count() // RUNS_PER_TASK)
-    contexts = texts.join(by_document(few, "start", "n", "lead", "anchor"), DOCUMENT).mapInArrow(_contexts(window), CONTEXT)
+    contexts = packed_texts.join(by_document(few, "start", "n", "lead", "anchor"), DOCUMENT).mapInArrow(_contexts(window), CONTEXT)
     sorted_ = contexts.groupBy(F.pmod("anchor", F.lit(tasks))).applyInArrow(_repeated(window), "doc_id bigint, twin int, start bigint, n bigint")
 
     marks = by_document(whole.unionByName(single).unionByName(sorted_), "start", "n")
     out = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
-    return texts.join(marks, DOCUMENT, "left").mapInArrow(_kept(window), out).withColumn("doc_id", original_id())
+    return packed_texts.join(marks, DOCUMENT, "left").mapInArrow(_kept(window), out).withColumn("doc_id", original_id())
 
 
 def _contexts(window: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in unpacked(batches):
             data, offsets = text_bytes(batch.column("text"))
             spans = batch.column("spans")
             row = np.repeat(np.arange(batch.num_rows), spans.value_lengths().to_numpy())
@@ -108,10 +109,10 @@ def _repeated(window: int):
 
 def _kept(window: int):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in unpacked(batches):
             n_bytes, n_removed, n_spans, kept = [], [], [], []
             for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
-                data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
+                data = np.frombuffer(text.as_py(), np.uint8)
                 gone = np.zeros(len(data), bool)
                 if spans.is_valid:
                     low, n = (spans.values.field(c).to_numpy() for c in ("start", "n"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airq.llm.arrays import mixed, ranges, shingles, slices, text_bytes
+from airq.llm.arrays import mixed, pack, ranges, shingles, slices, text_bytes, unpacked
 from airq.llm.components import connected_components
 from airq.llm.tables import stored
 
@@ -97,7 +97,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in unpacked(batches):
         codes, offsets, sets = _sets(batch.column("text"))
         lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(codes.astype(np.int64)))
         yield pa.RecordBatch.from_arrays([pa.array(sets), lists], ["shingle_set", "shingles"])
@@ -129,7 +129,8 @@ def linked_sets(texts: DataFrame, rows: DataFrame) -> DataFrame:
 
     chosen = rows.groupBy("shingle_set").agg(F.min(F.struct("doc_id", "twin")).alias("at"), F.first("n_shingles").alias("n_shingles"))
     needed = stored(chosen.join(families.select("shingle_set").distinct(), "shingle_set", "left_semi").select("shingle_set", "at.doc_id", "at.twin", "n_shingles"))
-    sets = texts.join(needed.select("doc_id", "twin").distinct(), ["doc_id", "twin"], "left_semi").select("text").mapInArrow(_members, "shingle_set bigint, shingles array<bigint>").dropDuplicates(["shingle_set"])
+    packed_texts = texts.mapInArrow(pack, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, twin int, packed binary")
+    sets = packed_texts.join(needed.select("doc_id", "twin").distinct(), ["doc_id", "twin"], "left_semi").select("packed").mapInArrow(_members, "shingle_set bigint, shingles array<bigint>").dropDuplicates(["shingle_set"])
 
     # A large family is cut into parts, and every two parts meet in a task of their own.
     sized = families.join(needed.select("shingle_set", "n_shingles"), "shingle_set")

@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airq.llm.arrays import slices
-from airq.llm.repeats import DOCUMENT, by_document, covered, keyed, original_id, repeated_runs, window_codes, word_symbols
+from airq.llm.arrays import unpacked
+from airq.llm.repeats import DOCUMENT, by_document, covered, keyed, original_id, packed, repeated_runs, window_codes, word_symbols
+from airq.llm.tables import written
 
 WINDOW = 20
 
@@ -29,25 +30,26 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     """
     texts = keyed(docs)
     runs = repeated_runs(texts, word_symbols, window, window // 2)
-    place = F.struct(*DOCUMENT, "start")
-    whole = runs.where(place > F.col("first")).select(*DOCUMENT, "start", "n")
+    packed_texts = packed(texts)
+    whole = runs.where(~F.col("is_first")).select(*DOCUMENT, "start", "n")
 
     # Runs that share an anchor but differ elsewhere: their windows are extended to full length one by one.
-    undecided = runs.where((place == F.col("first")) & (F.col("kinds") > 1))
-    windows = window_codes(texts, undecided, word_symbols, window)
+    undecided = runs.where(F.col("is_first") & (F.col("kinds") > 1))
+    windows = written(window_codes(packed_texts, undecided, word_symbols, window))
+    place = F.struct(*DOCUMENT, "start")
     first = windows.groupBy("code").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
     single = windows.join(first, "code").where(place > F.col("first")).select(*DOCUMENT, "start", F.lit(1).cast("long").alias("n"))
 
     marks = by_document(whole.unionByName(single), "start", "n")
-    return texts.join(marks, DOCUMENT, "left").mapInArrow(_kept(window), "doc_id bigint, n_words bigint, n_removed bigint, kept string").withColumn("doc_id", original_id())
+    return packed_texts.join(marks, DOCUMENT, "left").mapInArrow(_kept(window), "doc_id bigint, n_words bigint, n_removed bigint, kept string").withColumn("doc_id", original_id())
 
 
 def _kept(window: int):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in unpacked(batches):
             n_words, n_removed, kept = [], [], []
             for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
-                words = (text.as_py() or "").encode().split()
+                words = text.as_py().split()
                 gone = 0
                 if spans.is_valid:
                     low, n = (spans.values.field(c).to_numpy() for c in ("start", "n"))

@@ -18,14 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from airq.llm.arrays import BYTE_CODE, mixed, prefix_hashes, ranges, slices, sliding_minima, span_hashes, text_bytes, word_hashes, word_spans
-from airq.llm.tables import stored
+from airq.llm.arrays import (
+    BYTE_CODE, mixed, pack, prefix_hashes, ranges, slices, sliding_minima, span_hashes, text_bytes, unpacked, word_hashes, word_spans,
+)
+from airq.llm.tables import written
 
 HIGH = np.uint64(0xFFFFFFFF00000000)
 LOW = np.uint64(0x00000000FFFFFFFF)
 #: A row of the table of documents; twins share an id but not the text.
 DOCUMENT = ["doc_id", "twin"]
 NULL_ID = -(2**63)
+#: Bits for the number of windows in a run and for the anchor's distance, so windows have fewer than 4,096 symbols.
+RUN_BITS = 12
 
 #: From a text column to the codes of its symbols and the offsets of its rows.
 Symbols = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -47,12 +51,18 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce("doc_id", F.lit(NULL_ID)).alias("doc_id"), F.hash("text").alias("twin"), "text")
 
 
+def packed(texts: DataFrame) -> DataFrame:
+    """`keyed` documents with compressed texts, for joins that move them."""
+    return texts.mapInArrow(pack, "doc_id bigint, twin int, packed binary")
+
+
 def runs_of(codes: np.ndarray, offsets: np.ndarray, window: int, core: int) -> dict[str, np.ndarray]:
-    """Runs of neighbouring windows with one anchor: row, first window, number of windows, distance from there to the anchor, hashes of anchor and of all symbols covered."""
+    """Runs of neighbouring windows with one anchor: row, hashes of the anchor and of all symbols covered, and in one
+    number the first window, how many there are, and how far the anchor is from the first."""
     prefix = prefix_hashes(codes)
     empty = np.empty(0, np.int64)
     if len(codes) < window:
-        return {"row": empty, "start": empty, "n": empty, "lead": empty, "anchor": empty, "span": empty}
+        return {"row": empty, "run": empty, "anchor": empty, "span": empty}
     at = np.arange(len(codes) - core + 1)
     halves = mixed(span_hashes(prefix, at, at + core))
     chosen = (sliding_minima((halves & HIGH) | at.astype(np.uint64), window - core + 1) & LOW).astype(np.int64)
@@ -65,12 +75,16 @@ def runs_of(codes: np.ndarray, offsets: np.ndarray, window: int, core: int) -> d
     n = np.diff(np.append(first, len(starts)))
     low, anchor, row = starts[first], anchors[first], row[first]
     span = span_hashes(prefix, low, low + n - 1 + window) + mixed(((anchor - low) * window + n).astype(np.uint64))
-    return {"row": row, "start": low - offsets[row], "n": n, "lead": anchor - low, "anchor": halves[anchor].view(np.int64), "span": mixed(span).view(np.int64)}
+    run = ((low - offsets[row]) << 2 * RUN_BITS) | (n << RUN_BITS) | (anchor - low)
+    return {"row": row, "run": run, "anchor": halves[anchor].view(np.int64), "span": mixed(span).view(np.int64)}
 
 
 def repeated_runs(docs: DataFrame, symbols: Symbols, window: int, core: int) -> DataFrame:
-    """Runs whose anchor occurs more than once in the corpus, with `first`, the first place of an equal run,
-    `equal`, the number of equal runs, and `kinds`, the number of different runs with the same anchor."""
+    """Runs whose anchor occurs more than once in the corpus: place (`doc_id`, `twin`, `start`), `n` windows, `lead` to the `anchor`.
+
+    `equal` is the number of equal runs, `is_first` marks the first of them, and
+    `kinds` is the number of different runs with the same anchor.
+    """
 
     def find(columns: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,19 +101,23 @@ def repeated_runs(docs: DataFrame, symbols: Symbols, window: int, core: int) ->
         return docs.mapInArrow(find(columns), StructType(fields))
 
     again = table(["anchor"]).groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
-    runs = stored(table(["anchor", "span", *DOCUMENT, "start", "n", "lead"]).join(again, "anchor", "left_semi"))
-    place = F.struct(*DOCUMENT, "start")
+    runs = written(table(["anchor", "span", *DOCUMENT, "run"]).join(again, "anchor", "left_semi"))
+    place = F.struct(*DOCUMENT, "run")
     classes = runs.groupBy("anchor", "span").agg(F.min(place).alias("first"), F.count("*").alias("equal"))
     kinds = classes.groupBy("anchor").agg(F.count("*").alias("kinds"))
     classes = classes.join(kinds, "anchor").where("equal > 1 OR kinds > 1")
-    return runs.join(classes.select("anchor", "span", "first", "equal", "kinds"), ["anchor", "span"])
+    part = lambda shift: F.shiftright("run", shift).bitwiseAND(F.lit((1 << RUN_BITS) - 1))
+    return runs.join(classes, ["anchor", "span"]).select(
+        "anchor", *DOCUMENT, F.shiftright("run", 2 * RUN_BITS).alias("start"), part(RUN_BITS).alias("n"), part(0).alias("lead"),
+        (place == F.col("first")).alias("is_first"), "equal", "kinds",
+    )
 
 
-def window_codes(texts: DataFrame, spans: DataFrame, symbols: Symbols, window: int) -> DataFrame:
+def window_codes(packed_texts: DataFrame, spans: DataFrame, symbols: Symbols, window: int) -> DataFrame:
     """`code`, a hash of all its symbols, and the place of every single window in the given runs."""
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in unpacked(batches):
             codes, offsets = symbols(batch.column("text"))
             prefix = prefix_hashes(codes)
             runs = batch.column("spans")
@@ -110,7 +128,7 @@ def window_codes(texts: DataFrame, spans: DataFrame, symbols: Symbols, window: i
             code = mixed(span_hashes(prefix, at, at + window)).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(code), *(batch.column(c).take(pa.array(row)) for c in DOCUMENT), pa.array(start)], ["code", *DOCUMENT, "start"])
 
-    return texts.join(by_document(spans, "start", "n"), DOCUMENT).mapInArrow(extend, "code bigint, doc_id bigint, twin int, start bigint")
+    return packed_texts.join(by_document(spans, "start", "n"), DOCUMENT).mapInArrow(extend, "code bigint, doc_id bigint, twin int, start bigint")
 
 
 def by_document(spans: DataFrame, *columns: str | Column) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,3 +35,10 @@ def stored(frame: DataFrame) -> DataFrame:
     """Materialise a table in the shared checkpoint folder and cut its lineage."""
     checkpoint_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def written(frame: DataFrame) -> DataFrame:
+    """Like `stored`, as compressed Parquet: for large tables, or ones that several joins read in part."""
+    path = f"{checkpoint_folder(frame.sparkSession)}/table-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
