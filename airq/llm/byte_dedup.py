@@ -25,7 +25,7 @@ WINDOW = 200
 #: Length of the anchors.
 CORE = 64
 #: Runs sorted in one task, about.
-RUNS_PER_TASK = 8_000
+RUNS_PER_TASK = 3_000
 #: With more different runs than this, an anchor's windows are compared as rows, which spread over all tasks.
 MOST_KINDS = 2_000
 
