@@ -22,7 +22,7 @@ STATION_STAGES: tuple[str, ...] = ("input", "with_coordinates", "first_per_id",
 
 def _stage_table(entity: str, stages: tuple[str, ...], counts: list[F.Column], source: DataFrame) -> DataFrame:
     """One row per stage from survivor counts, aggregated over ``source`` in one pass."""
-    one = source.agg(*[c.cast("bigint").alias(f"_s{i}") for i, c in enumerate(counts)])
+    one = source.agg(*[F.coalesce(c.cast("bigint"), F.lit(0).cast("bigint")).alias(f"_s{i}") for i, c in enumerate(counts)])
     cells = []
     for i, stage in enumerate(stages):
         rows = F.col(f"_s{i}")

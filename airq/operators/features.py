@@ -230,7 +230,9 @@ def feature_audit(before: DataFrame, kept: DataFrame, features: Sequence[str], t
         F.count_if(value.isNull() & median.isNotNull()).alias("filled"),
         F.count_if(F.coalesce(value, median) > cap).alias("capped"),
     )
-    return out.select(
-        F.lit(table).alias("table"), "feature", F.lit(rows_in).cast("bigint").alias("rows_in"), "rows_out",
-        "filled", "median", "cap", "capped",
+    every = before.sparkSession.createDataFrame([(c,) for c in features], "feature string")
+    count = lambda c: F.coalesce(c, F.lit(0).cast("bigint")).alias(c)
+    return every.join(out, "feature", "left").select(
+        F.lit(table).alias("table"), "feature", F.lit(rows_in).cast("bigint").alias("rows_in"), count("rows_out"),
+        count("filled"), "median", "cap", count("capped"),
     )

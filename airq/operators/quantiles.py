@@ -20,6 +20,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Finer slices spread a large group over more tasks.
+SLICES_PER_DOUBLING = 64
+
 
 def _lerp(lo: Column, hi: Column, frac: Column) -> Column:
     # Same rounding as the usual two-sided formula: exact at both ends.
@@ -42,16 +45,25 @@ def _ranks_in_group(counted: DataFrame, keys: list[str], value: str) -> DataFram
     )
 
 
-def _ranks_split(counted: DataFrame, keys: list[str], value: str, chunks: int) -> DataFrame:
+def _slice_of(value: str) -> Column:
+    """A whole number that never falls as the value rises: 64 slices for each doubling of its size.
+
+    It depends on the value alone, so every evaluation of a plan deals the
+    values alike.
+    """
+    v = F.col(value)
+    return F.floor(F.signum(v) * F.floor(F.log2(1 + F.abs(v)) * SLICES_PER_DOUBLING))
+
+
+def _ranks_split(counted: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Running counts that never gather a group in one task.
 
-    The counted values are range-partitioned on (keys, value), so each
-    partition holds a contiguous slice of each group's sorted values.  Running
+    Each group's values are dealt into slices of neighbouring values.  Running
     counts are taken within each slice, and each slice's offset (the count of
     the group's values in earlier slices) comes from a small table of slice
     totals, one row per group and slice.
     """
-    sliced = counted.repartitionByRange(chunks, *keys, value).withColumn("_slice", F.spark_partition_id())
+    sliced = counted.withColumn("_slice", _slice_of(value))
     local = Window.partitionBy(*keys, "_slice").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = sliced.withColumn("_local_end", F.sum("_c").over(local))
     totals = within.groupBy(*keys, "_slice").agg(F.sum("_c").alias("_slice_n"))
@@ -80,8 +92,8 @@ def distribution_summary(
     of ``value`` (NULLs ignored), and ``sums`` (additive aggregates such as
     ``F.sum("above_who")``) under their names.
 
-    With ``split`` each group's sorted values are spread over range
-    partitions (for few, very large groups); otherwise each group's distinct
+    With ``split`` each group's values are ranked slice by slice in many tasks
+    (for very large groups); otherwise each group's distinct
     values are ranked in one task, which is quicker for many smaller groups.
     Groups whose values are all NULL are absent.
     """
@@ -94,8 +106,7 @@ def distribution_summary(
         .agg(F.count(F.lit(1)).alias("_c"), *[agg.alias(name) for name, agg in sums.items()])
     )
     if split:
-        chunks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        ranked = _ranks_split(counted, keys, value, chunks)
+        ranked = _ranks_split(counted, keys, value)
     else:
         ranked = _ranks_in_group(counted, keys, value)
     ranked = ranked.withColumn("_start", F.col("_end") - F.col("_c"))

@@ -50,7 +50,7 @@ def _with_distinct_stations(summary: DataFrame, clean: DataFrame, keys: Sequence
 
 def country_year_exceedance(clean: DataFrame) -> DataFrame:
     keys = ["country_code", "year", "parameter"]
-    s = distribution_summary(clean, keys, "value", {"median": 0.5}, {"_above": F.sum("above_who")})
+    s = distribution_summary(clean, keys, "value", {"median": 0.5}, {"_above": F.sum("above_who")}, split=True)
     s = _with_distinct_stations(s, clean, keys)
     return s.select(*keys, "stations", F.col("n").alias("rows"), _mean().alias("mean"), "median",
                     _pct("_above").alias("pct_above_who"))
@@ -58,7 +58,7 @@ def country_year_exceedance(clean: DataFrame) -> DataFrame:
 
 def seasonal_country_profile(clean: DataFrame) -> DataFrame:
     keys = ["country_code", "season", "parameter"]
-    s = distribution_summary(clean, keys, "value", {"median": 0.5})
+    s = distribution_summary(clean, keys, "value", {"median": 0.5}, split=True)
     return s.select(*keys, F.col("n").alias("rows"), _mean().alias("mean"), "median")
 
 

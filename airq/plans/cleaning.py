@@ -10,7 +10,7 @@ from airq.functions import normalize_parameter
 from airq.operators import cleaning
 from airq.operators.enrich import enrich_measurements as _enrich
 from airq import schemas
-from airq.sources.tables import read_measurements, read_stations, read_table, spread_small_input
+from airq.sources.tables import read_measurements, read_stations, read_table
 
 
 def clean_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def rejected_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_valid_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw readings whose station survived station cleaning, all columns exactly as landed."""
-    raw = spread_small_input(read_table(spark, tables_dir, "measurements_daily")).select(*schemas.MEASUREMENTS.names)
+    raw = read_table(spark, tables_dir, "measurements_daily").select(*schemas.MEASUREMENTS.names)
     return cleaning.keep_valid_stations(raw, clean_stations(spark, tables_dir)).select(*schemas.MEASUREMENTS.names)
 
 

@@ -9,16 +9,16 @@ the stored clean table, so the costly cleaning never runs twice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airq.config import READING_COLUMNS, V1, V2, CleaningRules
 from airq.operators import audits, cleaning, features, summaries
 from airq.operators.enrich import enrich_readings
-from airq.session import cut_lineage, new_run_dir
+from airq.session import cut_lineage, finish_run, new_run_dir
 from airq.sources import sinks
 from airq.sources.tables import read_measurements, read_profiles, read_stations
 
@@ -40,7 +40,7 @@ def _metrics(parts: list[DataFrame]) -> DataFrame:
 def clean_and_quarantine(spark: SparkSession, tables_dir: str, stations_clean: DataFrame, rules: CleaningRules,
                           run: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     measurements = read_measurements(spark, tables_dir)
-    tagged = cleaning.tag_rejections(measurements, stations_clean, rules).persist(StorageLevel.DISK_ONLY)
+    tagged = cut_lineage(cleaning.tag_rejections(measurements, stations_clean, rules))
     kept = tagged.where(F.col("reason").isNull()).withColumn("parameter", F.col("parameter_norm"))
     clean = sinks.write_parquet(enrich_readings(kept.select(*READING_COLUMNS), rules), f"{run}/measurements_clean")
     rejected = sinks.write_parquet(
@@ -49,15 +49,14 @@ def clean_and_quarantine(spark: SparkSession, tables_dir: str, stations_clean: D
     counts = sinks.write_parquet(
         tagged.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")), f"{run}/report/rejections_by_reason"
     )
-    tagged.unpersist()
     return clean, rejected, counts
 
 
-def export_bi_csv(tables: dict[str, DataFrame], run: str) -> DataFrame:
+def export_bi_csv(tables: dict[str, DataFrame], run: str, names: Sequence[str] = BI_EXPORTS) -> DataFrame:
     """Write the four BI tables as CSV with a byte-order mark; report rows and header read back."""
     parts = []
     spark = next(iter(tables.values())).sparkSession
-    for name in BI_EXPORTS:
+    for name in names:
         path = f"{run}/csv/{name}"
         sinks.csv_bom_export(tables[name], path)
         back = sinks.read_csv(spark, path)
@@ -99,6 +98,7 @@ def preprocess_v2(spark: SparkSession, tables_dir: str, out_dir: str | None = No
         _metric(clean, "stations_with_readings", F.count_distinct("location_id")),
     ])
     stored_metrics = sinks.write_parquet(metrics, f"{run}/report/metrics")
+    finish_run(run, spark)
     return {**tables, "run": run, "metrics": stored_metrics, "bi_exports": exports}
 
 
@@ -124,6 +124,7 @@ def preprocess_v1(spark: SparkSession, tables_dir: str, out_dir: str | None = No
         _metric(clean, "stations_with_readings", F.count_distinct("location_id")),
     ])
     stored_metrics = sinks.write_parquet(metrics, f"{run}/report/metrics")
+    finish_run(run, spark)
     return {"stations_clean": stations_clean, "measurements_clean": clean, "monthly_aggregates": monthly,
             "station_profiles_clean": profiles_clean, "run": run, "metrics": stored_metrics}
 
@@ -172,8 +173,8 @@ def bi_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = sinks.write_parquet(clean_measurements(spark, tables_dir), f"{run}/measurements_clean")
     tables = {
         "stations_clean": stations_clean,
-        "measurements_clean": clean,
+        "measurements_daily": clean,
         "monthly_aggregates": summaries.monthly_exceedance(clean),
         "station_profiles_extended": features.extended_profiles(clean, stations_clean),
     }
-    return export_bi_csv(tables, run)
+    return export_bi_csv(tables, run, tuple(tables))

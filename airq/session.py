@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins from
 # runtime sizes (broadcast below the threshold, sort-merge above), coalesces
@@ -17,6 +18,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.aggregatePushdown": "true",
+    # Other tools store days as nanosecond timestamps; the readers turn these numbers into dates.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -61,6 +64,19 @@ def new_run_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
     return f"{root}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def finish_run(run: str, spark: SparkSession) -> None:
+    """Log a run whose outputs are complete, so that readers find it."""
+    job = run.rpartition("/")[0]
+    done = spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("finished_at"))
+    done.write.mode("append").parquet(f"{job}/finished")
+
+
+def latest_run(spark: SparkSession, job: str, base: str | None = None) -> str:
+    """The folder of the newest finished run of ``job``; runs that broke off are never returned."""
+    root = base.rstrip("/") if base else output_root(spark)
+    return spark.read.parquet(f"{root}/{job}/finished").agg(F.max_by("run", "finished_at")).first()[0]
+
+
 def cut_lineage(df):
     """Materialise ``df`` into the shared checkpoint folder and return the stored copy.
 

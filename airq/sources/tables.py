@@ -28,19 +28,6 @@ def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A table stored as one small file (one row group) is read by a single
-    task; a round-robin exchange lets the filters and partial aggregates
-    that follow use every core, and identical exchanges are reused, so plans
-    reading the table twice scan it once.  Large inputs already have many
-    partitions and pass through unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def _as_date(df: DataFrame, name: str) -> Column:
     """A day column as DATE whatever the writer stored.
 
@@ -63,6 +50,8 @@ def _conform(df: DataFrame, schema: T.StructType, double_nan: bool = True) -> Da
     for f in schema.fields:
         if isinstance(f.dataType, T.DateType):
             c = _as_date(df, f.name)
+        elif isinstance(f.dataType, T.TimestampType) and isinstance(df.schema[f.name].dataType, T.LongType):
+            c = F.timestamp_micros(F.floor(F.col(f.name) / 1000))
         else:
             c = F.col(f.name).cast(f.dataType)
             if double_nan and isinstance(f.dataType, T.DoubleType):
@@ -102,7 +91,7 @@ def read_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_measurements(spark: SparkSession, tables_dir: str, keep_loaded_at: bool = True) -> DataFrame:
-    return conform_measurements(spread_small_input(read_table(spark, tables_dir, "measurements_daily")), keep_loaded_at)
+    return conform_measurements(read_table(spark, tables_dir, "measurements_daily"), keep_loaded_at)
 
 
 def read_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,4 +103,4 @@ def read_country_config(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_api_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _conform(spread_small_input(read_table(spark, tables_dir, "api_responses")), schemas.API_RESPONSES)
+    return _conform(read_table(spark, tables_dir, "api_responses"), schemas.API_RESPONSES)

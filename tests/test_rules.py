@@ -14,6 +14,7 @@ from airq.config import V1, V2
 from airq.functions import (above_limit_flag, found_is_lower_bound, normalize_parameter, parse_found_count,
                             season_label, utc_date_prefix, within_physical_limits)
 from airq.functions.scalars import UNICODE_SPACE
+from airq.session import cut_lineage
 from airq.operators import cleaning, features, summaries
 from airq.operators.quantiles import distribution_summary
 from airq.sources.tables import conform_measurements
@@ -164,20 +165,57 @@ def test_raw_profiles_threshold_and_null_city(spark):
     assert sorted(r["location_id"] for r in out.collect()) == [2, 3]
 
 
-def test_nanosecond_day_column(spark, tmp_path):
+def test_nanosecond_parquet(spark, tmp_path):
     import pyarrow as pa
     import pyarrow.parquet as pq
 
-    path = str(tmp_path / "nanos.parquet")
-    table = pa.table({"date": pa.array([1672531200000000000], type=pa.timestamp("ns")), "value": [1.5]})
-    pq.write_table(table, path)
-    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    from airq.session import RECOMMENDED_CONF
+    from airq.sources.tables import read_measurements
+
+    at = pa.array([1672531200000000000], type=pa.timestamp("ns"))
+    columns = {f.name: pa.array([None], pa.string()) for f in schemas.MEASUREMENTS.fields}
+    pq.write_table(pa.table({**columns, "date": at, "loaded_at": at}), str(tmp_path / "measurements_daily.parquet"))
+    session = spark.newSession()
+    for key, value in RECOMMENDED_CONF.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    row = read_measurements(session, str(tmp_path)).select("date", F.col("loaded_at").cast("long").alias("at")).first()
+    assert (row["date"], row["at"]) == (dt.date(2023, 1, 1), 1672531200)
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+@pytest.mark.parametrize("with_sums", [False, True])
+def test_split_quantiles_of_many_distinct_values(spark, reuse, with_sums):
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
     try:
-        df = spark.read.parquet(path)
-        from airq.sources.tables import _as_date
-        assert df.select(_as_date(df, "date").alias("d")).first()["d"] == dt.date(2023, 1, 1)
+        sums = {"rows": F.count(F.lit(1))} if with_sums else None
+        df = spark.range(400_000).select((F.col("id") % 3).alias("g"), (F.pow(F.rand(4), 3) * 1000 - 20).alias("v"))
+        df = cut_lineage(df)
+        want = {r["g"]: r["q"] for r in df.groupBy("g").agg(F.percentile("v", F.lit(0.5)).alias("q")).collect()}
+        got = {r["g"]: r["median"] for r in distribution_summary(df, ["g"], "v", {"median": 0.5}, sums, split=True).collect()}
+        assert got == pytest.approx(want)
     finally:
-        spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "false")
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_audits_of_empty_tables(spark):
+    from airq.operators import audits
+
+    stations, measurements = spark.createDataFrame([], schemas.STATIONS), spark.createDataFrame([], schemas.MEASUREMENTS)
+    found = audits.cleaning_audit(stations, measurements, cleaning.clean_stations(stations)).collect()
+    assert len(found) == 12 and all((r["rows"], r["removed"], r["pct_of_input"]) == (0, 0, None) for r in found)
+    table = spark.createDataFrame([(1, None, 2.0)], "location_id long, no2 double, o3 double")
+    found = features.feature_audit(table, table.limit(0), ["no2", "o3"], "simple").collect()
+    assert sorted((r["feature"], r["rows_in"], r["rows_out"], r["filled"], r["capped"]) for r in found) == [("no2", 1, 0, 0, 0), ("o3", 1, 0, 0, 0)]
+
+
+def test_latest_run_is_the_newest_finished_one(spark, tmp_path):
+    from airq.session import finish_run, latest_run, new_run_dir
+
+    first, second, broken = (new_run_dir(spark, "job", str(tmp_path)) for _ in range(3))
+    finish_run(first, spark)
+    finish_run(second, spark)
+    assert latest_run(spark, "job", str(tmp_path)) == second != broken
 
 
 def test_stddev_of_one_reading_is_null(spark):

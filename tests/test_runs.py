@@ -66,9 +66,9 @@ def test_csv_round_trip_keeps_text(spark, tmp_path):
 def test_bi_csv_export(spark, sf01):
     out = runs.bi_csv_export(spark, sf01)
     got = {r["name"]: r["rows"] for r in out.collect()}
-    assert got["measurements_clean"] == cleaning.clean_measurements(spark, sf01).count()
+    assert got["measurements_daily"] == cleaning.clean_measurements(spark, sf01).count()
     assert got["stations_clean"] == cleaning.clean_stations(spark, sf01).count()
-    assert set(got) == set(runs.BI_EXPORTS)
+    assert set(got) == {"stations_clean", "station_profiles_extended", "measurements_daily", "monthly_aggregates"}
     assert out.where(F.col("header").startswith(sinks.BOM)).count() == 0
 
 
