@@ -3,7 +3,7 @@
 Every passage of every document is a query against the items.  An item's BM25
 weights are divided by their sum, so a passage that holds all of its words
 scores 1, and one threshold fits all items.  As in block-max WAND, most work is
-skipped by upper bounds: an item's commonest words together stay below the
+skipped by upper bounds: an item's shortest words together stay below the
 threshold, so a passage without any of the other, essential words can't reach
 it; and a block of items is only opened if the best weights in it could.
 Retrieved items count once the passage really holds their question and answer.
@@ -57,6 +57,9 @@ class BlockMaxIndex:
         items = [codes[a:b] for a, b in zip(offsets, offsets[1:], strict=False)]
         counts = [Counter(words.tolist()) for words in items]
         spread = Counter(word for count in counts for word in count)
+        data, rows = text_bytes(texts)
+        starts, ends, _ = word_spans(data, rows)
+        length = dict(zip(codes.tolist(), (ends - starts).tolist(), strict=True))
         mean = max(1.0, len(codes) / max(1, len(items)))
         self.ids, self.terms = ids, np.array(sorted(spread), np.uint64)
         self.stride = max(PASSAGE_WORDS // 2, max(map(len, items), default=0))
@@ -66,7 +69,8 @@ class BlockMaxIndex:
             damp = K1 * (1 - B + B * len(items[item]) / mean)
             weight = {w: math.log(1 + (len(items) - spread[w] + 0.5) / (spread[w] + 0.5)) * n * (K1 + 1) / (n + damp) for w, n in count.items()}
             total, common = sum(weight.values()), 0.0
-            for word in sorted(weight, key=lambda w: (-spread[w], w)):  # commonest first
+            # Short words are the commonest in any text, so they go first and leave the long ones as essential.
+            for word in sorted(weight, key=lambda w: (length[w], -spread[w], w)):
                 share = weight[word] / total
                 postings.append((term_of[word], item, share))
                 common += share
@@ -111,7 +115,8 @@ class BlockMaxIndex:
     def _score(self, codes, term, offsets, owner, start, end, block) -> Iterator[tuple[int, int, int, float, float, float]]:
         pair = np.repeat(np.arange(len(start)), end - start)
         words = term[ranges(start, end - start)]
-        keys = np.unique(pair[words >= 0] * len(self.terms) + words[words >= 0])  # each word of a passage counts once
+        keys = np.sort(pair[words >= 0] * len(self.terms) + words[words >= 0])
+        keys = keys[np.diff(keys, prepend=-1) > 0]  # each word of a passage counts once
         pair, words = keys // len(self.terms), keys % len(self.terms)
         wanted = words * self.blocks + block[pair]
         at = np.minimum(np.searchsorted(self.block_keys, wanted), len(self.block_keys) - 1)
