@@ -11,12 +11,8 @@ from airq.sources import pages, sinks
 from airq.sources.tables import read_api_responses, read_country_config
 
 
-def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pages.latest_usable(read_api_responses(spark, tables_dir))
-
-
 def _download(spark: SparkSession, tables_dir: str, preset: DownloadPreset, store=None):
-    return ingest.download(_latest(spark, tables_dir), read_country_config(spark, tables_dir), preset, store)
+    return ingest.download(read_api_responses(spark, tables_dir), read_country_config(spark, tables_dir), preset, store)
 
 
 def latest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,17 +22,17 @@ def latest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station results of the usable locations pages, in response order, with their sensors."""
-    return pages.decode_locations(_latest(spark, tables_dir))
+    return pages.decode_locations(read_api_responses(spark, tables_dir))
 
 
 def decode_daily_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day values of the usable days pages, one row per sensor and result."""
-    return pages.decode_daily_values(_latest(spark, tables_dir))
+    return pages.decode_daily_values(read_api_responses(spark, tables_dir))
 
 
 def resolve_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """API country id of every configured code, from the first matching countries result."""
-    return ingest.resolve_countries(read_country_config(spark, tables_dir), _latest(spark, tables_dir))
+    return ingest.resolve_countries(read_country_config(spark, tables_dir), read_api_responses(spark, tables_dir))
 
 
 def first_n_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,12 +103,11 @@ def page_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def failed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages without a usable attempt and requests short of their declared rows."""
-    responses = read_api_responses(spark, tables_dir)
-    return ingest.failed_requests(responses, ingest.page_coverage(responses))
+    return ingest.failed_requests(read_api_responses(spark, tables_dir))
 
 
 def sensor_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Census of listed sensors by country, monitor flag, parameter and unit."""
-    return ingest.sensor_inventory(_latest(spark, tables_dir))
+    return ingest.sensor_inventory(read_api_responses(spark, tables_dir))
 
 

@@ -258,8 +258,7 @@ def ingest_pages_stream(spark: SparkSession, source: str, config: DataFrame, sta
         merged = incoming if old is None else pages.newest_attempt(old.unionByName(incoming))
         latest_table.commit(merged, batch_id)
         stored = latest_table.read()
-        listing_pages = pages.latest_usable(stored.where(F.col("endpoint").isin("countries", "locations")))
-        ranked = ingest.first_n_per_country(ingest.qualifying_stations(listing_pages, config, EUROPE),
+        ranked = ingest.first_n_per_country(ingest.qualifying_stations(stored, config, EUROPE),
                                             EUROPE.stations_per_country)
         stations = ingest.ingest_stations(ranked)
         listing = ingest.explode_sensors(ranked, EUROPE).join(stations, "location_id")
@@ -276,8 +275,7 @@ def ingest_pages_stream(spark: SparkSession, source: str, config: DataFrame, sta
             moved = listing.select(*cols).exceptAll(previous.select(*cols)).select("sensor_id").unionByName(
                 previous.select(*cols).exceptAll(listing.select(*cols)).select("sensor_id"))
         affected = changed.unionByName(moved).distinct()
-        days = pages.latest_usable(stored.where(F.col("endpoint") == "days").join(
-            affected.withColumnRenamed("sensor_id", "entity_id"), "entity_id", "left_semi"))
+        days = stored.join(affected.withColumnRenamed("sensor_id", "entity_id"), "entity_id", "left_semi")
         fresh = ingest.denormalize_readings(pages.decode_daily_values(days), listing.select(*sensor_cols), stations,
                                             EUROPE, keep_sensor=True)
         readings_table.commit(replace_groups(readings_table.read(), fresh, affected, ["sensor_id"]), batch_id)

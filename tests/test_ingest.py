@@ -1,6 +1,7 @@
 """Download jobs compared with a plain-Python reading of the same rules."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -93,3 +94,24 @@ def test_no_qualifying_station_gives_empty_typed_tables(spark, sf01, tmp_path):
     assert out["measurements_daily"].count() == 0
     assert out["stations"].count() == 0
     assert out["measurements_daily"].schema.names == schemas.READINGS.names
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+
+
+def moved_columns(plan: str) -> str:
+    """Columns that are sorted or shuffled, on one line."""
+    return " ".join(re.findall(r"^\(\d+\) (?:Sort|Exchange) *\nInput \[\d+\]: \[(.*)\]", plan, re.M))
+
+
+def test_pages_are_read_for_one_endpoint_and_bodies_never_shuffled(spark, tables):
+    for job, endpoint in ((download.resolve_countries, "countries"), (download.decode_locations, "locations"),
+                          (download.decode_daily_values, "days")):
+        plan = plan_of(job(spark, tables))
+        assert f"EqualTo(endpoint,{endpoint})" in plan
+        assert "results#" in moved_columns(plan) and not re.search(r"\b(body|doc)#", moved_columns(plan))
+    coverage = plan_of(download.page_coverage(spark, tables))
+    assert "In(endpoint, [days,locations])" in coverage
+    assert "found#" in moved_columns(coverage) and not re.search(r"\b(body|doc|results)#", moved_columns(coverage))
+    assert "doc#" not in moved_columns(plan_of(download.latest_pages(spark, tables)))
