@@ -25,6 +25,23 @@ COMMON_SHARE = 1e-6
 FITTING_ROUNDS = 1
 
 
+#: Words handled together; those of one length share their steps.
+WORDS_AT_ONCE = 100_000
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of WORDS_AT_ONCE or a little more."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= WORDS_AT_ONCE:
+            yield pa.concat_batches(held)
+            held, rows = [], 0
+    if rows:
+        yield pa.concat_batches(held)
+
+
 def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     data, offsets = text_bytes(batch.column("text"))
     data = LOWER[data]
@@ -50,14 +67,13 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_train").alias("n_train"))
 
 
-def fitted(lattice_of: tuple[list[str], np.ndarray], words: DataFrame) -> np.ndarray:
+def fitted(pieces: list[str], logs: np.ndarray, words: DataFrame) -> np.ndarray:
     """Log probabilities of the pieces after one round of expectation-maximisation over all distinct `words`."""
-    pieces, logs = lattice_of
-    sent = words.sparkSession.sparkContext.broadcast(lattice_of)
+    sent = words.sparkSession.sparkContext.broadcast(Lattice(pieces, logs))
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice, total = Lattice(*sent.value), np.zeros(len(sent.value[0]))
-        for batch in batches:
+        lattice, total = sent.value, np.zeros(len(pieces))
+        for batch in _joined(batches):
             total += lattice.expected_pieces(batch.column("word").to_pylist())
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["piece", "times"])
@@ -83,8 +99,8 @@ def score_texts(docs: DataFrame, train: Column, pieces: list[str], logs: np.ndar
     n_train, kinds = n_train + ends, kinds + (ends > 0)
     discount = (once + 0.5) / (once + 2 * twice + 1)
     for _ in range(FITTING_ROUNDS):
-        logs = fitted((pieces, logs), counts.where("n_train > 0"))
-    sent = docs.sparkSession.sparkContext.broadcast((pieces, logs))
+        logs = fitted(pieces, logs, counts.where("n_train > 0"))
+    sent = docs.sparkSession.sparkContext.broadcast(Lattice(pieces, logs))
 
     def logs_of(n: np.ndarray, spelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         base = np.log10((n + 1) / (n_train + kinds + 1))
@@ -93,8 +109,8 @@ def score_texts(docs: DataFrame, train: Column, pieces: list[str], logs: np.ndar
         return base, np.logaddexp(np.where(n > 0, seen, -np.inf), np.minimum(unseen, 0)) / np.log(10)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(*sent.value)
-        for batch in batches:
+        lattice = sent.value
+        for batch in _joined(batches):
             words, n = batch.column("word"), batch.column("n_train").to_numpy()
             data, offsets = text_bytes(words)
             code = word_hashes(data, offsets[:-1], offsets[1:]).view(np.int64)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from airq.llm.arrays import BASE, INVERSE, mixed, powers
+from airq.llm.arrays import BASE, INVERSE, mixed, powers, ranges
 
 WORD_START = "▁"
 #: Log probability of each UTF-8 byte of a character that no piece holds.
@@ -33,8 +33,12 @@ def read_unigrams(path: str) -> tuple[list[str], np.ndarray]:
 class Lattice:
     def __init__(self, pieces: list[str], logs: np.ndarray) -> None:
         self.logs = np.append(logs, 0.0)
-        self.longest = max(map(len, pieces), default=1)
-        hashes = np.concatenate([self._spans(_codes([p]).reshape(-1, 1), 0, len(p)) for p in pieces]) if pieces else np.empty(0, np.uint64)
+        lengths = np.array([len(p) for p in pieces], np.int64)
+        self.longest = int(lengths.max(initial=1))
+        spread = _codes(pieces) * powers(BASE, self.longest)[ranges(np.zeros_like(lengths), lengths)]
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(spread, dtype=np.uint64)])
+        ends = np.cumsum(lengths)
+        hashes = sums[ends] - sums[ends - lengths]
         self.hashes = np.append(hashes, np.uint64(0))
         # One slot for each hash; the few pieces that share a slot are looked up one by one.
         self.table = np.full(1 << int(TABLE_BITS), len(pieces), np.int32)
@@ -42,28 +46,25 @@ class Lattice:
         late = np.flatnonzero(self.table[self._slot(hashes)] != np.arange(len(pieces)))
         self.late = late[np.argsort(hashes[late])]
         self.late_hashes = hashes[self.late]
-        self.shared = np.zeros(len(self.table), bool)
-        self.shared[self._slot(self.late_hashes)] = True
+        self.used = self.table < len(pieces)
 
     @staticmethod
     def _slot(hashes: np.ndarray) -> np.ndarray:
         return (hashes >> np.uint64(64) - TABLE_BITS).view(np.int64)
 
-    @staticmethod
-    def _spans(codes: np.ndarray, start: int, end: int) -> np.ndarray:
-        return (codes[start:end] * powers(BASE, end - start)[:, None]).sum(axis=0, dtype=np.uint64)
-
     def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the spans are pieces, and which ones."""
-        piece = self.table[self._slot(hashes)]
-        hit = np.flatnonzero(self.hashes[piece] == hashes)
-        piece = piece[hit]
-        if self.shared[slot := self._slot(hashes)].any():
-            late = np.flatnonzero(self.shared[slot])
-            at = np.minimum(np.searchsorted(self.late_hashes, hashes[late]), len(self.late_hashes) - 1)
-            found = self.late_hashes[at] == hashes[late]
-            hit, piece = np.concatenate([hit, late[found]]), np.concatenate([piece, self.late[at[found]]])
-        return hit, piece
+        slot = self._slot(hashes)
+        near = np.flatnonzero(self.used[slot])  # most spans are no piece and end here
+        hashes, piece = hashes[near], self.table[slot[near]]
+        other = np.flatnonzero(self.hashes[piece] != hashes)
+        if len(self.late) and len(other):
+            at = np.minimum(np.searchsorted(self.late_hashes, hashes[other]), len(self.late) - 1)
+            piece[other] = np.where(self.late_hashes[at] == hashes[other], self.late[at], -1)
+        else:
+            piece[other] = -1
+        hit = np.flatnonzero(piece >= 0)
+        return near[hit], piece[hit]
 
     def _by_length(self, words: list[str]):
         """Blocks of words with one length: their places and their characters, one row per position."""
