@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airq import __version__, schemas
+from airq import schemas
 from airq.config import EUROPE, READING_COLUMNS, V2, WHO_DAILY_LIMITS
 from airq.functions import limit_of, normalize_parameter
 from airq.operators import cleaning, ingest, summaries
@@ -33,15 +33,17 @@ from airq.sources.tables import conform_measurements, read_country_config, read_
 from airq.streaming.state import VersionedTable, replace_groups
 
 SERIES = ["location_id", "parameter"]
+#: Landed files a micro-batch takes at most; what is left waits for the next one.
+FILES_PER_TRIGGER = 1_000
 
 
 def state_dir(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for one job over one source and library version, so a restart resumes it."""
-    digest = hashlib.sha1(f"{source}|{__version__}".encode("utf-8")).hexdigest()[:12]
+    """A stable folder for one job over one source, so a restart resumes it."""
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/streams/{job}/{digest}"
 
 
-def read_stream(spark: SparkSession, source: str, schema, files_per_trigger: int | None = 1) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, schema, files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """A Parquet file stream; ``files_per_trigger=None`` takes everything landed since the last trigger."""
     reader = spark.readStream.schema(schema)
     if files_per_trigger is not None:
@@ -164,14 +166,14 @@ def _clean_statistics_stream(spark: SparkSession, source: str, stations_clean: D
 
 
 def monthly_exceedance_stream(spark: SparkSession, source: str, stations_clean: DataFrame, state: str,
-                              files_per_trigger: int = 1) -> DataFrame:
+                              files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Monthly country statistics kept current as readings land, late rows included."""
     return _clean_statistics_stream(spark, source, stations_clean, state, list(summaries.MONTH_KEYS),
                                     summaries.monthly_exceedance, files_per_trigger)
 
 
 def daily_country_means_stream(spark: SparkSession, source: str, stations_clean: DataFrame, state: str,
-                               files_per_trigger: int = 1) -> DataFrame:
+                               files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Daily national means kept current as readings land, late rows in their own day."""
     return _clean_statistics_stream(spark, source, stations_clean, state, ["country_code", "date", "parameter"],
                                     summaries.daily_country_means, files_per_trigger)
@@ -196,7 +198,7 @@ def _upsert_stream(spark: SparkSession, aggregated: DataFrame, state: str, keys:
 
 
 def exceedance_alerts_stream(spark: SparkSession, source: str, stations_clean: DataFrame, state: str,
-                             files_per_trigger: int = 1) -> DataFrame:
+                             files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Readings above the WHO limit that pass the row checks and belong to a valid station.
 
     Copies of one (station, parameter, day, value) collapse in the stream's
@@ -216,7 +218,7 @@ def exceedance_alerts_stream(spark: SparkSession, source: str, stations_clean: D
     return out if out is not None else spark.createDataFrame([], alerts.schema)
 
 
-def latest_reading_stream(spark: SparkSession, source: str, state: str, files_per_trigger: int = 1) -> DataFrame:
+def latest_reading_stream(spark: SparkSession, source: str, state: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Latest day, its largest value and latest landing per station and parameter."""
     readings = conform_measurements(read_stream(spark, source, schemas.MEASUREMENTS, files_per_trigger), True)
     rows = readings.where(F.col("date").isNotNull() & F.col("value").isNotNull()).withColumn(
@@ -231,18 +233,18 @@ def latest_reading_stream(spark: SparkSession, source: str, state: str, files_pe
 
 
 def ingest_pages_stream(spark: SparkSession, source: str, config: DataFrame, state: str,
-                        files_per_trigger: int = 1) -> dict[str, DataFrame]:
+                        files_per_trigger: int = FILES_PER_TRIGGER) -> dict[str, DataFrame]:
     """Stations and readings of the European download, kept current as pages land.
 
-    Per micro-batch the table of usable pages is updated: a later usable
-    attempt of a request page replaces the earlier one, while failed,
-    truncated and repeated attempts change nothing.  The station list is
+    Each micro-batch adds its usable pages to those stored, and readers take
+    the latest attempt of a request page, so no page body is written twice;
+    failed, truncated and repeated attempts change nothing.  The station list is
     derived again from the location pages (one row per station).  Readings
     are rebuilt only for the sensors whose day pages changed in the batch or
     whose station or sensor listing changed; every other sensor's readings
     are kept as stored.
     """
-    latest_table = VersionedTable(spark, f"{state}/latest_pages")
+    landed = VersionedTable(spark, f"{state}/usable_pages")
     stations_table = VersionedTable(spark, f"{state}/stations")
     sensors_table = VersionedTable(spark, f"{state}/sensors")
     readings_table = VersionedTable(spark, f"{state}/readings")
@@ -253,11 +255,8 @@ def ingest_pages_stream(spark: SparkSession, source: str, config: DataFrame, sta
         if readings_table.committed(batch_id) or batch.isEmpty():
             return
         incoming = pages.latest_pages(batch)
-        old = latest_table.read_before(batch_id)
-        # Both sides are usable already, so merging needs no parsing: the newest attempt wins.
-        merged = incoming if old is None else pages.newest_attempt(old.unionByName(incoming))
-        latest_table.commit(merged, batch_id)
-        stored = latest_table.read()
+        landed.commit(incoming, batch_id)
+        stored = landed.read_all()
         ranked = ingest.first_n_per_country(ingest.qualifying_stations(stored, config, EUROPE),
                                             EUROPE.stations_per_country)
         stations = ingest.ingest_stations(ranked)
