@@ -44,6 +44,8 @@ DATE_WINDOW: tuple[dt.date, dt.date] = (dt.date(2022, 1, 1), dt.date(2025, 12, 3
 IQR_MULTIPLIER: float = 3.0
 CAP_QUANTILE: float = 0.995
 STANDARD_UNIT: str = "µg/m³"
+# µg/m³ in one ppm of a gas at 25 °C and 1013 hPa.
+PPM_TO_MICROGRAMS: dict[str, float] = {"no2": 1880.0, "o3": 1960.0}
 
 # API parameter ids of wanted sensors: the European download asks for µg/m³
 # sensors, the older three-country preset for the ppm gas sensors.

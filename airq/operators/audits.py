@@ -7,7 +7,7 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airq.config import STANDARD_UNIT, V2, CleaningRules
@@ -136,6 +136,16 @@ def station_metadata_conflicts(stations: DataFrame) -> DataFrame:
     )
 
 
+def station_listing_history(stations: DataFrame) -> DataFrame:
+    """Each distinct listing (name, city, coordinates) of a station with its first and last ingest sequence."""
+    listing = ["station_name", "city", "latitude", "longitude"]
+    seen = stations.groupBy("location_id", *listing).agg(
+        F.min("ingest_seq").alias("first_seq"), F.max("ingest_seq").alias("last_seq"), F.count(F.lit(1)).alias("listings")
+    )
+    order = Window.partitionBy("location_id").orderBy("first_seq", *listing)
+    return seen.select("location_id", F.row_number().over(order).alias("version"), *listing, "first_seq", "last_seq", "listings")
+
+
 def orphan_measurement_stations(measurements: DataFrame, stations: DataFrame) -> DataFrame:
     """Stations with readings but no listing: aggregate readings per id, then drop listed ids."""
     per_id = measurements.groupBy("location_id").agg(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from airq.config import WHO_DAILY_LIMITS
 from airq.functions import limit_of
-from airq.operators.quantiles import approx_quantiles, distribution_summary
+from airq.operators.quantiles import distribution_summary
 
 MONTH_KEYS: tuple[str, ...] = ("country_code", "country_name", "year", "month", "season", "parameter")
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
@@ -97,20 +97,24 @@ def station_parameter_means(clean: DataFrame) -> DataFrame:
 
 
 def station_date_ranges(clean: DataFrame) -> DataFrame:
-    return clean.groupBy("location_id").agg(
-        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
-        F.count_distinct("date").alias("days"), F.count_distinct("parameter").alias("parameters"),
-        F.count(F.lit(1)).alias("rows"),
+    """First and last day, days, pollutants and rows per station; days collapse first, each with its few pollutants."""
+    days = clean.groupBy("location_id", "date").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sort_array(F.collect_set("parameter")).alias("_parameters")
+    )
+    return days.groupBy("location_id").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count(F.lit(1)).alias("days"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("_parameters")))).cast("bigint").alias("parameters"),
+        F.sum("_rows").alias("rows"),
     )
 
 
 def station_exceedance_days(clean: DataFrame) -> DataFrame:
+    """Days measured and days above the limit; days collapse first, so neither count needs distinct dates."""
     keys = ["location_id", "parameter", "year"]
-    return clean.groupBy(*keys).agg(
-        F.count_distinct("date").alias("days"),
-        F.count_distinct(F.when(F.col("above_who") == 1, F.col("date"))).alias("days_above"),
-        F.count(F.lit(1)).alias("rows"),
-        (F.avg("above_who") * 100.0).alias("pct_rows_above"),
+    days = clean.groupBy(*keys, "date").agg(F.count(F.lit(1)).alias("_rows"), F.sum("above_who").alias("_above"))
+    return days.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("days"), F.count_if(F.col("_above") > 0).alias("days_above"), F.sum("_rows").alias("rows"),
+        (F.sum("_above") * 100.0 / F.sum("_rows")).alias("pct_rows_above"),
     )
 
 
@@ -187,9 +191,9 @@ def distinct_parameters(measurements: DataFrame) -> DataFrame:
 
 def approx_monthly_quantiles(clean: DataFrame, keys: Sequence[str] = MONTH_KEYS, accuracy: int = 10000) -> DataFrame:
     """Monthly quartiles from mergeable sketches (rank error about count / accuracy)."""
-    q = approx_quantiles(clean, keys, "value", QUARTILES, accuracy)
-    exact = clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"))
-    return exact.join(q, list(keys)).select(*keys, "count", "mean", "p25", "median", "p75")
+    sketch = F.percentile_approx("value", list(QUARTILES.values()), accuracy)
+    out = clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"), sketch.alias("_q"))
+    return out.select(*keys, "count", "mean", *(F.col("_q")[i].alias(name) for i, name in enumerate(QUARTILES)))
 
 
 def approx_distinct_stations(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -200,9 +204,9 @@ def approx_distinct_stations(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_parameter_medians(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
-    q = approx_quantiles(clean, ["parameter"], "value", {"median": 0.5}, accuracy)
-    rows = clean.groupBy("parameter").agg(F.count(F.lit(1)).alias("rows"))
-    return rows.join(q, "parameter").select("parameter", "rows", "median")
+    return clean.groupBy("parameter").agg(
+        F.count(F.lit(1)).alias("rows"), F.percentile_approx("value", 0.5, accuracy).alias("median")
+    )
 
 
 def exceedance_station_days(clean: DataFrame) -> DataFrame:

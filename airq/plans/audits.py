@@ -44,3 +44,8 @@ def orphan_measurement_stations(spark: SparkSession, tables_dir: str) -> DataFra
 def late_arrivals_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late readings land, per country and month of landing."""
     return audits.late_arrivals_audit(read_measurements(spark, tables_dir))
+
+
+def station_listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct listings of every station with their first and last ingest sequence, to follow moves and renames."""
+    return audits.station_listing_history(read_stations(spark, tables_dir))

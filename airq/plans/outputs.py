@@ -8,11 +8,15 @@ statistics and the profile tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airq.config import V2
+from airq.operators import summaries, trends
+from airq.operators.cleaning import clean_measurements
 from airq.plans import cleaning, profiles, runs, statistics
-from airq.session import new_run_dir
+from airq.session import finish_run, latest_run, new_run_dir
 from airq.sources import sinks
+from airq.sources.tables import read_measurements
 
 
 def _store(spark: SparkSession, job: str, table: str, df: DataFrame) -> DataFrame:
@@ -55,3 +59,20 @@ def store_extended_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_raw_station_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Simple profiles from uncleaned readings, written as ``station_profiles``."""
     return _store(spark, "raw_station_profiles", "station_profiles", profiles.raw_station_profiles(spark, tables_dir))
+
+
+def publish_monthly(spark: SparkSession, measurements: DataFrame, stations_clean: DataFrame, job: str) -> DataFrame:
+    """Write ``monthly_aggregates`` over the given readings as a finished run and return the job's current table."""
+    run = new_run_dir(spark, job)
+    sinks.write_parquet(summaries.monthly_exceedance(clean_measurements(measurements, stations_clean, V2)), f"{run}/monthly_aggregates")
+    finish_run(run, spark)
+    return spark.read.parquet(f"{latest_run(spark, job)}/monthly_aggregates")
+
+
+def monthly_restatements(spark: SparkSession, tables_dir: str, published: str = "2025-01-01 00:00:00+00:00") -> DataFrame:
+    """How monthly statistics over the readings landed before ``published`` change once all have landed."""
+    measurements = read_measurements(spark, tables_dir)
+    stations = cleaning.clean_stations(spark, tables_dir)
+    early = measurements.where(F.col("loaded_at") < F.lit(published).cast("timestamp"))
+    before, after = (publish_monthly(spark, rows, stations, "monthly_restatements") for rows in (early, measurements))
+    return trends.restatements(before, after)

@@ -33,6 +33,16 @@ def _count(df: DataFrame, name: str) -> DataFrame:
     return _metric(df, name, F.count(F.lit(1)))
 
 
+def _reading_metrics(by_reason: DataFrame) -> list[DataFrame]:
+    """Readings in, kept and removed, from the stored rows per rejection reason (NULL: kept)."""
+    rows = F.coalesce(F.sum("rows"), F.lit(0))
+    removed = F.coalesce(F.sum(F.when(F.col("reason").isNotNull(), F.col("rows"))), F.lit(0))
+    return [
+        _metric(by_reason, "readings_in", rows), _metric(by_reason, "readings_out", rows - removed),
+        _metric(by_reason, "readings_removed", removed), _metric(by_reason, "pct_removed", F.try_divide(removed * 100.0, rows)),
+    ]
+
+
 def _metrics(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
@@ -85,13 +95,9 @@ def preprocess_v2(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     }
     exports = sinks.write_parquet(export_bi_csv(tables, run), f"{run}/report/bi_exports")
     _write_report(spark, tables_dir, run, stations, stations_clean, clean, profiles, V2, by_reason, per_station)
-    measurements = read_measurements(spark, tables_dir)
     metrics = _metrics([
         _count(stations, "stations_in"), _count(stations_clean, "stations_out"),
-        _count(measurements, "readings_in"), _count(clean, "readings_out"),
-        _metric(measurements, "readings_removed", F.count(F.lit(1)) - clean.agg(F.count(F.lit(1))).scalar()),
-        _metric(measurements, "pct_removed",
-                F.try_divide((F.count(F.lit(1)) - clean.agg(F.count(F.lit(1))).scalar()) * 100.0, F.count(F.lit(1)))),
+        *_reading_metrics(by_reason),
         _count(profiles, "profiles_in"), _count(profiles_clean, "profiles_out"), _count(extended, "extended_out"),
         _count(monthly, "monthly_rows"),
         _metric(clean, "countries", F.count_distinct("country_code")),
@@ -112,13 +118,9 @@ def preprocess_v1(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     profiles = read_profiles(spark, tables_dir)
     profiles_clean = sinks.write_parquet(features.clean_profiles(profiles, stations_clean), f"{run}/station_profiles_clean")
     _write_report(spark, tables_dir, run, stations, stations_clean, clean, profiles, V1, by_reason)
-    measurements = read_measurements(spark, tables_dir)
-    n_out = clean.agg(F.count(F.lit(1))).scalar()
     metrics = _metrics([
         _count(stations, "stations_in"), _count(stations_clean, "stations_out"),
-        _count(measurements, "readings_in"), _count(clean, "readings_out"),
-        _metric(measurements, "readings_removed", F.count(F.lit(1)) - n_out),
-        _metric(measurements, "pct_removed", F.try_divide((F.count(F.lit(1)) - n_out) * 100.0, F.count(F.lit(1)))),
+        *_reading_metrics(by_reason),
         _count(profiles, "profiles_in"), _count(profiles_clean, "profiles_out"), _count(monthly, "monthly_rows"),
         _metric(clean, "countries", F.count_distinct("country_code")),
         _metric(clean, "stations_with_readings", F.count_distinct("location_id")),

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airq.operators import episodes, summaries
+from airq.operators import episodes, preset, summaries, trends
 from airq.plans.cleaning import clean_measurements, clean_measurements_v1, clean_stations
-from airq.sources.tables import read_measurements
+from airq.sources.tables import read_country_config, read_measurements, read_preset_readings
 
 
 def monthly_exceedance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,3 +132,28 @@ def series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exceedance_station_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station-days measured and above the WHO limit per country, month and pollutant."""
     return summaries.exceedance_station_days(clean_measurements(spark, tables_dir))
+
+
+def regular_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One value per station, pollutant and calendar day, gaps filled and marked."""
+    return trends.regular_daily_series(clean_measurements(spark, tables_dir))
+
+
+def like_for_like_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-on-year change per country, pollutant and month over the stations that report in both years."""
+    return trends.like_for_like_trend(clean_measurements(spark, tables_dir))
+
+
+def ppm_readings_converted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings of the three-country preset with gases in µg/m³ and the WHO flag."""
+    return preset.convert_ppm(read_preset_readings(spark, tables_dir))
+
+
+def preset_exceedance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly levels and share above the WHO limit in the three preset countries."""
+    return preset.preset_exceedance(ppm_readings_converted(spark, tables_dir), read_country_config(spark, tables_dir))
+
+
+def sensor_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far two sensors for one pollutant at one station differ on the days both measured."""
+    return preset.sensor_agreement(ppm_readings_converted(spark, tables_dir))

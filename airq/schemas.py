@@ -28,6 +28,8 @@ READINGS = T.StructType([
 
 MEASUREMENTS = T.StructType([*READINGS.fields, T.StructField("loaded_at", T.TimestampType())])
 
+PRESET_READINGS = T.StructType([T.StructField("sensor_id", T.LongType()), *READINGS.fields])
+
 PROFILES = T.StructType([*STATION_FIELDS] + [T.StructField(p, T.DoubleType()) for p in ("no2", "o3", "pm10", "pm25")])
 
 COUNTRY_CONFIG = T.StructType([

@@ -94,6 +94,11 @@ def read_measurements(spark: SparkSession, tables_dir: str, keep_loaded_at: bool
     return conform_measurements(read_table(spark, tables_dir, "measurements_daily"), keep_loaded_at)
 
 
+def read_preset_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily readings of the three-country preset, one row per sensor and day."""
+    return _conform(read_table(spark, tables_dir, "preset_readings"), schemas.PRESET_READINGS)
+
+
 def read_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform_profiles(read_table(spark, tables_dir, "station_profiles"))
 

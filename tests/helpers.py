@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("stations", "measurements_daily", "station_profiles", "api_responses", "country_config")
+TABLES = ("stations", "measurements_daily", "station_profiles", "api_responses", "country_config", "preset_readings")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

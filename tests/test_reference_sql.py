@@ -59,6 +59,12 @@ JOBS = {
     "ingest_stations": download.ingest_stations,
     "explode_sensors": download.explode_sensors,
     "exceedance_station_days": statistics.exceedance_station_days,
+    "regular_daily_series": statistics.regular_daily_series,
+    "like_for_like_trend": statistics.like_for_like_trend,
+    "ppm_readings_converted": statistics.ppm_readings_converted,
+    "preset_exceedance": statistics.preset_exceedance,
+    "sensor_agreement": statistics.sensor_agreement,
+    "station_listing_history": audits.station_listing_history,
 }
 
 
