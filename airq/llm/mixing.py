@@ -78,7 +78,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     edge = bins.where((F.col("before") <= F.col("lacking")) & (F.col("before") + F.col("bin_size") > F.col("lacking")))
     edge = edge.select("source", F.col("bin").alias("edge"), (F.col("lacking") - F.col("before")).alias("room"))
     placed = binned.join(sources, "source").join(edge, "source", "left")
-    inside = placed.where("bin = edge")
+    # By source and bin, so that a source with many documents is spread and only those in its boundary bin meet.
+    inside = binned.join(edge.withColumnRenamed("edge", "bin"), ["source", "bin"])
     running = F.sum("size").over(Window.partitionBy("source").orderBy("row_key", "row").rowsBetween(Window.unboundedPreceding, 0))
     taken_inside = inside.withColumn("running", running).where("running <= room").select("row", F.lit(True).alias("within"))
     once_more = (F.col("lacking") > 0) & (F.col("edge").isNull() | (F.col("bin") < F.col("edge")) | F.col("within").isNotNull())
