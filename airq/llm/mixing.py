@@ -77,7 +77,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     bins = bins.withColumn("before", F.sum("bin_size").over(order) - F.col("bin_size")).join(sources.select("source", "lacking"), "source")
     edge = bins.where((F.col("before") <= F.col("lacking")) & (F.col("before") + F.col("bin_size") > F.col("lacking")))
     edge = edge.select("source", F.col("bin").alias("edge"), (F.col("lacking") - F.col("before")).alias("room"))
-    placed = binned.join(sources, "source").join(edge, "source", "left")
+    edge = stored(edge)
+    placed = binned.join(stored(sources.join(edge, "source", "left")), "source")
     # By source and bin, so that a source with many documents is spread and only those in its boundary bin meet.
     inside = binned.join(edge.withColumnRenamed("edge", "bin"), ["source", "bin"])
     running = F.sum("size").over(Window.partitionBy("source").orderBy("row_key", "row").rowsBetween(Window.unboundedPreceding, 0))
