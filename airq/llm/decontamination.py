@@ -12,15 +12,18 @@ Retrieved items count once the passage really holds their question and answer.
 from __future__ import annotations
 
 import math
+import sys
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airq.llm.arrays import LOWER, ranges, slices, text_bytes, word_hashes, word_spans
+from airq.llm.arrays import SEPARATOR, mixed, prefix_hashes, ranges, slices, span_hashes, word_spans
 
 #: Share of an item's weights that a passage must reach.
 THRESHOLD = 0.5
@@ -36,11 +39,30 @@ ANSWER_SHARE = 0.25
 QUESTION_OVERLAP, ANSWER_OVERLAP = 0.6, 0.5
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = text_bytes(texts)
-    data = LOWER[data]
-    starts, ends, words = word_spans(data, offsets)
-    return word_hashes(data, starts, ends), words
+@cache
+def _character_kinds() -> np.ndarray:
+    """For every code point a byte of its kind: a separator of words, punctuation, or part of a word."""
+    kinds = np.full(sys.maxunicode + 1, ord("a"), np.uint8)
+    kinds[[c for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c))[0] == "P"]] = ord(".")
+    kinds[np.flatnonzero(SEPARATOR)] = ord(" ")
+    return kinds
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words, the offsets of each row's, and the words' lengths.
+
+    Case is folded, and punctuation at the edges of a word is no part of it
+    unless the word has nothing else.
+    """
+    rows = [str(text, "utf-8", "replace").casefold() for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()]
+    points = np.frombuffer("".join(rows).encode("utf-32-le"), np.uint32)
+    kinds = _character_kinds()[points]
+    starts, ends, words = word_spans(kinds, np.concatenate([[0], np.cumsum([len(row) for row in rows], dtype=np.int64)]))
+    inner = np.flatnonzero(kinds == ord("a"))
+    first, last = np.searchsorted(inner, starts), np.searchsorted(inner, ends)
+    some = first < last
+    starts[some], ends[some] = inner[first[some]], inner[last[some] - 1] + 1
+    return mixed(span_hashes(prefix_hashes(mixed(points + np.uint64(1))), starts, ends)), words, ends - starts
 
 
 def _triples(codes: np.ndarray) -> np.ndarray:
@@ -53,13 +75,11 @@ class BlockMaxIndex:
     """Normalised BM25 weights of the words of some items, with the largest of each block of items."""
 
     def __init__(self, ids: list, texts: pa.Array) -> None:
-        codes, offsets = _tokens(texts)
+        codes, offsets, sizes = _tokens(texts)
         items = [codes[a:b] for a, b in zip(offsets, offsets[1:], strict=False)]
         counts = [Counter(words.tolist()) for words in items]
         spread = Counter(word for count in counts for word in count)
-        data, rows = text_bytes(texts)
-        starts, ends, _ = word_spans(data, rows)
-        length = dict(zip(codes.tolist(), (ends - starts).tolist(), strict=True))
+        length = dict(zip(codes.tolist(), sizes.tolist(), strict=True))
         mean = max(1.0, len(codes) / max(1, len(items)))
         self.ids, self.terms = ids, np.array(sorted(spread), np.uint64)
         self.stride = max(PASSAGE_WORDS // 2, max(map(len, items), default=0))
@@ -154,7 +174,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch], sent=sent, id_type=part.schema.field("item_id").type) -> Iterator[pa.RecordBatch]:
             index = BlockMaxIndex(*sent.value)
             for batch in slices(batches):
-                hits = list(index.search(*_tokens(batch.column("text"))))
+                hits = list(index.search(*_tokens(batch.column("text"))[:2]))
                 row, word, item, score, question, answer = zip(*hits, strict=True) if hits else ((),) * 6
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array([index.ids[i] for i in item], id_type), *(pa.array(x, pa.float64()) for x in (score, question, answer)), pa.array(word, pa.int64())],

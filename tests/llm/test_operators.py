@@ -161,6 +161,15 @@ def test_leaks(spark, docs):
     assert {(row.doc_id, row.item_id) for row in found} == {(1, 1), (5, 1)}
 
 
+def test_leaks_in_other_case_and_punctuation(spark):
+    item = "À quelle heure l'été ramène-t-il Éloïse près du chêne señorial? À midi, répète le garçon à Zoë."
+    filler = " ".join(f"w{i}" for i in range(250))
+    quoted = " ".join(f"«{word.strip('?,.')}»" for word in item.split())
+    rows = [(1, f"{filler} {item.upper()} {filler}"), (2, f"{filler} {quoted} {filler}"), (3, filler)]
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id bigint, text string"), spark.createDataFrame([(1, item)], "item_id int, text string"))
+    assert {row.doc_id: (row.question_overlap, row.answer_overlap) for row in found.collect()} == {1: (1, 1), 2: (1, 1)}
+
+
 def test_quality_of_held_out_rows(spark):
     rng = random.Random(2)
     good = lambda: " ".join(rng.choice(["sun", "moon", "river", "stone", "walks", "over"]) + str(rng.randint(1, 9)) * (rng.random() < 0.1) for _ in range(60))
