@@ -35,7 +35,7 @@ BLOCK_ITEMS = 16
 INDEX_ITEMS = 50_000
 #: The last words of an item count as its answer.
 ANSWER_SHARE = 0.25
-#: Shares of the word triples of question and answer that the passage must hold.
+#: Shares of the word triples of question and answer that the passage must hold; a part of fewer words is one run.
 QUESTION_OVERLAP, ANSWER_OVERLAP = 0.6, 0.5
 
 
@@ -65,10 +65,17 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return mixed(span_hashes(prefix_hashes(mixed(points + np.uint64(1))), starts, ends)), words, ends - starts
 
 
-def _triples(codes: np.ndarray) -> np.ndarray:
-    if len(codes) < 3:
-        return codes[:1] * np.uint64(len(codes))
-    return np.unique(codes[:-2] * np.uint64(9) + codes[1:-1] * np.uint64(3) + codes[2:])
+def _runs(codes: np.ndarray, width: int) -> np.ndarray:
+    """Distinct runs of `width` words; none if there are fewer words."""
+    n = max(0, len(codes) - width + 1)
+    return np.unique(sum((codes[i : i + n] * np.uint64(3 ** (width - 1 - i)) for i in range(width)), np.zeros(n, np.uint64)))
+
+
+def _parts(words: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Width and runs of an item's question and answer; up to three words are both, as apart they would be in any text."""
+    cut = len(words) - max(1, int(len(words) * ANSWER_SHARE))
+    parts = (words[:cut], words[cut:]) if len(words) > 3 else (words, words)
+    return [(width, _runs(part, width)) for part in parts for width in [min(3, len(part))]]
 
 
 class BlockMaxIndex:
@@ -106,8 +113,7 @@ class BlockMaxIndex:
         pairs = np.array(sorted(set(essential)), np.int64).reshape(-1, 2)
         self.opens = pairs[:, 1]
         self.open_from = np.searchsorted(pairs[:, 0], np.arange(len(self.terms) + 1))
-        cut = [len(words) - max(1, int(len(words) * ANSWER_SHARE)) for words in items]
-        self.parts = [(_triples(words[:c] if c else words), _triples(words[c:])) for words, c in zip(items, cut, strict=True)]
+        self.parts = [_parts(words) for words in items]
 
     def search(self, codes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, float, float, float]]:
         """(row, first word, item, score, question overlap, answer overlap) of every item found in a passage."""
@@ -150,8 +156,8 @@ class BlockMaxIndex:
         score = np.bincount(which, self.weight[posting], len(scored))
         for i in np.flatnonzero(score >= THRESHOLD):
             p, item = divmod(int(scored[i]), len(self.ids))
-            held = _triples(codes[start[p] : end[p]])
-            question, answer = (float(np.isin(part, held).mean()) for part in self.parts[item])
+            passage = codes[start[p] : end[p]]
+            question, answer = (float(np.isin(runs, _runs(passage, width)).mean()) for width, runs in self.parts[item])
             if question >= QUESTION_OVERLAP and answer >= ANSWER_OVERLAP:
                 yield int(owner[p]), int(start[p] - offsets[owner[p]]), item, float(score[i]), question, answer
 

@@ -170,6 +170,15 @@ def test_leaks_in_other_case_and_punctuation(spark):
     assert {row.doc_id: (row.question_overlap, row.answer_overlap) for row in found.collect()} == {1: (1, 1), 2: (1, 1)}
 
 
+def test_leaks_of_short_items(spark):
+    items = [(1, "What colour is grass? Green"), (2, "Largest planet? Jupiter"), (3, "Who wrote the long poem about seven lamps? Ada Quill"), (4, "Grass")]
+    filler = " ".join(f"w{i}" for i in range(250))
+    rows = [(item_id, f"{filler} {text} {filler}") for item_id, text in items[:3]]
+    rows += [(5, f"{filler} the largest green planet is Jupiter {filler}"), (6, "grass"), (7, f"{filler} what colour is grass? Blue")]
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id int, text string"))
+    assert {(row.doc_id, row.item_id) for row in found.collect()} == {(1, 1), (1, 4), (2, 2), (3, 3), (6, 4), (7, 4)}
+
+
 def test_quality_of_held_out_rows(spark):
     rng = random.Random(2)
     good = lambda: " ".join(rng.choice(["sun", "moon", "river", "stone", "walks", "over"]) + str(rng.randint(1, 9)) * (rng.random() < 0.1) for _ in range(60))
