@@ -5,17 +5,24 @@ near such an entity is then judged by what it reveals: the pointwise mutual
 information of term and entity over the corpus, as a share of the entity's own
 information content.  A share of 1 means that the term occurs only with that
 entity, so leaving it in the text would identify the entity after all.
+
+One context may put any word beside an entity, so it only suggests a term and
+the others have to confirm it: each count is taken without one context.  A term
+seen once beside an entity therefore shows nothing, and one that is seen in two
+independent contexts and nowhere else shows all.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airq.llm.tables import row_key, stored
@@ -34,8 +41,6 @@ EDGES = ".,;:!?()[]{}\"'"
 CONTEXT_WORDS = 8
 #: Characters searched for those words.
 CONTEXT_CHARS = 400
-#: Different contexts that must show a term with an entity before the pair is judged.
-MIN_CONTEXTS = 3
 #: Shares of an entity's information from which a term is replaced by a placeholder, or removed.
 GENERALISE_FROM, REMOVE_FROM = 0.85, 0.95
 
@@ -70,85 +75,131 @@ def entity_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def _contexts(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """The words around each entity, with their places and a fingerprint of the context they stand in."""
-    out = []
+    """The words around each entity, once for each entity, with the context they stand in as every other word of it."""
+    out, seen = [], set()
     for start, kind, end in spans:
         left, right = max(0, start - CONTEXT_CHARS), min(len(text), end + CONTEXT_CHARS)
         words = [m.span() for m in WORD.finditer(text, left, right)]
-        near = [s for s in words if s[1] <= start][-CONTEXT_WORDS:] + [s for s in words if s[0] >= end][:CONTEXT_WORDS]
-        context = " ".join(text[a:b] for a, b in near)
-        for a, b in near:
-            word = text[a:b]
-            term = word.strip(EDGES)
-            a += len(word) - len(word.lstrip(EDGES))
-            b = a + len(term)
-            if term and not any(s < b and a < e for s, _, e in spans):
-                out.append({"entity": f"{KINDS[kind]}:{text[start:end]}", "term": term.lower(), "start": a, "end": b, "context": context})
+        before, after = [s for s in words if s[1] <= start][-CONTEXT_WORDS:][::-1], [s for s in words if s[0] >= end][:CONTEXT_WORDS]
+        even, odd = (" ".join(text[a:b] for a, b in [*before[i::2], (start, end), *after[i::2]]) for i in (0, 1))
+        entity = f"{KINDS[kind]}:{text[start:end]}"
+        for a, b in before + after:
+            term, a, b = _term(text, a, b)
+            if term and (entity, a) not in seen and not any(s < b and a < e for s, _, e in spans):
+                seen.add((entity, a))
+                out.append({"entity": entity, "term": term, "even": even, "odd": odd})
     return out
 
 
+def _term(text: str, start: int, end: int) -> tuple[str, int, int]:
+    """A word without punctuation at its edges, in lower case, and its place."""
+    word = text[start:end]
+    term = word.strip(EDGES)
+    start += len(word) - len(word.lstrip(EDGES))
+    return term.lower(), start, start + len(term)
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Per row of `docs`: `doc_id`, `row_key`, `entities` (start, kind, end) and `terms`, the disclosing terms
     (start, end, disclosure, action).
 
-    Null and empty texts have neither.  Rows that repeat id and text get equal results, and copies of one
-    context count once, so repeated documents are no evidence.
+    Null and empty texts have neither.  Rows that repeat id and text get equal results.  Copies of a context, and
+    contexts that differ in a single word, count once, so repeated documents are no evidence.
     """
-    texts = docs.select("doc_id", "text", row_key().alias("row_key"))
+    texts = docs.select("doc_id", "text", row_key().alias("row_key"), row_key().alias("copy"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            entities, contexts = [], []
+            entities, contexts, held = [], [], []
             for value in batch.column("text"):
                 text = value.as_py() or ""
                 spans = entity_spans(text)
                 entities.append([{"start": s, "kind": KINDS[k], "end": e} for s, k, e in spans])
                 contexts.append(_contexts(text, spans))
+                held.append(text if spans else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("row_key"), pa.array(entities, ENTITIES), pa.array(contexts, CONTEXTS)],
-                ["doc_id", "row_key", "entities", "contexts"],
+                [*(batch.column(c) for c in ("doc_id", "row_key", "copy")), pa.array(entities, ENTITIES), pa.array(contexts, CONTEXTS), pa.array(held, pa.string())],
+                ["doc_id", "row_key", "copy", "entities", "contexts", "held"],
             )
 
     found = stored(texts.mapInArrow(
         extract,
-        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row_key bigint, entities array<struct<start:bigint,kind:string,end:bigint>>, "
-        "contexts array<struct<entity:string,term:string,start:bigint,end:bigint,context:string>>",
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row_key bigint, copy bigint, entities array<struct<start:bigint,kind:string,end:bigint>>, "
+        "contexts array<struct<entity:string,term:string,even:string,odd:string>>, held string",
     ))
-    near = found.select("row_key", F.inline("contexts"))
-    pairs = near.groupBy("entity", "term").agg(F.countDistinct("context").alias("together")).where(F.col("together") >= MIN_CONTEXTS)
-    seen = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    spread = term_frequencies(texts).join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.sum("n").alias("n_term"))
-    n_docs = F.lit(max(found.count(), 1))
-    information = F.log(n_docs / F.least("n_entity", n_docs - 0.5))
-    shared = F.log(F.col("together") * n_docs / (F.col("n_entity") * F.greatest("n_term", "together")))
-    share = F.greatest(F.lit(0.0), F.least(F.lit(1.0), shared / information))
-    disclosing = (
-        pairs.join(seen, "entity").join(spread, "term").select("entity", "term", share.alias("disclosure"))
-        .where(F.col("disclosure") >= GENERALISE_FROM)
-    )
+    disclosing = stored(disclosing_terms(texts, found.select("copy", F.inline("contexts")), found.select("copy").distinct().count()))
+    holders = found.where("held is not null")
+    mentions = holders.select("row_key", F.explode(F.array_distinct(F.transform("entities", _entity))).alias("entity"))
+    places = holders.select("row_key", "entities", "held").mapInArrow(_places, "row_key bigint, term string, start bigint, end bigint")
     action = F.when(F.col("disclosure") >= REMOVE_FROM, "remove").otherwise("generalise")
     terms = (
-        near.join(disclosing, ["entity", "term"]).groupBy("row_key", "start", "end").agg(F.max("disclosure").alias("disclosure"))
+        places.join(disclosing, "term").join(mentions.distinct(), ["row_key", "entity"])
+        .groupBy("row_key", "start", "end").agg(F.max("disclosure").alias("disclosure"))
         .groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("start", "end", "disclosure", action.alias("action")))).alias("terms"))
     )
-    return found.drop("contexts").join(terms, "row_key", "left")
+    return found.select("doc_id", "row_key", "entities").join(terms, "row_key", "left")
 
 
 ENTITIES = pa.list_(pa.struct({"start": pa.int64(), "kind": pa.string(), "end": pa.int64()}))
-CONTEXTS = pa.list_(pa.struct({"entity": pa.string(), "term": pa.string(), "start": pa.int64(), "end": pa.int64(), "context": pa.string()}))
+CONTEXTS = pa.list_(pa.struct({"entity": pa.string(), "term": pa.string(), "even": pa.string(), "odd": pa.string()}))
 
 
-def term_frequencies(texts: DataFrame) -> DataFrame:
-    """(term, n): documents that hold the term, counted by batch; sum them up by term."""
+def _entity(span: Column) -> Column:
+    return F.concat(span["kind"], F.lit(":"), F.substring("held", span["start"].cast("int") + 1, (span["end"] - span["start"]).cast("int")))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            totals: Counter[str] = Counter()
-            for value in batch.column("text"):
-                totals.update({word.strip(EDGES) for word in set((value.as_py() or "").lower().split())})
-            yield pa.RecordBatch.from_arrays([pa.array(totals.keys(), pa.string()), pa.array(totals.values(), pa.int64())], ["term", "n"])
 
-    return texts.select("text").mapInArrow(count, "term string, n bigint")
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every word near an entity, as a term with its place."""
+    for batch in batches:
+        for key, entities, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            taken = [(e["start"], e["end"]) for e in entities]
+            starts, ends = [s for s, _ in taken], list(accumulate((e for _, e in taken), max))
+            words = [m.span() for m in WORD.finditer(text)]
+            near = {w for s, e in taken for w in [x for x in words if x[1] <= s][-CONTEXT_WORDS:] + [x for x in words if x[0] >= e][:CONTEXT_WORDS]}
+            terms = [_term(text, *w) for w in words if w in near]
+            free = [(t, a, b) for t, a, b in terms if t and not ((i := bisect_left(starts, b)) and ends[i - 1] > a)]
+            term, start, end = zip(*free, strict=True) if free else ((),) * 3
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([key] * len(free), pa.int64()), pa.array(term, pa.string()), pa.array(start, pa.int64()), pa.array(end, pa.int64())],
+                ["row_key", "term", "start", "end"],
+            )
+
+
+def disclosing_terms(texts: DataFrame, near: DataFrame, n_texts: int) -> DataFrame:
+    """(entity, term, disclosure) of the terms that give an entity away, from the words `near` entities.
+
+    A term's occurrences are the documents that hold it.
+    """
+    contexts = F.least(F.countDistinct("even"), F.countDistinct("odd"))
+    seen = near.groupBy("entity").agg(contexts.alias("n_entity")).where("n_entity > 1")
+    pairs = near.groupBy("entity", "term").agg(contexts.alias("together")).where("together > 1")
+    pairs = stored(pairs.join(seen, "entity"))
+    # A term in more texts than this can't reach the least share with any entity.
+    most = F.max(F.lit(1) + F.ceil((F.col("together") - 1) * F.lit(float(max(n_texts, 1)) ** (1 - GENERALISE_FROM)))).alias("most")
+    spread = texts_of_terms(texts, pairs.groupBy("term").agg(most)).groupBy("term").agg(F.countDistinct("copy").alias("n_texts"))
+    n, others = F.lit(float(max(n_texts, 2))), F.col("n_entity") - 1
+    n_term = F.greatest("n_texts", "together") - 1
+    share = F.log((F.col("together") - 1) * n / (others * n_term)) / F.log(n / F.least(others, n - 0.5))
+    disclosure = F.greatest(F.lit(0.0), F.least(F.lit(1.0), share))
+    return pairs.join(spread, "term").select("entity", "term", disclosure.alias("disclosure")).where(F.col("disclosure") >= GENERALISE_FROM)
+
+
+def texts_of_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """(term, copy): different texts that hold each of `terms`; every task names one more than `most` of them at most."""
+    sent = texts.sparkSession.sparkContext.broadcast({row.term: row.most for row in terms.collect()})
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        most, held = sent.value, defaultdict(set)
+        for batch in batches if most else ():
+            for value, copy in zip(batch.column("text"), batch.column("copy").to_pylist(), strict=True):
+                for term in {word.strip(EDGES) for word in set(WORD.findall((value.as_py() or "").lower()))} & most.keys():
+                    if len(held[term]) <= most[term]:
+                        held[term].add(copy)
+        rows = [(term, copy) for term, copies in held.items() for copy in copies]
+        term, copy = zip(*rows, strict=True) if rows else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(term, pa.string()), pa.array(copy, pa.int64())], ["term", "copy"])
+
+    return texts.select("text", "copy").mapInArrow(search, "term string, copy bigint")
 
 
 def redact(docs: DataFrame, findings: DataFrame) -> DataFrame:

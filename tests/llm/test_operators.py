@@ -135,6 +135,21 @@ def test_personal_data(spark):
     assert redacted[65]["text"] is None and redacted[66]["text"] == ""
 
 
+# The names, addresses and texts in this test are invented.
+def test_disclosing_terms(spark):
+    rng = random.Random(4)
+    say = lambda n: " ".join(f"word{rng.randint(1, 60)}" for _ in range(n))
+    near = [f"{say(9)} ask Zorblax at zor@example.org {say(30)}" for _ in range(2)]
+    once = f"{say(9)} ask Quimby at qui@example.org {say(9)}"
+    edited = f"{say(9)} ask Wexford at wex@example.org {say(9)}"
+    texts = [*near, once, once, edited, f"{edited[:-1]}x", *(say(40) for _ in range(300))]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    redacted = [row["text"] for _, row in sorted(by_id(privacy.redact(docs, privacy.find_personal_data(docs))).items())]
+    assert not any("zorblax" in text.lower() for text in redacted)
+    assert sum("Quimby" in text for text in redacted) == 2 and sum("Wexford" in text for text in redacted) == 2
+    assert redacted[-300:] == texts[-300:]
+
+
 def test_mix(docs, texts):
     found = by_id(mixing.mix_sources(docs))
     source = {row.doc_id: row.source for row in docs.collect()}
