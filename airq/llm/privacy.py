@@ -103,10 +103,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Per row of `docs`: `doc_id`, `row_key`, `entities` (start, kind, end) and `terms`, the disclosing terms
     (start, end, disclosure, action).
 
-    Null and empty texts have neither.  Rows that repeat id and text get equal results.  Copies of a context, and
-    contexts that differ in a single word, count once, so repeated documents are no evidence.
+    Null and empty texts have neither.  Rows that repeat id and text get equal results.  Copies of a text or
+    of a context, and contexts that differ in a single word, count once, so repeated documents are no evidence.
     """
-    texts = docs.select("doc_id", "text", row_key().alias("row_key"), row_key().alias("copy"))
+    texts = docs.select("doc_id", "text", row_key().alias("row_key"), F.xxhash64("text").alias("copy"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,17 +168,18 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def disclosing_terms(texts: DataFrame, near: DataFrame, n_texts: int) -> DataFrame:
     """(entity, term, disclosure) of the terms that give an entity away, from the words `near` entities.
 
-    A term's occurrences are the documents that hold it.
+    A term's occurrences are the contexts it shares with the entity and the
+    different texts that hold it elsewhere.
     """
     contexts = F.least(F.countDistinct("even"), F.countDistinct("odd"))
     seen = near.groupBy("entity").agg(contexts.alias("n_entity")).where("n_entity > 1")
-    pairs = near.groupBy("entity", "term").agg(contexts.alias("together")).where("together > 1")
+    pairs = near.groupBy("entity", "term").agg(contexts.alias("together"), F.countDistinct("copy").alias("beside")).where("together > 1")
     pairs = stored(pairs.join(seen, "entity"))
     # A term in more texts than this can't reach the least share with any entity.
-    most = F.max(F.lit(1) + F.ceil((F.col("together") - 1) * F.lit(float(max(n_texts, 1)) ** (1 - GENERALISE_FROM)))).alias("most")
+    most = F.max(F.col("beside") + F.ceil((F.col("together") - 1) * F.lit(float(max(n_texts, 1)) ** (1 - GENERALISE_FROM)))).alias("most")
     spread = texts_of_terms(texts, pairs.groupBy("term").agg(most)).groupBy("term").agg(F.countDistinct("copy").alias("n_texts"))
     n, others = F.lit(float(max(n_texts, 2))), F.col("n_entity") - 1
-    n_term = F.greatest("n_texts", "together") - 1
+    n_term = F.col("together") - 1 + F.greatest(F.col("n_texts") - F.col("beside"), F.lit(0))
     share = F.log((F.col("together") - 1) * n / (others * n_term)) / F.log(n / F.least(others, n - 0.5))
     disclosure = F.greatest(F.lit(0.0), F.least(F.lit(1.0), share))
     return pairs.join(spread, "term").select("entity", "term", disclosure.alias("disclosure")).where(F.col("disclosure") >= GENERALISE_FROM)
