@@ -105,6 +105,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Null and empty texts have neither.  Rows that repeat id and text get equal results.  Copies of a text or
     of a context, and contexts that differ in a single word, count once, so repeated documents are no evidence.
+    A disclosing term is listed wherever it stands in a document that holds its entity.
     """
     texts = docs.select("doc_id", "text", row_key().alias("row_key"), F.xxhash64("text").alias("copy"))
 
@@ -149,14 +150,12 @@ def _entity(span: Column) -> Column:
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every word near an entity, as a term with its place."""
+    """Every word of the texts outside their entities, as a term with its place."""
     for batch in batches:
         for key, entities, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             taken = [(e["start"], e["end"]) for e in entities]
             starts, ends = [s for s, _ in taken], list(accumulate((e for _, e in taken), max))
-            words = [m.span() for m in WORD.finditer(text)]
-            near = {w for s, e in taken for w in [x for x in words if x[1] <= s][-CONTEXT_WORDS:] + [x for x in words if x[0] >= e][:CONTEXT_WORDS]}
-            terms = [_term(text, *w) for w in words if w in near]
+            terms = [_term(text, *m.span()) for m in WORD.finditer(text)]
             free = [(t, a, b) for t, a, b in terms if t and not ((i := bisect_left(starts, b)) and ends[i - 1] > a)]
             term, start, end = zip(*free, strict=True) if free else ((),) * 3
             yield pa.RecordBatch.from_arrays(
@@ -177,7 +176,9 @@ def disclosing_terms(texts: DataFrame, near: DataFrame, n_texts: int) -> DataFra
     pairs = stored(pairs.join(seen, "entity"))
     # A term in more texts than this can't reach the least share with any entity.
     most = F.max(F.col("beside") + F.ceil((F.col("together") - 1) * F.lit(float(max(n_texts, 1)) ** (1 - GENERALISE_FROM)))).alias("most")
-    spread = texts_of_terms(texts, pairs.groupBy("term").agg(most)).groupBy("term").agg(F.countDistinct("copy").alias("n_texts"))
+    least = near.groupBy("term").agg(F.countDistinct("copy").alias("least"))
+    rare = pairs.groupBy("term").agg(most).join(least, "term").where("least <= most")
+    spread = texts_of_terms(texts, rare).groupBy("term").agg(F.countDistinct("copy").alias("n_texts"), F.bool_or(F.isnull("copy")).alias("common")).where("not common")
     n, others = F.lit(float(max(n_texts, 2))), F.col("n_entity") - 1
     n_term = F.col("together") - 1 + F.greatest(F.col("n_texts") - F.col("beside"), F.lit(0))
     share = F.log((F.col("together") - 1) * n / (others * n_term)) / F.log(n / F.least(others, n - 0.5))
@@ -186,7 +187,7 @@ def disclosing_terms(texts: DataFrame, near: DataFrame, n_texts: int) -> DataFra
 
 
 def texts_of_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """(term, copy): different texts that hold each of `terms`; every task names one more than `most` of them at most."""
+    """(term, copy): different texts that hold each of `terms`; a null stands for more than `most` of them in one task."""
     sent = texts.sparkSession.sparkContext.broadcast({row.term: row.most for row in terms.collect()})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,7 +197,7 @@ def texts_of_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
                 for term in {word.strip(EDGES) for word in set(WORD.findall((value.as_py() or "").lower()))} & most.keys():
                     if len(held[term]) <= most[term]:
                         held[term].add(copy)
-        rows = [(term, copy) for term, copies in held.items() for copy in copies]
+        rows = [(term, copy) for term, copies in held.items() for copy in (copies if len(copies) <= most[term] else [None])]
         term, copy = zip(*rows, strict=True) if rows else ((), ())
         yield pa.RecordBatch.from_arrays([pa.array(term, pa.string()), pa.array(copy, pa.int64())], ["term", "copy"])
 

@@ -139,11 +139,11 @@ def test_personal_data(spark):
 def test_disclosing_terms(spark):
     rng = random.Random(4)
     say = lambda n: " ".join(f"word{rng.randint(1, 60)}" for _ in range(n))
-    near = [f"{say(9)} ask Zorblax at zor@example.org {say(30)}" for _ in range(2)]
+    near = [f"{say(9)} ask Zorblax at zor@example.org {say(30)} zorblax, {say(5)}" for _ in range(2)]
     once = f"{say(9)} ask Quimby at qui@example.org {say(9)}"
     copied = [f"{say(9)} ask Vandrel at van@example.org {say(9)}" for _ in range(3)]
     edited = f"{say(9)} ask Wexford at wex@example.org {say(9)}"
-    texts = [*near, once, once, *copied * 40, edited, f"{edited[:-1]}x", *(say(40) for _ in range(300))]
+    texts = [*near, once, once, *copied * 40, edited, f"{edited[:-1]}x", f"{say(20)} zor@example.org {say(20)} Zorblax", *(say(40) for _ in range(300))]
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
     redacted = [row["text"] for _, row in sorted(by_id(privacy.redact(docs, privacy.find_personal_data(docs))).items())]
     assert not any("zorblax" in text.lower() for text in redacted)
