@@ -16,6 +16,8 @@ LOWER[65:91] += 32
 #: Rows are handled in slices of about this many bytes of text, so memory does not follow the batch size.
 SLICE_BYTES = 4 << 20
 SLICE_ROWS = 1 << 15
+#: Hashing holds several 64-bit numbers for each byte, so it goes through longer texts in pieces of this size.
+PIECE_BYTES = 1 << 19
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -111,7 +113,14 @@ def span_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return mixed(span_hashes(prefix_hashes(BYTE_CODE[data]), starts, ends))
+    out, first = np.empty(len(starts), np.uint64), 0
+    while first < len(starts):
+        low = starts[first]
+        last = max(first + 1, int(np.searchsorted(starts, low + PIECE_BYTES)))
+        prefix = prefix_hashes(BYTE_CODE[data[low : ends[last - 1]]])
+        out[first:last] = mixed(span_hashes(prefix, starts[first:last] - low, ends[first:last] - low))
+        first = last
+    return out
 
 
 def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:

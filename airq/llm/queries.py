@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airq.llm import byte_dedup, decontamination, fingerprints, jaccard_join, language_model, mixing, neighbours, passage_dedup, privacy, quality, subword_lattice, token_counts
-from airq.llm.tables import read_documents, stored
+from airq.llm import (
+    byte_dedup, decontamination, fingerprints, jaccard_join, language_model, mixing, neighbours, passage_dedup, periodic_runs, privacy, quality, subword_lattice,
+    token_counts, warc,
+)
+from airq.llm.tables import checkpoint_folder, read_documents, stored
 
 QUALITY_CUT = 0.3
 
@@ -108,3 +112,24 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items that documents hold, with the passage that shows it."""
     return decontamination.find_leaks(read_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def run_digest(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: how many, the one with most rounds, and digests of all runs and of the text without their repeats."""
+    found = periodic_runs.collapse_runs(docs)
+    best = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("rounds"), r["start"], r["period"], r["length"])))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    listed = F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise("")
+    return found.withColumn("best", best).select(
+        "doc_id", "n_words", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"), F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to web archives, looked up by its address and read back."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
+    folder = f"{checkpoint_folder(spark)}/archive-{uuid.uuid4().hex}"
+    directory = warc.build_index(warc.write_archives(pages, folder), folder)
+    captures = warc.find_captures(warc.capture_keys(pages), directory, folder)
+    return warc.read_captures(captures, folder, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
