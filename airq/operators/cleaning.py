@@ -173,13 +173,8 @@ def clean_measurements(measurements: DataFrame, stations_clean: DataFrame, rules
     return enrich_readings(kept, rules)
 
 
-def tag_rejections(measurements: DataFrame, stations_clean: DataFrame, rules: CleaningRules = V2) -> DataFrame:
-    """Every input reading with ``reason``: the first rule it fails, NULL when kept.
-
-    Also adds ``parameter_norm``, the lower-cased stripped name.  Fences are
-    computed over the rows that pass rules (1)-(5), all stations included, as
-    the rules are defined in that order.
-    """
+def failed_row_rule(rules: CleaningRules = V2) -> Column:
+    """The first of rules (1)-(5) that a reading fails, NULL when it passes them."""
     p = normalize_parameter("parameter")
     allowed = (p if rules.normalize_first else F.col("parameter")).isin(list(rules.parameters))
     reason = (
@@ -192,11 +187,23 @@ def tag_rejections(measurements: DataFrame, stations_clean: DataFrame, rules: Cl
     reason = reason.when(F.col("value") < 0, "negative").when(
         ~within_physical_limits("value", p, rules.physical_limits), "physical_limit"
     )
-    tagged = measurements.select(*READING_COLUMNS).withColumn("parameter_norm", p).withColumn("reason", reason)
-    passing = tagged.where(F.col("reason").isNull()).select(
-        "location_id", F.col("parameter_norm").alias("parameter"), "value"
-    )
-    fences = series_fences(passing, SERIES_KEYS, rules.iqr_multiplier).withColumnRenamed("parameter", "parameter_norm")
+    return reason
+
+
+def rejection_fences(measurements: DataFrame, rules: CleaningRules = V2) -> DataFrame:
+    """Fences of each series over the rows that pass rules (1)-(5), all stations included, as the rules are defined in that order."""
+    passing = measurements.where(failed_row_rule(rules).isNull()).select("location_id", normalize_parameter("parameter").alias("parameter"), "value")
+    return series_fences(passing, SERIES_KEYS, rules.iqr_multiplier)
+
+
+def tag_rejections(measurements: DataFrame, stations_clean: DataFrame, rules: CleaningRules = V2, fences: DataFrame | None = None) -> DataFrame:
+    """Every input reading with ``reason``: the first rule it fails, NULL when kept.
+
+    Also adds ``parameter_norm``, the lower-cased stripped name.  ``fences``
+    spares finding them again when :func:`rejection_fences` were stored.
+    """
+    tagged = measurements.select(*READING_COLUMNS).withColumn("parameter_norm", normalize_parameter("parameter")).withColumn("reason", failed_row_rule(rules))
+    fences = (rejection_fences(measurements, rules) if fences is None else fences).withColumnRenamed("parameter", "parameter_norm")
     valid = stations_clean.select("location_id", F.lit(True).alias("_valid_station"))
     with_fences = tagged.join(fences, ["location_id", "parameter_norm"], "left").join(valid, "location_id", "left")
     final = F.coalesce(

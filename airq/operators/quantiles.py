@@ -20,6 +20,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airq.session import cut_lineage
+
 #: Finer slices spread a large group over more tasks.
 SLICES_PER_DOUBLING = 64
 
@@ -55,28 +57,36 @@ def _slice_of(value: str) -> Column:
     return F.floor(F.signum(v) * F.floor(F.log2(1 + F.abs(v)) * SLICES_PER_DOUBLING))
 
 
-def _ranks_split(counted: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Running counts that never gather a group in one task.
+def _select_ranks(counted: DataFrame, keys: list[str], value: str, quantiles: Mapping[str, float], sums: Sequence[str], prefix: str) -> DataFrame:
+    """Quantiles by rank selection: only the slices that hold a wanted rank are sorted.
 
-    Each group's values are dealt into slices of neighbouring values.  Running
-    counts are taken within each slice, and each slice's offset (the count of
-    the group's values in earlier slices) comes from a small table of slice
-    totals, one row per group and slice.
+    Values are dealt into slices of neighbouring values, and the slices' counts
+    tell which of them hold the ranks.  No group is sorted as a whole, and the
+    slices are small tables beside the values.
     """
-    sliced = counted.withColumn("_slice", _slice_of(value))
-    local = Window.partitionBy(*keys, "_slice").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = sliced.withColumn("_local_end", F.sum("_c").over(local))
-    totals = within.groupBy(*keys, "_slice").agg(F.sum("_c").alias("_slice_n"))
-    by_slice = Window.partitionBy(*keys).orderBy("_slice")
-    offsets = totals.select(
-        *keys, "_slice",
-        (F.sum("_slice_n").over(by_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-         - F.col("_slice_n")).alias("_offset"),
-        F.sum("_slice_n").over(by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"),
-    )
-    cond = [within[k].eqNullSafe(offsets[k]) for k in keys] + [within["_slice"] == offsets["_slice"]]
-    joined = within.join(offsets, cond, "inner").select(within["*"], offsets["_offset"], offsets["_n"])
-    return joined.withColumn("_end", F.col("_offset") + F.col("_local_end")).drop("_slice", "_local_end", "_offset")
+    sliced = cut_lineage(counted.withColumn("_slice", _slice_of(value)))
+    c, v = F.col("_c"), F.col(value)
+    slices = sliced.groupBy(*keys, "_slice").agg(
+        F.sum(c).alias("_slice_n"), F.sum(v * c).alias("_sum"), F.min(v).alias("_min"), F.max(v).alias("_max"), *[F.sum(name).alias(name) for name in sums])
+    group = Window.partitionBy(*keys)
+    before = F.sum("_slice_n").over(group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_slice_n")
+    slices = cut_lineage(slices.withColumn("_n", F.sum("_slice_n").over(group)).withColumn("_before", before))
+
+    position = {name: (F.col("_n") - 1) * F.lit(float(q)) for name, q in quantiles.items()}
+    ranks = F.array(*[rank for pos in position.values() for rank in (F.floor(pos), F.ceil(pos))])
+    holds = F.exists(ranks, lambda rank: (rank >= F.col("_before")) & (rank < F.col("_before") + F.col("_slice_n")))
+    wanted = slices.where(holds).select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("_slice").alias("_wanted"), "_n", "_before")
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys] + [F.col("_slice") == F.col("_wanted")]
+    running = F.sum("_c").over(Window.partitionBy(*keys, "_slice").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = sliced.join(wanted, same).withColumn("_end", F.col("_before") + running).withColumn("_start", F.col("_end") - c)
+    picked = [F.max(F.when(_covers(rank), v)).alias(f"_{side}_{name}") for name, pos in position.items() for side, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos)))]
+    picked = ranked.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(*picked)
+
+    totals = slices.groupBy(*keys).agg(
+        F.max("_n").alias("_n"), F.sum("_sum").alias(f"{prefix}sum"), F.min("_min").alias(f"{prefix}min"), F.max("_max").alias(f"{prefix}max"), *[F.sum(name).alias(name) for name in sums])
+    values = [_lerp(F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), pos - F.floor(pos)).alias(name) for name, pos in position.items()]
+    columns = [*keys, F.col("_n").alias(f"{prefix}n"), f"{prefix}sum", f"{prefix}min", f"{prefix}max", *sums, *values]
+    return totals.join(picked, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]).select(*columns)
 
 
 def distribution_summary(
@@ -92,8 +102,9 @@ def distribution_summary(
     of ``value`` (NULLs ignored), and ``sums`` (additive aggregates such as
     ``F.sum("above_who")``) under their names.
 
-    With ``split`` each group's values are ranked slice by slice in many tasks
-    (for very large groups); otherwise each group's distinct
+    With ``split`` only the parts of a group that hold a quantile are sorted, in
+    many tasks, after its distinct values are stored once (for very large
+    groups); otherwise each group's distinct
     values are ranked in one task, which is quicker for many smaller groups.
     Groups whose values are all NULL are absent.
     """
@@ -106,9 +117,8 @@ def distribution_summary(
         .agg(F.count(F.lit(1)).alias("_c"), *[agg.alias(name) for name, agg in sums.items()])
     )
     if split:
-        ranked = _ranks_split(counted, keys, value)
-    else:
-        ranked = _ranks_in_group(counted, keys, value)
+        return _select_ranks(counted, keys, value, quantiles, list(sums), prefix)
+    ranked = _ranks_in_group(counted, keys, value)
     ranked = ranked.withColumn("_start", F.col("_end") - F.col("_c"))
 
     aggs = [

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from airq.config import WHO_DAILY_LIMITS
 from airq.functions import limit_of
 from airq.operators.quantiles import distribution_summary
+from airq.session import keep_table
 
 MONTH_KEYS: tuple[str, ...] = ("country_code", "country_name", "year", "month", "season", "parameter")
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
@@ -50,6 +51,7 @@ def _with_distinct_stations(summary: DataFrame, clean: DataFrame, keys: Sequence
 
 def country_year_exceedance(clean: DataFrame) -> DataFrame:
     keys = ["country_code", "year", "parameter"]
+    clean = keep_table(clean.select(*keys, "location_id", "value", "above_who"))  # read for the quantiles and for the stations
     s = distribution_summary(clean, keys, "value", {"median": 0.5}, {"_above": F.sum("above_who")}, split=True)
     s = _with_distinct_stations(s, clean, keys)
     return s.select(*keys, "stations", F.col("n").alias("rows"), _mean().alias("mean"), "median",

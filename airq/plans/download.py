@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airq.config import CSV_PRESET, EUROPE, POLLUTANTS, DownloadPreset
 from airq.operators import features, ingest
-from airq.session import cut_lineage, new_run_dir
+from airq.session import cut_lineage, finish_run, keep_table, new_run_dir
 from airq.sources import pages, sinks
 from airq.sources.tables import read_api_responses, read_country_config
 
@@ -64,6 +64,7 @@ def europe_download(spark: SparkSession, tables_dir: str, out_dir: str | None =
     stored = sinks.write_parquet(readings, f"{run}/measurements_daily", ["country_code", "location_id", "date"])
     profiles = features.raw_station_profiles(stored, POLLUTANTS)
     stored_profiles = sinks.write_parquet(profiles, f"{run}/station_profiles")
+    finish_run(run, spark, "europe_download")
     return {"stations": stored_stations, "measurements_daily": stored, "station_profiles": stored_profiles}
 
 
@@ -75,12 +76,13 @@ def ingest_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_download(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict[str, DataFrame]:
     """Run the three-country CSV preset and write stations, readings and profiles as CSV."""
     _, stations, _, readings = _download(spark, tables_dir, CSV_PRESET, store=cut_lineage)
-    readings = cut_lineage(readings)
+    readings = keep_table(readings)
     run = out_dir or new_run_dir(spark, "csv_download")
     profiles = features.raw_station_profiles(readings, POLLUTANTS)
     sinks.write_csv(stations, f"{run}/stations")
     sinks.write_csv(readings.orderBy("country_code", "location_id", "date"), f"{run}/measurements_daily")
     sinks.write_csv(profiles, f"{run}/station_profiles")
+    finish_run(run, spark, "csv_download")
     return {"stations": stations, "measurements_daily": readings, "station_profiles": profiles, "run": run}
 
 
@@ -93,7 +95,7 @@ def country_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations and readings per country of the CSV preset, zeros included, plus a total."""
     _, stations, _, readings = _download(spark, tables_dir, CSV_PRESET, store=cut_lineage)
     config = read_country_config(spark, tables_dir).where(CSV_PRESET.country_flag)
-    return ingest.country_coverage(config, stations, cut_lineage(readings))
+    return ingest.country_coverage(config, stations, readings)
 
 
 def page_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

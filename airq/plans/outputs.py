@@ -14,13 +14,19 @@ from airq.config import V2
 from airq.operators import summaries, trends
 from airq.operators.cleaning import clean_measurements
 from airq.plans import cleaning, profiles, runs, statistics
-from airq.session import finish_run, latest_run, new_run_dir
+from airq.session import finish_run, keep_table, latest_run, new_run_dir
 from airq.sources import sinks
+from airq.sources.partitioned import PartitionedTable
 from airq.sources.tables import read_measurements
 
+MONTHS = ("country_code", "year", "month")
+
 
 def _store(spark: SparkSession, job: str, table: str, df: DataFrame) -> DataFrame:
-    return sinks.write_parquet(df, f"{new_run_dir(spark, job)}/{table}")
+    run = new_run_dir(spark, job)
+    stored = sinks.write_parquet(df, f"{run}/{table}")
+    finish_run(run, spark)
+    return stored
 
 
 def store_clean_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,6 +44,7 @@ def store_rejected_measurements(spark: SparkSession, tables_dir: str) -> DataFra
     run = new_run_dir(spark, "rejected_measurements")
     stations = sinks.write_parquet(cleaning.clean_stations(spark, tables_dir), f"{run}/stations_clean")
     _, rejected, _ = runs.clean_and_quarantine(spark, tables_dir, stations, V2, run)
+    finish_run(run, spark)
     return rejected
 
 
@@ -76,3 +83,23 @@ def monthly_restatements(spark: SparkSession, tables_dir: str, published: str =
     early = measurements.where(F.col("loaded_at") < F.lit(published).cast("timestamp"))
     before, after = (publish_monthly(spark, rows, stations, "monthly_restatements") for rows in (early, measurements))
     return trends.restatements(before, after)
+
+
+def clean_readings_table(spark: SparkSession, root: str) -> PartitionedTable:
+    """Clean readings stored by country and month."""
+    return PartitionedTable(spark, root, F.concat_ws("|", F.lit("month"), *MONTHS))
+
+
+def refresh_clean_readings(spark: SparkSession, tables_dir: str, landed_before: str = "2025-12-01 00:00:00+00:00") -> DataFrame:
+    """Store the clean readings landed so far, then bring the table up to date with all of them.
+
+    Later readings move the outlier fences of their series, so rows can appear or vanish in older months too.  Only
+    months whose rows change are written.  One row for each country and month, with the rows before and after.
+    """
+    measurements, stations = read_measurements(spark, tables_dir), cleaning.clean_stations(spark, tables_dir)
+    run = new_run_dir(spark, "refresh_clean_readings")
+    table = clean_readings_table(spark, f"{run}/measurements_clean")
+    for rows in (measurements.where(F.col("loaded_at") < F.lit(landed_before).cast("timestamp")), measurements):
+        report = table.refresh(keep_table(clean_measurements(rows, stations, V2)), MONTHS)
+    finish_run(run, spark)
+    return report

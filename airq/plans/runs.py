@@ -1,10 +1,9 @@
 """Full cleaning runs: every output table, the BI exports and the run report.
 
 A run writes into a fresh folder (``<output root>/<job>/run-<id>``) and
-never touches earlier runs; readers take the newest run.  The reading fact
-is tagged with its first failed rule once, kept on disk for the two tables
-cut from it (clean readings and the quarantine), and every later step reads
-the stored clean table, so the costly cleaning never runs twice.
+never touches earlier runs; readers take the newest run.  Clean readings and
+the quarantine are written straight from the landed ones, and every later step
+reads the stored clean table.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from airq.config import READING_COLUMNS, V1, V2, CleaningRules
@@ -49,32 +48,34 @@ def _metrics(parts: list[DataFrame]) -> DataFrame:
 
 def clean_and_quarantine(spark: SparkSession, tables_dir: str, stations_clean: DataFrame, rules: CleaningRules,
                           run: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write the clean readings and, beside them, the rejected ones; also returns the rows for each reason (NULL: kept).
+
+    The outlier fences are stored first, one row per series.  Both tables are
+    then cut straight from the readings, and their rows counted while they are
+    written.
+    """
     measurements = read_measurements(spark, tables_dir)
-    tagged = cut_lineage(cleaning.tag_rejections(measurements, stations_clean, rules))
+    tagged = cleaning.tag_rejections(measurements, stations_clean, rules, fences=cut_lineage(cleaning.rejection_fences(measurements, rules)))
     kept = tagged.where(F.col("reason").isNull()).withColumn("parameter", F.col("parameter_norm"))
-    clean = sinks.write_parquet(enrich_readings(kept.select(*READING_COLUMNS), rules), f"{run}/measurements_clean")
-    rejected = sinks.write_parquet(
-        tagged.where(F.col("reason").isNotNull()).select(*READING_COLUMNS, "reason"), f"{run}/measurements_rejected"
-    )
-    counts = sinks.write_parquet(
-        tagged.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")), f"{run}/report/rejections_by_reason"
-    )
-    return clean, rejected, counts
+    n_kept, n_rejected = Observation(), Observation()
+    kept = enrich_readings(kept.select(*READING_COLUMNS), rules).observe(n_kept, F.count("*").alias("rows"))
+    clean = sinks.write_parquet(kept, f"{run}/measurements_clean")
+    rejected = tagged.where(F.col("reason").isNotNull()).select(*READING_COLUMNS, "reason")
+    rejected = rejected.observe(n_rejected, *[F.count_if(F.col("reason") == reason).alias(reason) for reason in cleaning.REJECT_REASONS])
+    rejected = sinks.write_parquet(rejected, f"{run}/measurements_rejected")
+    counts = [(None, n_kept.get["rows"]), *n_rejected.get.items()]
+    by_reason = spark.createDataFrame([row for row in counts if row[1]], "reason string, rows bigint")
+    return clean, rejected, sinks.write_parquet(by_reason, f"{run}/report/rejections_by_reason")
 
 
 def export_bi_csv(tables: dict[str, DataFrame], run: str, names: Sequence[str] = BI_EXPORTS) -> DataFrame:
-    """Write the four BI tables as CSV with a byte-order mark; report rows and header read back."""
-    parts = []
-    spark = next(iter(tables.values())).sparkSession
+    """Write the four BI tables as CSV with a byte-order mark; report the rows written and the header."""
+    report = []
     for name in names:
-        path = f"{run}/csv/{name}"
-        sinks.csv_bom_export(tables[name], path)
-        back = sinks.read_csv(spark, path)
-        header = ",".join([back.columns[0].removeprefix(sinks.BOM), *back.columns[1:]])
-        parts.append(back.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("name"), "rows", F.lit(header).alias("header")
-        ))
-    return reduce(DataFrame.unionByName, parts)
+        written = Observation()
+        sinks.csv_bom_export(tables[name].observe(written, F.count("*").alias("rows")), f"{run}/csv/{name}")
+        report.append((name, written.get["rows"], ",".join(tables[name].columns)))
+    return next(iter(tables.values())).sparkSession.createDataFrame(report, "name string, rows bigint, header string")
 
 
 def preprocess_v2(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict:
@@ -104,7 +105,7 @@ def preprocess_v2(spark: SparkSession, tables_dir: str, out_dir: str | None = No
         _metric(clean, "stations_with_readings", F.count_distinct("location_id")),
     ])
     stored_metrics = sinks.write_parquet(metrics, f"{run}/report/metrics")
-    finish_run(run, spark)
+    finish_run(run, spark, "preprocess_v2")
     return {**tables, "run": run, "metrics": stored_metrics, "bi_exports": exports}
 
 
@@ -126,7 +127,7 @@ def preprocess_v1(spark: SparkSession, tables_dir: str, out_dir: str | None = No
         _metric(clean, "stations_with_readings", F.count_distinct("location_id")),
     ])
     stored_metrics = sinks.write_parquet(metrics, f"{run}/report/metrics")
-    finish_run(run, spark)
+    finish_run(run, spark, "preprocess_v1")
     return {"stations_clean": stations_clean, "measurements_clean": clean, "monthly_aggregates": monthly,
             "station_profiles_clean": profiles_clean, "run": run, "metrics": stored_metrics}
 
@@ -179,4 +180,6 @@ def bi_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
         "monthly_aggregates": summaries.monthly_exceedance(clean),
         "station_profiles_extended": features.extended_profiles(clean, stations_clean),
     }
-    return export_bi_csv(tables, run, tuple(tables))
+    exports = export_bi_csv(tables, run, tuple(tables))
+    finish_run(run, spark)
+    return exports

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airq.operators import episodes, preset, summaries, trends
+from airq.operators import episodes, nearest, preset, summaries, trends
 from airq.plans.cleaning import clean_measurements, clean_measurements_v1, clean_stations
 from airq.sources.tables import read_country_config, read_measurements, read_preset_readings
 
@@ -157,3 +157,8 @@ def preset_exceedance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far two sensors for one pollutant at one station differ on the days both measured."""
     return preset.sensor_agreement(ppm_readings_converted(spark, tables_dir))
+
+
+def nearest_station_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's series beside that of the nearest other station with the same pollutant, to find faulty or misplaced ones."""
+    return nearest.nearest_station_check(clean_measurements(spark, tables_dir), clean_stations(spark, tables_dir))

@@ -64,9 +64,9 @@ def new_run_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
     return f"{root}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def finish_run(run: str, spark: SparkSession) -> None:
-    """Log a run whose outputs are complete, so that readers find it."""
-    job = run.rpartition("/")[0]
+def finish_run(run: str, spark: SparkSession, job: str | None = None) -> None:
+    """Log a run whose outputs are complete, so that readers find it: beside the run, or with the runs of ``job`` if it lies elsewhere."""
+    job = f"{output_root(spark)}/{job}" if job else run.rpartition("/")[0]
     done = spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("finished_at"))
     done.write.mode("append").parquet(f"{job}/finished")
 
@@ -89,3 +89,14 @@ def cut_lineage(df):
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{root}/rdd")
     return df.checkpoint(eager=True)
+
+
+def keep_table(df):
+    """Write ``df`` as Parquet below the shared checkpoint folder and return the stored copy.
+
+    Like :func:`cut_lineage`, for tables that several later steps read in part:
+    each takes only the columns it needs.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

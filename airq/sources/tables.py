@@ -7,6 +7,7 @@ cast them, and turn NaN into NULL once so later rules never see it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,25 +15,51 @@ from pyspark.sql import types as T
 from airq import schemas
 from airq.functions import nan_to_null
 
+DAY_NANOS = 86_400_000_000_000
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    return parquet_scan(spark, table_path(tables_dir, name))
 
 
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet dataset as stored; the readers below add declared types."""
-    return spark.read.parquet(path)
+    """A Parquet dataset as stored; the readers below add declared types.
+
+    Nanosecond timestamps, which other tools write, arrive as whole numbers,
+    whatever the session's settings are.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if "NANOS" not in str(error):
+            raise
+    return _scan_with_nanoseconds(spark, path)
+
+
+def _scan_with_nanoseconds(spark: SparkSession, path: str) -> DataFrame:
+    # The setting can't be given to one reader, but a scan keeps that of the session it was made in; the union with no rows brings it into `spark`.
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    scan = reader.read.parquet(path)
+    return spark.createDataFrame([], scan.schema).unionByName(scan)
+
+
+def read_earlier_run(spark: SparkSession, path: str) -> DataFrame:
+    """Readings that an earlier download run left as Parquet, its days stored as nanosecond timestamps.
+
+    Days come as dates in any session time zone, and NaN as NULL; texts and repeated rows stay as they are.
+    """
+    return conform_measurements(parquet_scan(spark, path), keep_loaded_at=False)
 
 
 def _as_date(df: DataFrame, name: str) -> Column:
     """A day column as DATE whatever the writer stored.
 
-    pandas writes days as nanosecond timestamps; read with
-    ``spark.sql.legacy.parquet.nanosAsLong`` they arrive as longs.
+    pandas writes days as nanosecond timestamps; they arrive as longs.
     """
     kind = df.schema[name].dataType
     c = F.col(name)
@@ -41,7 +68,8 @@ def _as_date(df: DataFrame, name: str) -> Column:
     if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
         return F.to_date(c)
     if isinstance(kind, T.LongType):
-        return F.to_date(F.timestamp_micros(F.floor(c / 1000)))
+        # Whole-number arithmetic: a double can't hold every nanosecond, and a timestamp would depend on the session's time zone.
+        return F.date_from_unix_date(F.expr(f"(`{name}` - pmod(`{name}`, {DAY_NANOS})) div {DAY_NANOS}").cast("int"))
     return F.try_to_date(c.cast("string"), "yyyy-MM-dd")
 
 

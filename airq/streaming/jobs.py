@@ -25,21 +25,24 @@ from pyspark.sql import functions as F
 from airq import schemas
 from airq.config import EUROPE, READING_COLUMNS, V2, WHO_DAILY_LIMITS
 from airq.functions import limit_of, normalize_parameter
-from airq.operators import cleaning, ingest, summaries
+from airq.operators import audits, cleaning, ingest, summaries
 from airq.operators.enrich import enrich_readings
 from airq.session import checkpoint_root
 from airq.sources import pages
+from airq.sources.partitioned import PartitionedTable, buckets
 from airq.sources.tables import conform_measurements, read_country_config, read_stations, table_path
 from airq.streaming.state import VersionedTable, replace_groups
 
 SERIES = ["location_id", "parameter"]
 #: Landed files a micro-batch takes at most; what is left waits for the next one.
 FILES_PER_TRIGGER = 1_000
+#: Changes with the way jobs store their state; a job then starts anew in another folder.
+LAYOUT = "by partition: "
 
 
 def state_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for one job over one source, so a restart resumes it."""
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    digest = hashlib.sha1(f"{LAYOUT}{source}".encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/streams/{job}/{digest}"
 
 
@@ -100,7 +103,7 @@ def _in_months(months: list) -> Column:
 
 
 def refresh_clean_groups(stored: DataFrame, batch: DataFrame, stations_clean: DataFrame, keys: list[str],
-                         summarize: Callable[[DataFrame], DataFrame], fences: VersionedTable,
+                         summarize: Callable[[DataFrame], DataFrame], fences: PartitionedTable,
                          batch_id: int) -> tuple[DataFrame, DataFrame] | None:
     """Groups of ``keys`` that ``batch`` changes, and their statistics over all stored readings.
 
@@ -116,9 +119,10 @@ def refresh_clean_groups(stored: DataFrame, batch: DataFrame, stations_clean: Da
         return None
     touched = batch_rows.select(*SERIES).distinct()
     series_rows = _rule_rows(stored.where(F.col("bucket").isin(buckets)), stations_clean).join(touched, SERIES, "left_semi")
-    new_fences = cleaning.series_fences(series_rows)
-    old_fences = fences.read_before(batch_id)
-    fences.commit(replace_groups(old_fences, new_fences, touched, SERIES), batch_id)
+    held_in = fences.parts_of(touched)
+    old_fences = fences.read(held_in, before=batch_id)
+    fences.update(touched, batch_id, lambda old: replace_groups(old, cleaning.series_fences(series_rows), touched, SERIES))
+    new_fences = fences.read(held_in)
     value = F.col("value")
     checked = series_rows.join(new_fences, SERIES)
     if old_fences is None:
@@ -142,8 +146,8 @@ def refresh_clean_groups(stored: DataFrame, batch: DataFrame, stations_clean: Da
 def _clean_statistics_stream(spark: SparkSession, source: str, stations_clean: DataFrame, state: str, keys: list[str],
                              summarize: Callable[[DataFrame], DataFrame], files_per_trigger: int) -> DataFrame:
     store = _land_readings(spark, source, state, files_per_trigger)
-    result = VersionedTable(spark, f"{state}/result")
-    fences = VersionedTable(spark, f"{state}/fences")
+    result = PartitionedTable(spark, f"{state}/result", buckets(keys))
+    fences = PartitionedTable(spark, f"{state}/fences", buckets(SERIES))
     stations_clean = stations_clean.cache()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -154,7 +158,7 @@ def _clean_statistics_stream(spark: SparkSession, source: str, stations_clean: D
         if refreshed is None:
             return
         affected, fresh = refreshed
-        result.commit(replace_groups(result.read_before(batch_id), fresh, affected, keys), batch_id)
+        result.update(affected, batch_id, lambda old: replace_groups(old, fresh, affected, keys))
 
     # One refresh per trigger over all newly stored files (a landing batch writes one file per bucket).
     stored_schema = spark.read.parquet(store).schema
@@ -179,57 +183,104 @@ def daily_country_means_stream(spark: SparkSession, source: str, stations_clean:
                                     summaries.daily_country_means, files_per_trigger)
 
 
-def _upsert_stream(spark: SparkSession, aggregated: DataFrame, state: str, keys: list[str]) -> DataFrame:
-    """Run a streaming aggregate in update mode; each batch's changed keys replace their old rows."""
-    result = VersionedTable(spark, f"{state}/result")
+def _folded_stream(spark: SparkSession, rows: DataFrame, state: str, keys: list[str], fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Keep ``fold(all rows so far)``, one row per key, in a table that is its own state.
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        if result.committed(batch_id) or changed.isEmpty():
-            return
-        result.commit(replace_groups(result.read(), changed, changed.select(*keys), keys), batch_id)
+    ``fold`` has to give the same result when rows are folded in parts first.
+    The stream itself remembers nothing, so what it holds in memory doesn't
+    grow; a micro-batch reads and writes only the partitions of its keys.
+    """
+    result = PartitionedTable(spark, f"{state}/result", buckets(keys))
 
-    query = (
-        aggregated.writeStream.outputMode("update").foreachBatch(handle)
-        .option("checkpointLocation", f"{state}/checkpoint")
-        .trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    return result.read()
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = fold(batch).persist()
+        result.update(new, batch_id, lambda old: new if old is None else fold(old.unionByName(new)))
+        new.unpersist()
+
+    _run(rows, state, handle)
+    out = result.read()
+    return out if out is not None else spark.createDataFrame([], rows.schema)
 
 
 def exceedance_alerts_stream(spark: SparkSession, source: str, stations_clean: DataFrame, state: str,
                              files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Readings above the WHO limit that pass the row checks and belong to a valid station.
 
-    Copies of one (station, parameter, day, value) collapse in the stream's
-    state to one alert with the smallest country code and earliest landing.
+    Copies of one (station, parameter, day, value) are one alert with the
+    smallest country code and earliest landing, however late a copy lands.
     """
     readings = read_stream(spark, source, schemas.MEASUREMENTS, files_per_trigger)
     conformed = conform_measurements(readings, True)
     checked = cleaning.apply_row_rules(conformed.select(*READING_COLUMNS, "loaded_at"), V2)
     valid = checked.join(stations_clean.select("location_id"), "location_id", "inner")
     limit = limit_of("parameter", WHO_DAILY_LIMITS)
-    above = valid.where(F.col("value") > limit).withColumn("limit", limit.cast("double"))
     keys = ["location_id", "parameter", "date", "value"]
-    alerts = above.groupBy(*keys).agg(
-        F.min("country_code").alias("country_code"), F.min("loaded_at").alias("loaded_at"), F.first("limit").alias("limit")
-    )
-    out = _upsert_stream(spark, alerts, state, keys)
-    return out if out is not None else spark.createDataFrame([], alerts.schema)
+    above = valid.where(F.col("value") > limit).select(*keys, "country_code", "loaded_at", limit.cast("double").alias("limit"))
+    fold = lambda rows: rows.groupBy(*keys).agg(
+        F.min("country_code").alias("country_code"), F.min("loaded_at").alias("loaded_at"), F.first("limit").alias("limit"))
+    return _folded_stream(spark, above, state, keys, fold)
 
 
 def latest_reading_stream(spark: SparkSession, source: str, state: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Latest day, its largest value and latest landing per station and parameter."""
     readings = conform_measurements(read_stream(spark, source, schemas.MEASUREMENTS, files_per_trigger), True)
-    rows = readings.where(F.col("date").isNotNull() & F.col("value").isNotNull()).withColumn(
-        "parameter", normalize_parameter("parameter")
+    rows = readings.where(F.col("date").isNotNull() & F.col("value").isNotNull()).select(
+        "location_id", normalize_parameter("parameter").alias("parameter"), F.col("date").alias("last_date"), "value", "loaded_at"
     )
-    latest = rows.groupBy(*SERIES).agg(
-        F.max(F.struct("date", "value")).alias("_v"), F.max(F.struct("date", "loaded_at")).alias("_t")
-    ).select(*SERIES, F.col("_v.date").alias("last_date"), F.col("_v.value").alias("value"),
-             F.col("_t.loaded_at").alias("loaded_at"))
-    out = _upsert_stream(spark, latest, state, SERIES)
-    return out if out is not None else spark.createDataFrame([], latest.schema)
+    fold = lambda rows: rows.groupBy(*SERIES).agg(
+        F.max(F.struct("last_date", "value")).alias("_v"), F.max(F.struct("last_date", "loaded_at")).alias("_t")
+    ).select(*SERIES, "_v.last_date", "_v.value", "_t.loaded_at")
+    return _folded_stream(spark, rows, state, SERIES, fold)
+
+
+def cleaning_audit_stream(spark: SparkSession, source: str, stations: DataFrame, state: str,
+                          files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Stage and rejection counts of the cleaning, kept current as readings land.
+
+    Rows that fail a row rule are counted once and for all.  The others may
+    pass or fail the outlier fences of their series, which move with every new
+    value: how often each value of a series occurred is stored, and a series
+    that gains readings is counted anew from there.  Stations are judged when
+    the result is made up, so later listings need no correction.
+    """
+    failed = VersionedTable(spark, f"{state}/failed")
+    values = PartitionedTable(spark, f"{state}/values", buckets(SERIES))
+    series = PartitionedTable(spark, f"{state}/series", buckets(SERIES))
+    n = F.sum("n").alias("n")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        tagged = conform_measurements(batch, False).select(
+            "location_id", normalize_parameter("parameter").alias("parameter"), "value", cleaning.failed_row_rule(V2).alias("reason"), F.lit(1).cast("long").alias("n"))
+        counts, before = tagged.where("reason is not null").groupBy("reason").agg(n), failed.read_before(batch_id)
+        failed.commit(counts if before is None else before.unionByName(counts).groupBy("reason").agg(n), batch_id)
+        passed = tagged.where("reason is null").groupBy(*SERIES, "value").agg(n).persist()
+        values.update(passed, batch_id, lambda old: passed if old is None else old.unionByName(passed).groupBy(*SERIES, "value").agg(n))
+        touched = passed.select(*SERIES).distinct()
+        series.update(touched, batch_id, lambda old: replace_groups(old, _inside_fences(values.read(values.parts_of(touched)).join(touched, SERIES, "left_semi")), touched, SERIES))
+        passed.unpersist()
+
+    _run(read_stream(spark, source, schemas.MEASUREMENTS, files_per_trigger), state, handle)
+    stations_clean = cleaning.clean_stations(stations)
+    counted, rejected = series.read(), failed.read()
+    by_reason = spark.createDataFrame([], "reason string, rows bigint")
+    if rejected is not None:
+        by_reason = by_reason.unionByName(rejected.select("reason", F.col("n").alias("rows")))
+    if counted is not None:
+        valid = counted.join(stations_clean.select("location_id", F.lit(True).alias("valid")), "location_id", "left")
+        outcome = F.explode(F.array(
+            F.struct(F.lit("iqr").alias("reason"), (F.col("n") - F.col("inside")).alias("rows")),
+            F.struct(F.when(F.col("valid").isNull(), "station").alias("reason"), F.col("inside").alias("rows")),
+        )).alias("outcome")
+        by_reason = by_reason.unionByName(valid.select(outcome).groupBy("outcome.reason").agg(F.sum("outcome.rows").alias("rows")))
+    return audits.station_stage_counts(stations).unionByName(audits.reading_stages_from_reasons(by_reason))
+
+
+def _inside_fences(values: DataFrame) -> DataFrame:
+    """Readings of each series, and how many lie inside its fences, from the number `n` of each of its values."""
+    quartiles = values.groupBy(*SERIES).agg(F.percentile("value", [0.25, 0.75], F.col("n")).alias("q"))
+    reach = V2.iqr_multiplier * (F.col("q")[1] - F.col("q")[0])
+    inside = F.col("value").between(F.col("q")[0] - reach, F.col("q")[1] + reach)
+    return values.join(quartiles, SERIES).groupBy(*SERIES).agg(F.sum("n").alias("n"), F.sum(F.when(inside, F.col("n")).otherwise(0)).alias("inside"))
 
 
 def ingest_pages_stream(spark: SparkSession, source: str, config: DataFrame, state: str,
@@ -247,7 +298,7 @@ def ingest_pages_stream(spark: SparkSession, source: str, config: DataFrame, sta
     landed = VersionedTable(spark, f"{state}/usable_pages")
     stations_table = VersionedTable(spark, f"{state}/stations")
     sensors_table = VersionedTable(spark, f"{state}/sensors")
-    readings_table = VersionedTable(spark, f"{state}/readings")
+    readings_table = PartitionedTable(spark, f"{state}/readings", buckets(["sensor_id"]))
     config = config.cache()
     sensor_cols = ["sensor_id", "location_id", "parameter", "unit"]
 
@@ -277,7 +328,7 @@ def ingest_pages_stream(spark: SparkSession, source: str, config: DataFrame, sta
         days = stored.join(affected.withColumnRenamed("sensor_id", "entity_id"), "entity_id", "left_semi")
         fresh = ingest.denormalize_readings(pages.decode_daily_values(days), listing.select(*sensor_cols), stations,
                                             EUROPE, keep_sensor=True)
-        readings_table.commit(replace_groups(readings_table.read(), fresh, affected, ["sensor_id"]), batch_id)
+        readings_table.update(affected, batch_id, lambda old: replace_groups(old, fresh, affected, ["sensor_id"]))
 
     stream = read_stream(spark, source, schemas.API_RESPONSES, files_per_trigger)
     _run(stream, state, handle)
@@ -312,6 +363,12 @@ def stream_exceedance_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exceedance_alerts_stream(spark, source, stations, state_dir(spark, "exceedance_alerts", source))
 
 
+def stream_cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows after each cleaning rule, over the readings table read as a stream."""
+    source = _readings_source(tables_dir)
+    return cleaning_audit_stream(spark, source, read_stations(spark, tables_dir), state_dir(spark, "cleaning_audit", source))
+
+
 def stream_latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest reading per station and pollutant over the readings table read as a stream."""
     source = _readings_source(tables_dir)

@@ -5,7 +5,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from airq.plans import cleaning, profiles, runs, statistics
+from airq.plans import cleaning, outputs, profiles, runs, statistics
+from airq.session import keep_table, latest_run
 from airq.sources import sinks
 from tests.helpers import assert_rows_equal
 
@@ -80,3 +81,24 @@ def test_run_audit_equals_standalone_audit(spark, sf01):
     report = {(r["entity"], r["stage"]): int(r["rows"]) for r in back.collect()}
     direct = {(r["entity"], r["stage"]): r["rows"] for r in audits.cleaning_audit(spark, sf01).collect()}
     assert report == direct
+
+
+def test_newest_finished_runs_are_found(spark, sf001, tmp_path):
+    folder = str(tmp_path / "elsewhere")
+    runs.preprocess_v1(spark, sf001, folder)
+    assert latest_run(spark, "preprocess_v1") == folder
+    stored = outputs.store_clean_stations(spark, sf001)
+    assert_rows_equal(spark.read.parquet(f"{latest_run(spark, 'clean_stations')}/stations_clean"), [tuple(r) for r in stored.collect()])
+
+
+def test_refresh_writes_only_months_that_change(spark, sf001):
+    report = outputs.refresh_clean_readings(spark, sf001).collect()
+    table = outputs.clean_readings_table(spark, f"{latest_run(spark, 'refresh_clean_readings')}/measurements_clean")
+    clean = cleaning.clean_measurements(spark, sf001)
+    assert_rows_equal(table.read().select(clean.columns), [tuple(r) for r in clean.collect()])
+    new = {part for part, folder in table.live().items() if folder not in table.live(before=1).values()}
+    assert new == {f"month|{r.country_code}|{r.year}|{r.month}" for r in report if r.rewritten and r.rows_after}
+    assert 0 < len(new) < len(report) / 2
+    assert all(r.rows_after == r.rows_before + r.added - r.removed and r.rewritten == (r.added + r.removed > 0) for r in report)
+    again = table.refresh(keep_table(clean), outputs.MONTHS)
+    assert again.where("rewritten or added + removed > 0").isEmpty() and table.live() == table.live(before=2)

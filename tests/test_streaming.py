@@ -1,13 +1,16 @@
 """Streams landed in parts, stopped and restarted, end equal to the batch jobs."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from airq import schemas
 from airq.operators import cleaning
 from airq.plans import download, statistics
+from airq.plans.reference_sql import compose
 from airq.sources.tables import read_stations, table_path
 from airq.streaming import jobs
 from tests.helpers import assert_rows_equal, duck_query
@@ -85,6 +88,32 @@ def test_alert_and_latest_streams(spark, sf01, tmp_path, readings_parts):
     assert_rows_equal(latest, duck_query(sf01, latest_sql, ["*"]), ["location_id", "parameter", "last_date", "value", "loaded_at"])
 
 
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_audit_stream_corrects_earlier_counts(spark, request, tmp_path, tables):
+    tables_dir = request.getfixturevalue(tables)
+    parts = _land(spark, tables_dir, "measurements_daily", "loaded_at", str(tmp_path / "parts"), parts=3)
+    stations, landing, state = read_stations(spark, tables_dir), str(tmp_path / "landing"), str(tmp_path / "audit")
+    early = jobs.cleaning_audit_stream(spark, _stage(parts, landing, 1), stations, state).collect()
+    source = _stage(parts, landing, 3)
+    audit = jobs.cleaning_audit_stream(spark, source, stations, state, files_per_trigger=1)
+    assert_rows_equal(audit, duck_query(tables_dir, compose("cleaning_audit"), audit.columns))
+    assert len(early) == audit.count() and early != audit.collect()
+    assert jobs.cleaning_audit_stream(spark, source, stations, state).collect() == audit.collect()
+
+
+# Three invented readings: the third moves the fences so that the second, kept before, is an outlier.
+def test_audit_stream_takes_a_reading_back(spark, tmp_path):
+    stations = spark.createDataFrame([(1, "a", None, "PL", "Poland", 50.0, 20.0, 1)], schemas.STATIONS)
+    land = lambda name, values: spark.createDataFrame(
+        [(dt.date(2024, 1, 1), 1, "a", None, "PL", "Poland", 50.0, 20.0, "no2", v, "µg/m³", dt.datetime(2024, 1, 2)) for v in values], schemas.MEASUREMENTS
+    ).coalesce(1).write.parquet(str(tmp_path / "landing" / name))
+    audit = lambda: {r.stage: r.rows for r in jobs.cleaning_audit_stream(spark, str(tmp_path / "landing/*/*.parquet"), stations, str(tmp_path / "state")).where("entity = 'readings'").collect()}
+    land("1", [10.0, 90.0, -1.0])
+    assert audit() == {"input": 3, "present": 3, "parameter": 3, "date_window": 3, "non_negative": 2, "physical_limit": 2, "iqr": 2, "valid_station": 2}
+    land("2", [10.0] * 9)
+    assert audit() == {"input": 12, "present": 12, "parameter": 12, "date_window": 12, "non_negative": 11, "physical_limit": 11, "iqr": 10, "valid_station": 10}
+
+
 def test_page_stream_equals_batch_download(spark, sf01, tmp_path):
     parts = _land(spark, sf01, "api_responses", "fetched_at", str(tmp_path / "parts"), parts=3)
     landing = str(tmp_path / "landing")
