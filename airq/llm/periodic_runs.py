@@ -142,7 +142,7 @@ def _rows(batch: pa.RecordBatch, found: dict[str, np.ndarray]) -> pa.RecordBatch
 def _search_texts(least_rounds: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            codes, offsets = word_symbols(batch.column("text"))
+            codes, _, offsets = word_symbols(batch.column("text"))
             found = fragments(codes, offsets, 1, len(codes), least_rounds)
             enough = found["high"] - found["low"] >= (least_rounds - 1) * found["period"]  # nothing can follow from another task
             yield _rows(batch, {name: column[enough] for name, column in found.items()})
@@ -155,7 +155,7 @@ def _cut(piece_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            codes, offsets = word_symbols(batch.column("text"))
+            codes, _, offsets = word_symbols(batch.column("text"))
             for row in range(batch.num_rows):
                 text = codes[offsets[row] : offsets[row + 1]]
                 low, high = 1, max(1, piece_words // 16)

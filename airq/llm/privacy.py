@@ -17,12 +17,12 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airq.llm.tables import row_key, stored
@@ -63,7 +63,7 @@ def entity_spans(text: str) -> list[tuple[int, int, int]]:
         done = domain.end() if domain else at + 1
         at = text.find("@", done)
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(digits := part.lstrip("0")) <= 3 and int(digits or 0) <= 255 for part in m[0].split(".")):
             found.append((m.start(), 1, m.end()))
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 12 and 12 <= len(digits := m[0].replace(" ", "").replace("-", "")) <= 19 and _passes_luhn(digits):
@@ -76,21 +76,27 @@ def entity_spans(text: str) -> list[tuple[int, int, int]]:
 
 def _contexts(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
     """The words around each entity, once for each entity, with the context they stand in as every other word of it."""
-    out, seen = [], set()
+    out, seen, free = [], set(), _outside([(start, end) for start, _, end in spans])
     for start, kind, end in spans:
         left, right = max(0, start - CONTEXT_CHARS), min(len(text), end + CONTEXT_CHARS)
         words = [m.span() for m in WORD.finditer(text, left, right)]
         before, after = [s for s in words if s[1] <= start][-CONTEXT_WORDS:][::-1], [s for s in words if s[0] >= end][:CONTEXT_WORDS]
         even, odd = (" ".join(text[a:b] for a, b in [*before[i::2], (start, end), *after[i::2]]) for i in (0, 1))
-        entity = f"{KINDS[kind]}:{text[start:end]}"
+        entity = _entity(text, start, kind, end)
         for a, b in before + after:
             term, a, b = _term(text, a, b)
-            if term and (entity, a) not in seen and not any(s < b and a < e for s, _, e in spans):
+            if term and (entity, a) not in seen and free(a, b):
                 seen.add((entity, a))
                 out.append({"entity": entity, "term": term, "even": even, "odd": odd})
     return out
 
 
+def _outside(spans: list[tuple[int, int]]) -> Callable[[int, int], bool]:
+    """A test whether a place overlaps none of the `spans`, which are in order of their starts."""
+    starts, ends = [start for start, _ in spans], list(accumulate((end for _, end in spans), max))
+    return lambda start, end: not ((before := bisect_left(starts, end)) and ends[before - 1] > start)
+
+
 def _term(text: str, start: int, end: int) -> tuple[str, int, int]:
     """A word without punctuation at its edges, in lower case, and its place."""
     word = text[start:end]
@@ -111,26 +117,27 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            entities, contexts, held = [], [], []
+            entities, contexts, mentioned, held = [], [], [], []
             for value in batch.column("text"):
                 text = value.as_py() or ""
                 spans = entity_spans(text)
                 entities.append([{"start": s, "kind": KINDS[k], "end": e} for s, k, e in spans])
                 contexts.append(_contexts(text, spans))
+                mentioned.append(list({_entity(text, *span) for span in spans}))
                 held.append(text if spans else None)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "row_key", "copy")), pa.array(entities, ENTITIES), pa.array(contexts, CONTEXTS), pa.array(held, pa.string())],
-                ["doc_id", "row_key", "copy", "entities", "contexts", "held"],
+                [*(batch.column(c) for c in ("doc_id", "row_key", "copy")), pa.array(entities, ENTITIES), pa.array(contexts, CONTEXTS), pa.array(mentioned, pa.list_(pa.string())), pa.array(held, pa.string())],
+                ["doc_id", "row_key", "copy", "entities", "contexts", "mentioned", "held"],
             )
 
     found = stored(texts.mapInArrow(
         extract,
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row_key bigint, copy bigint, entities array<struct<start:bigint,kind:string,end:bigint>>, "
-        "contexts array<struct<entity:string,term:string,even:string,odd:string>>, held string",
+        "contexts array<struct<entity:string,term:string,even:string,odd:string>>, mentioned array<string>, held string",
     ))
     disclosing = stored(disclosing_terms(texts, found.select("copy", F.inline("contexts")), found.select("copy").distinct().count()))
     holders = found.where("held is not null")
-    mentions = holders.select("row_key", F.explode(F.array_distinct(F.transform("entities", _entity))).alias("entity"))
+    mentions = holders.select("row_key", F.explode("mentioned").alias("entity"))
     places = holders.select("row_key", "entities", "held").mapInArrow(_places, "row_key bigint, term string, start bigint, end bigint")
     action = F.when(F.col("disclosure") >= REMOVE_FROM, "remove").otherwise("generalise")
     terms = (
@@ -145,18 +152,17 @@ ENTITIES = pa.list_(pa.struct({"start": pa.int64(), "kind": pa.string(), "end":
 CONTEXTS = pa.list_(pa.struct({"entity": pa.string(), "term": pa.string(), "even": pa.string(), "odd": pa.string()}))
 
 
-def _entity(span: Column) -> Column:
-    return F.concat(span["kind"], F.lit(":"), F.substring("held", span["start"].cast("int") + 1, (span["end"] - span["start"]).cast("int")))
+def _entity(text: str, start: int, kind: int, end: int) -> str:
+    return f"{KINDS[kind]}:{text[start:end]}"
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every word of the texts outside their entities, as a term with its place."""
     for batch in batches:
         for key, entities, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            taken = [(e["start"], e["end"]) for e in entities]
-            starts, ends = [s for s, _ in taken], list(accumulate((e for _, e in taken), max))
+            outside = _outside([(e["start"], e["end"]) for e in entities])
             terms = [_term(text, *m.span()) for m in WORD.finditer(text)]
-            free = [(t, a, b) for t, a, b in terms if t and not ((i := bisect_left(starts, b)) and ends[i - 1] > a)]
+            free = [(t, a, b) for t, a, b in terms if t and outside(a, b)]
             term, start, end = zip(*free, strict=True) if free else ((),) * 3
             yield pa.RecordBatch.from_arrays(
                 [pa.array([key] * len(free), pa.int64()), pa.array(term, pa.string()), pa.array(start, pa.int64()), pa.array(end, pa.int64())],

@@ -31,19 +31,44 @@ NULL_ID = -(2**63)
 #: Bits for the number of windows in a run and for the anchor's distance, so windows have fewer than 4,096 symbols.
 RUN_BITS = 12
 
-#: From a text column to the codes of its symbols and the offsets of its rows.
-Symbols = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+#: Symbols whose windows are looked at together: each takes over a hundred bytes of memory then.
+PIECE_SYMBOLS = 1 << 19
 
+#: From a text column to its symbols, the code of each kind of symbol (or none if symbols are codes), and the offsets of its rows.
+Symbols = Callable[[pa.Array], tuple[np.ndarray, np.ndarray | None, np.ndarray]]
 
-def word_symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+
+def word_symbols(texts: pa.Array) -> tuple[np.ndarray, None, np.ndarray]:
     data, offsets = text_bytes(texts)
     starts, ends, words = word_spans(data, offsets)
-    return word_hashes(data, starts, ends), words
+    return word_hashes(data, starts, ends), None, words
 
 
-def byte_symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def byte_symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data, offsets = text_bytes(texts)
-    return BYTE_CODE[data], offsets
+    return data, BYTE_CODE, offsets
+
+
+def codes_of(symbols: np.ndarray, kinds: np.ndarray | None) -> np.ndarray:
+    return symbols if kinds is None else kinds[symbols]
+
+
+def pieces(offsets: np.ndarray, window: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Rows together, and long rows in parts that hold each window once: (first row, start in it, offsets of the piece).
+
+    Parts are counted from a row's own start, so copies of a text are cut alike.
+    """
+    row, n = 0, len(offsets) - 1
+    while row < n:
+        last = max(row + 1, int(np.searchsorted(offsets, offsets[row] + PIECE_SYMBOLS, "right")) - 1)
+        length = int(offsets[row + 1] - offsets[row])
+        if length <= PIECE_SYMBOLS:
+            yield row, 0, offsets[row : last + 1]
+            row = last
+            continue
+        for start in range(0, max(1, length - window + 1), PIECE_SYMBOLS):
+            yield row, start, offsets[row] + np.array([start, min(length, start + PIECE_SYMBOLS + window - 1)])
+        row += 1
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -89,10 +114,13 @@ def repeated_runs(docs: DataFrame, symbols: Symbols, window: int, core: int) ->
     def find(columns: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
-                found = runs_of(*symbols(batch.column("text")), window, core)
-                row = pa.array(found["row"])
-                arrays = [batch.column(c).take(row) if c in DOCUMENT else pa.array(found[c]) for c in columns]
-                yield pa.RecordBatch.from_arrays(arrays, columns)
+                held, kinds, offsets = symbols(batch.column("text"))
+                for first, start, part in pieces(offsets, window):
+                    found = runs_of(codes_of(held[part[0] : part[-1]], kinds), part - part[0], window, core)
+                    found["run"] += start << 2 * RUN_BITS
+                    row = pa.array(first + found["row"])
+                    arrays = [batch.column(c).take(row) if c in DOCUMENT else pa.array(found[c]) for c in columns]
+                    yield pa.RecordBatch.from_arrays(arrays, columns)
 
         return run
 
@@ -118,8 +146,8 @@ def window_codes(packed_texts: DataFrame, spans: DataFrame, symbols: Symbols, wi
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in unpacked(batches):
-            codes, offsets = symbols(batch.column("text"))
-            prefix = prefix_hashes(codes)
+            held, kinds, offsets = symbols(batch.column("text"))
+            prefix = prefix_hashes(codes_of(held, kinds))
             runs = batch.column("spans")
             row = np.repeat(np.arange(batch.num_rows), runs.value_lengths().to_numpy())
             low, n = (runs.flatten().field(c).to_numpy() for c in ("start", "n"))
@@ -138,10 +166,10 @@ def by_document(spans: DataFrame, *columns: str | Column) -> DataFrame:
 
 def covered(length: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Flags of the positions that at least one span covers."""
-    change = np.zeros(length + 1, np.int64)
+    change = np.zeros(length + 1, np.int32)
     np.add.at(change, starts, 1)
     np.add.at(change, ends, -1)
-    return np.cumsum(change[:-1]) > 0
+    return np.cumsum(change[:-1], dtype=np.int32) > 0
 
 
 def original_id() -> Column:

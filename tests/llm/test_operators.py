@@ -87,6 +87,16 @@ def test_repeated_bytes(docs, texts, most_kinds, monkeypatch):
         assert bytes(row["kept"]) == bytes(b for b, flag in zip(text, gone, strict=True) if not flag)
 
 
+def test_one_very_long_text(spark):
+    rng = np.random.default_rng(6)
+    line = lambda n: rng.integers(97, 123, n, dtype=np.uint8).tobytes().decode()
+    passage, rest = line(700), line(20_000_000)
+    long = rest[:9_000_000] + passage + rest[9_000_000:] + rest[524_000:525_000]  # a repeat across the edge of two pieces
+    found = by_id(byte_dedup.remove_repeated_bytes(spark.createDataFrame([(1, long), (2, f"{passage}!")], "doc_id bigint, text string")))
+    assert (found[1]["n_bytes"], found[1]["n_removed"], found[1]["n_spans"]) == (20_001_700, 2_700, 3)
+    assert bytes(found[1]["kept"]).decode() == rest[:524_000] + rest[525_000:] and bytes(found[2]["kept"]) == b"!"
+
+
 def test_near_duplicates(docs, texts):
     lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
     sets = {}
@@ -135,6 +145,15 @@ def test_personal_data(spark):
     assert redacted[65]["text"] is None and redacted[66]["text"] == ""
 
 
+# Made-up digits and addresses, as a log might hold them.
+def test_personal_data_in_masses(spark):
+    zeros = "0" * 10_000
+    log = " ".join(f"user{i}@mail.example.org from 10.{i % 250}.0.{i % 99}" for i in range(25_000))
+    docs = spark.createDataFrame([(1, f"{zeros}1.1.1.1 {zeros}.0.0.300"), (2, log)], "doc_id bigint, text string")
+    found = by_id(privacy.find_personal_data(docs))
+    assert [(e["start"], e["end"]) for e in found[1]["entities"]] == [(0, 10_007)] and len(found[2]["entities"]) == 50_000
+
+
 # The names, addresses and texts in this test are invented.
 def test_disclosing_terms(spark):
     rng = random.Random(4)
