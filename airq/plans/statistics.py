@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airq.operators import episodes, nearest, preset, summaries, trends
+from airq.operators import areas, episodes, nearest, preset, summaries, trends
 from airq.plans.cleaning import clean_measurements, clean_measurements_v1, clean_stations
 from airq.sources.tables import read_country_config, read_measurements, read_preset_readings
 
@@ -162,3 +162,8 @@ def sensor_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_station_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's series beside that of the nearest other station with the same pollutant, to find faulty or misplaced ones."""
     return nearest.nearest_station_check(clean_measurements(spark, tables_dir), clean_stations(spark, tables_dir))
+
+
+def exceedance_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected areas whose stations exceed the WHO daily limit on the same day, across borders, to see how far smog reaches."""
+    return areas.exceedance_areas(clean_measurements(spark, tables_dir), clean_stations(spark, tables_dir))

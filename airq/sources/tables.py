@@ -53,7 +53,7 @@ def read_earlier_run(spark: SparkSession, path: str) -> DataFrame:
 
     Days come as dates in any session time zone, and NaN as NULL; texts and repeated rows stay as they are.
     """
-    return conform_measurements(parquet_scan(spark, path), keep_loaded_at=False)
+    return conform_measurements(_scan_with_nanoseconds(spark, path), keep_loaded_at=False)
 
 
 def _as_date(df: DataFrame, name: str) -> Column:

@@ -60,6 +60,7 @@ JOBS = {
     "explode_sensors": download.explode_sensors,
     "exceedance_station_days": statistics.exceedance_station_days,
     "nearest_station_check": statistics.nearest_station_check,
+    "exceedance_areas": statistics.exceedance_areas,
     "regular_daily_series": statistics.regular_daily_series,
     "like_for_like_trend": statistics.like_for_like_trend,
     "ppm_readings_converted": statistics.ppm_readings_converted,
