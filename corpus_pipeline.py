@@ -44,9 +44,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The training mix: each document with `copies`, how often it is taken; documents not taken go."""
-    mix = mixing.mix_sources(docs).where("copies > 0").groupBy("row_key").agg(F.max("copies").alias("copies"))
-    return docs.withColumn("row_key", row_key()).join(mix, "row_key").drop("row_key")
+    """The training mix: each document with `copies`, how often it is taken (in place of a column of that name); documents not taken go."""
+    mix = mixing.mix_sources(docs).where("copies > 0").groupBy(F.col("row_key").alias("_mixed_row")).agg(F.max("copies").alias("copies"))
+    return docs.drop("copies").withColumn("_mixed_row", row_key()).join(mix, "_mixed_row").drop("_mixed_row")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
