@@ -28,3 +28,12 @@ def test_pipeline(spark, tmp_path):
     assert set(kept[1]) - set(kept[2]) == {2}
     assert set(kept[2]) == set(kept[3]) and "[EMAIL]" in kept[3][3]
     assert all(row.copies in (1, 2, 3) for row in corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect())
+
+
+def test_mix_keeps_other_columns(spark):
+    rows = [(i, f"word {i} " * 5, None if i % 2 else "a", "mine", 9) for i in range(12)]
+    docs = spark.createDataFrame([*rows, rows[0], (None, None, None, "mine", 9)], "doc_id bigint, text string, source string, row_key string, copies int")
+    mixed = corpus_pipeline.mix_to_targets(spark, docs, "")
+    assert sorted(mixed.columns) == sorted(docs.columns)
+    assert all(row.row_key == "mine" and row.copies in (1, 2, 3) for row in mixed.collect())
+    assert corpus_pipeline.mix_to_targets(spark, docs.limit(0), "").count() == 0
