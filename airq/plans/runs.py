@@ -14,12 +14,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from airq.config import READING_COLUMNS, V1, V2, CleaningRules
-from airq.operators import audits, cleaning, features, summaries
+from airq.config import EUROPE, READING_COLUMNS, V1, V2, CleaningRules
+from airq.operators import audits, cleaning, features, ingest, summaries
 from airq.operators.enrich import enrich_readings
 from airq.session import cut_lineage, finish_run, new_run_dir
 from airq.sources import sinks
-from airq.sources.tables import read_measurements, read_profiles, read_stations
+from airq.sources.pages import decode_daily_values
+from airq.sources.tables import read_api_responses, read_country_config, read_measurements, read_profiles, read_stations, table_path
 
 BI_EXPORTS = ("stations_clean", "station_profiles_extended", "measurements_clean", "monthly_aggregates")
 
@@ -183,3 +184,25 @@ def bi_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     exports = export_bi_csv(tables, run, tuple(tables))
     finish_run(run, spark)
     return exports
+
+
+def full_run_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everything from landed API pages in one go: download tables, cleaning, profiles, exports; returns the monthly statistics.
+
+    Every qualifying station counts, each with its first listing.
+    """
+    pages, run = read_api_responses(spark, tables_dir), new_run_dir(spark, "full_run_from_pages")
+    listings = ingest.qualifying_stations(pages, read_country_config(spark, tables_dir), EUROPE)
+    first = F.min_by(F.struct(*[c for c in listings.columns if c != "location_id"]), F.struct(*ingest.RESPONSE_ORDER))
+    listings = cut_lineage(listings.groupBy("location_id").agg(first.alias("first")).select("location_id", "first.*"))
+    stations = ingest.ingest_stations(listings)
+    readings = ingest.denormalize_readings(decode_daily_values(pages), ingest.explode_sensors(listings, EUROPE), stations, EUROPE)
+
+    # Stored as a tables folder, which the cleaning run takes like any other; one listing a station, so the id serves as their order.
+    landed = f"{run}/download"
+    sinks.write_parquet(stations.withColumn("ingest_seq", F.col("location_id")), table_path(landed, "stations"))
+    readings = sinks.write_parquet(readings.withColumn("loaded_at", F.lit(None).cast("timestamp")), table_path(landed, "measurements_daily"))
+    sinks.write_parquet(features.raw_station_profiles(readings), table_path(landed, "station_profiles"))
+    monthly = preprocess_v2(spark, landed, f"{run}/clean")["monthly_aggregates"]
+    finish_run(run, spark)
+    return monthly

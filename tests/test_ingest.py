@@ -3,11 +3,14 @@
 import datetime as dt
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
-from airq.plans import download
+from airq import schemas
+from airq.plans import download, runs
+from airq.plans.reference_sql import compose
 from tests import brute_ingest as brute
-from tests.helpers import assert_rows_equal
+from tests.helpers import assert_rows_equal, duck_query
 
 SCALES = ["sf01", "odd"]
 
@@ -76,12 +79,26 @@ def test_sensor_inventory(spark, tables):
     assert_rows_equal(download.sensor_inventory(spark, tables), brute.sensor_inventory(tables))
 
 
+def test_full_run_from_pages(spark, sf01, tmp_path):
+    stations, _, readings = brute.download(sf01, "europe", brute.EUROPE_IDS, n=10**9)
+    assert len(stations) == len({st[0] for _, st in stations}) > 0
+    tables = {
+        "stations": spark.createDataFrame([(*st, st[0]) for _, st in stations], schemas.STATIONS),
+        "measurements_daily": spark.createDataFrame([(*r[:9], float(r[9]), r[10], None) for r in readings], schemas.MEASUREMENTS),
+    }
+    for name, frame in tables.items():
+        pq.write_table(frame.toArrow(), str(tmp_path / f"{name}.parquet"))
+    found = runs.full_run_from_pages(spark, sf01)
+    expected = duck_query(str(tmp_path), compose("monthly_exceedance"), found.columns)
+    assert found.count() > 0
+    assert_rows_equal(found, expected, tol=1.5e-4)
+
+
 def test_no_qualifying_station_gives_empty_typed_tables(spark, sf01, tmp_path):
     import shutil
 
     from pyspark.sql import functions as F
 
-    from airq import schemas
     from airq.sources.tables import table_path
 
     # A made-up configuration with no European country, over the real pages.
@@ -94,6 +111,8 @@ def test_no_qualifying_station_gives_empty_typed_tables(spark, sf01, tmp_path):
     assert out["measurements_daily"].count() == 0
     assert out["stations"].count() == 0
     assert out["measurements_daily"].schema.names == schemas.READINGS.names
+    monthly = runs.full_run_from_pages(spark, str(folder))
+    assert monthly.count() == 0 and "pct_above_who" in monthly.columns
 
 
 def plan_of(df) -> str:
