@@ -4,17 +4,17 @@ A document's shingles are dealt by hash into blocks, and the hashes in a block
 are combined by exclusive or: a parity sketch.  Shingles that two documents
 share cancel out, so each one that only one of them has changes one block at
 most, and the number of blocks that differ is a lower bound for the number of
-differing shingles.  Similar documents differ in few, so some blocks of theirs
-must be equal.  Documents that share a block meet, and their whole shingle sets
-are compared.  How many shingles may differ depends on the size, so each band
-of sizes has its own number of blocks.
+differing shingles.  Similar documents differ in at most a third of the smaller
+one's shingles.  With more filled blocks than that, some of theirs must be
+equal, and the smallest equal one is among the first few of both documents.
+Documents that share such a block meet, and their whole shingle sets are
+compared.  How many shingles may differ depends on the size, so each band of
+sizes has its own number of blocks.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,57 +23,48 @@ from pyspark.sql import functions as F
 
 from airq.llm.arrays import mixed, pack, ranges, shingles, slices, text_bytes, unpacked
 from airq.llm.components import connected_components
-from airq.llm.tables import stored
+from airq.llm.tables import row_key, stored
 
 SHINGLE_WORDS = 5
 #: Two documents are linked if 100 * intersection >= PERCENT * union.
 PERCENT = 75
-#: Equal blocks to be expected of a pair that just reaches the similarity, where fewer blocks than differences are used.
-EQUAL_BLOCKS = 12
 #: Bounds of what meets in one task: documents and shingles of one part of a family.
 PART_DOCUMENTS, PART_SHINGLES = 1_500, 1_000_000
 
 
-@cache
-def sketch_shape(band: int) -> tuple[int, int]:
-    """Blocks and seeds for sets of 2**band to 8/3 * 2**band shingles.
+def sketch_blocks(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, code) of blocks such that any two similar rows have one in common.
 
-    Any similar pair lies in one band, as the larger set has at most 4/3 of the
-    smaller one's size.  With more blocks than differing shingles an equal block
-    is certain; for large sets a smaller number leaves EQUAL_BLOCKS on average.
-    Small sets leave some blocks empty, which are no evidence, so they are dealt
-    more than once.
+    Band b takes rows of 2**b to 8/3 * 2**b shingles.  Any similar pair lies in
+    one band, as the larger set has at most 4/3 of the smaller one's size.  A row
+    gives its smallest block codes, one more than shingles may differ.  One whose
+    shingles fill too few blocks gives all of these and each single shingle too:
+    two such rows meet in a shingle, any other pair in a block.
     """
-    largest = 8 * 2**band // 3
-    differing = largest * 2 * (100 - PERCENT) // (100 + PERCENT)
-    blocks = 1
-    while blocks <= differing and blocks * math.exp(-differing / blocks) < EQUAL_BLOCKS:
-        blocks += 1
-    return blocks, 4 if largest <= 42 else 2 if largest <= 170 else 1
-
-
-def sketch_blocks(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(row, code) of every block that holds a shingle, in each band that a row's size falls in."""
     sizes = np.diff(offsets)
+    differing = sizes * (100 - PERCENT) // PERCENT
     top = np.frexp(np.maximum(sizes, 1))[1] - 1
-    rows, found = [], []
+    rows, found = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for shift in (0, 1):
         bands = top - shift
-        for band in np.unique(bands[(sizes > 0) & (bands >= 0) & (sizes <= 8 * np.exp2(bands) // 3)]):
-            own = np.flatnonzero((bands == band) & (sizes > 0) & (sizes <= 8 * 2 ** int(band) // 3))
-            blocks, seeds = sketch_shape(int(band))
-            member = codes[ranges(offsets[own], sizes[own])]
-            base = np.repeat(np.arange(len(own)) * blocks, sizes[own])
-            for seed in range(seeds):
-                dealt = mixed(member + np.uint64((seed + 1) << 50))
-                at = base + (dealt % np.uint64(blocks)).astype(np.int64)
-                parity = np.zeros(len(own) * blocks, np.uint64)
-                np.bitwise_xor.at(parity, at, mixed(dealt))
-                full = np.flatnonzero(parity)
-                label = np.uint64((int(band) * 8 + seed) << 40) + (full % blocks).astype(np.uint64)
-                rows.append(own[full // blocks])
-                found.append(mixed(parity[full] + mixed(label)))
-    return (np.concatenate(rows), np.concatenate(found)) if rows else (np.empty(0, np.int64), np.empty(0, np.uint64))
+        fitting = (sizes > 0) & (bands >= 0) & (3 * sizes <= 8 * np.exp2(bands))
+        for band in np.unique(bands[fitting]):
+            own = np.flatnonzero(fitting & (bands == band))
+            blocks = 4 * 2 ** int(band) // 3 + 1
+            dealt = mixed(codes[ranges(offsets[own], sizes[own])])
+            row = np.repeat(np.arange(len(own)), sizes[own])
+            parity = np.zeros(len(own) * blocks, np.uint64)
+            np.bitwise_xor.at(parity, row * blocks + (dealt % np.uint64(blocks)).astype(np.int64), mixed(dealt))
+            full = np.flatnonzero(parity)
+            holder, code = full // blocks, mixed(parity[full] + mixed(np.uint64(int(band) << 40) + (full % blocks).astype(np.uint64)))
+            order = np.lexsort((code, holder))
+            filled = np.bincount(holder, minlength=len(own))
+            rank = np.arange(len(order)) - np.repeat(np.cumsum(filled) - filled, filled)
+            first = order[rank <= differing[own][holder]]
+            single = (filled <= differing[own])[row]
+            rows += [own[holder[first]], own[row[single]]]
+            found += [code[first], dealt[single]]
+    return np.concatenate(rows), np.concatenate(found)
 
 
 def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -86,7 +77,7 @@ def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         _, offsets, sets = _sets(batch.column("text"))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("twin"), pa.array(np.diff(offsets)), pa.array(sets)], ["doc_id", "twin", "n_shingles", "shingle_set"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row_key"), pa.array(np.diff(offsets)), pa.array(sets)], ["doc_id", "row_key", "n_shingles", "shingle_set"])
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,15 +100,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     A document with fewer than five words has its whole word sequence as its
     only shingle.  Without words, or with a null text, it has none and is linked
     with nothing.  Equal shingle sets are looked at once, whatever their number.
+    A row without an id carries links like any other.  `row_key` names the row
+    and `group_key` its group, both never null.
     """
-    texts = docs.select("doc_id", F.hash("text").alias("twin"), "text")
-    rows = stored(texts.mapInArrow(_describe, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, twin int, n_shingles bigint, shingle_set bigint"))
-    edges = linked_sets(texts, rows)
+    texts = docs.select("doc_id", row_key().alias("row_key"), "text")
+    rows = stored(texts.mapInArrow(_describe, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row_key bigint, n_shingles bigint, shingle_set bigint"))
+    edges = linked_sets(texts.select("row_key", "text"), rows)
     roots = connected_components(edges).select(F.col("node").alias("shingle_set"), "root")
     labelled = rows.join(roots, "shingle_set", "left").withColumn("root", F.coalesce("root", "shingle_set"))
     smallest = labelled.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return labelled.join(smallest, "root", "left").select("doc_id", "n_shingles", component.alias("component_id"))
+    of_group = lambda group, own: F.when(F.col("n_shingles") > 0, F.col(group)).otherwise(F.col(own))
+    return labelled.join(smallest, "root", "left").select(
+        "doc_id", "n_shingles", of_group("component_id", "doc_id").alias("component_id"), "row_key", of_group("root", "row_key").alias("group_key")
+    )
 
 
 def linked_sets(texts: DataFrame, rows: DataFrame) -> DataFrame:
@@ -127,10 +122,10 @@ def linked_sets(texts: DataFrame, rows: DataFrame) -> DataFrame:
     meeting = blocks.withColumn("family", F.min("shingle_set").over(same)).withColumn("last", F.max("shingle_set").over(same))
     families = stored(meeting.where("family < last").select("family", "shingle_set").distinct())
 
-    chosen = rows.groupBy("shingle_set").agg(F.min(F.struct("doc_id", "twin")).alias("at"), F.first("n_shingles").alias("n_shingles"))
-    needed = stored(chosen.join(families.select("shingle_set").distinct(), "shingle_set", "left_semi").select("shingle_set", "at.doc_id", "at.twin", "n_shingles"))
-    packed_texts = texts.mapInArrow(pack, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, twin int, packed binary")
-    sets = packed_texts.join(needed.select("doc_id", "twin").distinct(), ["doc_id", "twin"], "left_semi").select("packed").mapInArrow(_members, "shingle_set bigint, shingles array<bigint>").dropDuplicates(["shingle_set"])
+    chosen = rows.groupBy("shingle_set").agg(F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"))
+    needed = stored(chosen.join(families.select("shingle_set").distinct(), "shingle_set", "left_semi"))
+    packed_texts = texts.mapInArrow(pack, "row_key bigint, packed binary")
+    sets = packed_texts.join(needed.select("row_key"), "row_key", "left_semi").select("packed").mapInArrow(_members, "shingle_set bigint, shingles array<bigint>").dropDuplicates(["shingle_set"])
 
     # A large family is cut into parts, and every two parts meet in a task of their own.
     sized = families.join(needed.select("shingle_set", "n_shingles"), "shingle_set")
@@ -149,7 +144,7 @@ def shared_counts(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     row, codes = row[order], codes[order]
     first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
     times = np.diff(np.append(first, len(codes)))
-    shared = np.zeros((m, m), np.float32)
+    shared = np.zeros((m, m), np.int32)
     for n in range(2, 7):
         sets = row[first[times == n][:, None] + np.arange(n)]
         for i in range(n):
@@ -159,7 +154,7 @@ def shared_counts(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     for part in np.array_split(common, len(common) // 1024 + 1):
         matrix = np.zeros((m, len(part)), np.float32)
         matrix[row[ranges(first[part], times[part])], np.repeat(np.arange(len(part)), times[part])] = 1
-        shared += np.tril(matrix @ matrix.T, -1)
+        shared += np.tril(matrix @ matrix.T, -1).astype(np.int32)
     return shared + shared.T
 
 
@@ -167,7 +162,7 @@ def _links(table: pa.Table) -> pa.Table:
     lists = table["shingles"].combine_chunks()
     offsets = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
     shared, size = shared_counts(lists.flatten().to_numpy(), offsets), np.diff(offsets)
-    linked = 100 * shared >= PERCENT * (size[:, None] + size[None, :] - shared)
+    linked = (100 + PERCENT) * shared.astype(np.int64) >= PERCENT * (size[:, None] + size[None, :])
     np.fill_diagonal(linked, True)
     label = np.arange(len(size))
     while True:

@@ -72,7 +72,7 @@ def byte_dedup_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shingles of every document and the group of near duplicates it belongs to."""
-    return jaccard_join.near_duplicates(read_documents(spark, tables_dir))
+    return jaccard_join.near_duplicates(read_documents(spark, tables_dir)).drop("row_key", "group_key")
 
 
 def text_likelihoods(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:

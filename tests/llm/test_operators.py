@@ -115,12 +115,28 @@ def test_near_duplicates(docs, texts):
 
 def test_sketches_of_similar_sets_share_a_block():
     rng = np.random.default_rng(3)
-    for size in (4, 7, 20, 50, 150, 400, 2000):
-        for _ in range(30):
-            most = 2 * size // 7 // 2  # shingles that either set has alone when the similarity is just reached
-            codes = rng.integers(1, 1 << 48, size + most, dtype=np.uint64)
-            row, block = jaccard_join.sketch_blocks(np.concatenate([codes[:size], codes[most:]]), np.array([0, size, 2 * size]))
-            assert set(block[row == 0]) & set(block[row == 1])
+    for size in (*range(3, 24), 50, 150, 400, 2000):
+        for larger in {size, size + size // 6, size + size // 3}:
+            alone = (size + larger) // 7  # shingles that only one of them has when the similarity is just reached
+            shared = (size + larger - alone + 1) // 2
+            pairs = 400 if size < 24 else 20
+            sets = []
+            for _ in range(pairs):
+                codes = rng.integers(1, 1 << 48, size + larger - shared, dtype=np.uint64)
+                sets += [codes[:size], codes[size - shared :]]
+            row, block = jaccard_join.sketch_blocks(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+            blocks = [set() for _ in sets]
+            for r, b in zip(row.tolist(), block.tolist(), strict=True):
+                blocks[r].add(b)
+            assert all(blocks[i] & blocks[i + 1] for i in range(0, len(sets), 2))
+
+
+def test_rows_without_id_carry_links(spark):
+    words = [f"w{i}" for i in range(104)]
+    chain = [(5, words[:80]), (None, words[8:88]), (7, words[16:96]), (9, words[40:104])]  # only neighbours are alike
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in chain], "doc_id bigint, text string")
+    copied = docs.unionByName(spark.createDataFrame([(None, " ".join(chain[0][1]))], docs.schema))
+    assert {row.doc_id: row.component_id for row in jaccard_join.near_duplicates(copied).collect()} == {5: 5, None: 5, 7: 5, 9: 9}
 
 
 def test_components(spark):
