@@ -14,8 +14,9 @@ from __future__ import annotations
 import math
 import sys
 import unicodedata
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
@@ -24,14 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airq.llm.arrays import SEPARATOR, mixed, prefix_hashes, ranges, slices, span_hashes, word_spans
+from airq.llm.tables import stored
 
 #: Share of an item's weights that a passage must reach.
 THRESHOLD = 0.5
 K1, B = 1.2, 0.75
-#: A passage has at least so many words and twice as many as the longest item; passages overlap by half.
+#: Passages overlap by half.  For items of up to half as many words they have this length; it doubles until an item fits.
 PASSAGE_WORDS = 200
 BLOCK_ITEMS = 16
-#: Items in one index, which goes to every task; more items are handled in several passes.
+#: Items in one index, which goes to every task; more items are handled in several passes, with the same result.
 INDEX_ITEMS = 50_000
 #: The last words of an item count as its answer.
 ANSWER_SHARE = 0.25
@@ -78,23 +80,30 @@ def _parts(words: np.ndarray) -> list[tuple[int, np.ndarray]]:
     return [(width, _runs(part, width)) for part in parts for width in [min(3, len(part))]]
 
 
+@dataclass(frozen=True)
+class ItemStatistics:
+    """What BM25 needs to know of all items: their number, mean length, and how many hold each word."""
+
+    n_items: int
+    mean_words: float
+    spread: dict[int, int]
+
+
 class BlockMaxIndex:
-    """Normalised BM25 weights of the words of some items, with the largest of each block of items."""
+    """Normalised BM25 weights of the words of some items, with the largest of each block of items.
+
+    All of its items are looked for in passages of twice `stride` words.
+    """
 
-    def __init__(self, ids: list, texts: pa.Array) -> None:
-        codes, offsets, sizes = _tokens(texts)
-        items = [codes[a:b] for a, b in zip(offsets, offsets[1:], strict=False)]
+    def __init__(self, ids: list, items: list[np.ndarray], lengths: dict[int, int], known: ItemStatistics, stride: int) -> None:
         counts = [Counter(words.tolist()) for words in items]
-        spread = Counter(word for count in counts for word in count)
-        length = dict(zip(codes.tolist(), sizes.tolist(), strict=True))
-        mean = max(1.0, len(codes) / max(1, len(items)))
-        self.ids, self.terms = ids, np.array(sorted(spread), np.uint64)
-        self.stride = max(PASSAGE_WORDS // 2, max(map(len, items), default=0))
+        n_items, mean, spread, length = known.n_items, known.mean_words, known.spread, lengths
+        self.ids, self.terms, self.stride = ids, np.array(sorted({word for count in counts for word in count}), np.uint64), stride
         term_of = {word: i for i, word in enumerate(self.terms.tolist())}
         postings, essential = [], []
         for item, count in enumerate(counts):
             damp = K1 * (1 - B + B * len(items[item]) / mean)
-            weight = {w: math.log(1 + (len(items) - spread[w] + 0.5) / (spread[w] + 0.5)) * n * (K1 + 1) / (n + damp) for w, n in count.items()}
+            weight = {w: math.log(1 + (n_items - spread[w] + 0.5) / (spread[w] + 0.5)) * n * (K1 + 1) / (n + damp) for w, n in count.items()}
             total, common = sum(weight.values()), 0.0
             # Short words are the commonest in any text, so they go first and leave the long ones as essential.
             for word in sorted(weight, key=lambda w: (length[w], -spread[w], w)):
@@ -162,28 +171,59 @@ class BlockMaxIndex:
                 yield int(owner[p]), int(start[p] - offsets[owner[p]]), item, float(score[i]), question, answer
 
 
+def build_indexes(ids: list, texts: pa.Array, known: ItemStatistics) -> list[BlockMaxIndex]:
+    """One index for each passage length that the items need, so that none depends on how long others are."""
+    codes, offsets, sizes = _tokens(texts)
+    lengths = dict(zip(codes.tolist(), sizes.tolist(), strict=True))
+    groups = defaultdict(list)
+    for i, n in enumerate(np.diff(offsets).tolist()):
+        stride = PASSAGE_WORDS // 2
+        while stride < n:
+            stride *= 2
+        groups[stride].append(i)
+    return [BlockMaxIndex([ids[i] for i in some], [codes[offsets[i] : offsets[i + 1]] for i in some], lengths, known, stride) for stride, some in sorted(groups.items())]
+
+
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(turn, word, times) for every different word of every item; each item also gives a row without a word that counts all of its words."""
+    for batch in slices(batches):
+        codes, offsets, _ = _tokens(batch.column("text"))
+        for turn, first, last in zip(batch.column("turn").to_pylist(), offsets, offsets[1:], strict=False):
+            words = np.unique(codes[first:last]).view(np.int64)
+            times = pa.array([last - first, *[1] * len(words)], pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array([turn] * len(times), pa.int64()), pa.concat_arrays([pa.nulls(1, pa.int64()), pa.array(words)]), times], ["turn", "word", "times"])
+
+
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """`doc_id`, `item_id`, `score`, overlaps and `first_word` of the best passage, for every item that a document holds.
 
     Null and empty texts and items are never found.  Repeated items are found
-    one by one; rows with equal document ids give one row for each item.
+    one by one; rows with equal document ids give one row for each item.  Other
+    items matter to an item only through the word frequencies taken over all.
     """
     items = items.select("item_id", "text").where("trim(text) != ''")
-    passes = -(-items.count() // INDEX_ITEMS)
+    passes = max(1, -(-items.count() // INDEX_ITEMS))
+    items = items.withColumn("turn", F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)))
+    words = stored(items.select("turn", "text").mapInArrow(_item_words, "turn bigint, word bigint, times bigint"))
+    n_items, n_words = words.where("word IS NULL").agg(F.count("*"), F.coalesce(F.sum("times"), F.lit(0))).first()
+    spread = words.where("word IS NOT NULL").groupBy("word").agg(F.count("*").alias("spread"))
     id_types = docs.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()
     schema = "doc_id {}, item_id {}, score double, question_overlap double, answer_overlap double, first_word bigint".format(*id_types)
     found = docs.sparkSession.createDataFrame([], schema)
     for turn in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == turn).orderBy("item_id").toArrow()
-        sent = docs.sparkSession.sparkContext.broadcast((part["item_id"].to_pylist(), part["text"].combine_chunks()))
+        part = items.where(F.col("turn") == turn).orderBy("item_id").toArrow()
+        own = spread.join(words.where(F.col("turn") == turn).select("word").distinct(), "word", "left_semi").toArrow()
+        known = ItemStatistics(n_items, n_words / max(1, n_items), dict(zip(own["word"].to_numpy().view(np.uint64).tolist(), own["spread"].to_pylist(), strict=True)))
+        sent = docs.sparkSession.sparkContext.broadcast((part["item_id"].to_pylist(), part["text"].combine_chunks(), known))
 
         def search(batches: Iterator[pa.RecordBatch], sent=sent, id_type=part.schema.field("item_id").type) -> Iterator[pa.RecordBatch]:
-            index = BlockMaxIndex(*sent.value)
+            indexes = build_indexes(*sent.value)
             for batch in slices(batches):
-                hits = list(index.search(*_tokens(batch.column("text"))[:2]))
+                codes, offsets, _ = _tokens(batch.column("text"))
+                hits = [(row, word, index.ids[item], *rest) for index in indexes for row, word, item, *rest in index.search(codes, offsets)]
                 row, word, item, score, question, answer = zip(*hits, strict=True) if hits else ((),) * 6
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array([index.ids[i] for i in item], id_type), *(pa.array(x, pa.float64()) for x in (score, question, answer)), pa.array(word, pa.int64())],
+                    [batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array(item, id_type), *(pa.array(x, pa.float64()) for x in (score, question, answer)), pa.array(word, pa.int64())],
                     ["doc_id", "item_id", "score", "question_overlap", "answer_overlap", "first_word"],
                 )
 
