@@ -1,16 +1,19 @@
 """Mixing sources to target weights by entropy balancing.
 
-Every source has a target in tokens.  Among all document rates that meet the
-targets, the wanted ones stay closest to the documents as they are (least
-relative entropy, measured per token).  The dual of that problem is convex with
-one multiplier for each source; its solution tilts a document's rate by the
-exponential of its source's multiplier.  Rates are then rounded into whole
-copies so that each source's tokens come out near its target.  All work is
+Every source has a target in words.  Among all document rates that meet the
+targets, the wanted ones stay closest to taking each document once (least
+relative entropy over the documents).  The dual of that problem is convex with
+one multiplier for each source; its solution tilts the rate of a document to
+exp(multiplier * size), up to the most copies allowed.  Newton steps find the
+multipliers from sums over all documents.  Rates are then rounded into whole
+copies so that each source's words come out near its target.  All work is
 DataFrame expressions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,11 +22,12 @@ from airq.llm.tables import row_key, stored
 WEIGHTS = (1, 2, 3)
 #: No document is taken more often than this.
 MOST_COPIES = 3
-NEWTON_STEPS = 60
-#: Groups of documents, by hash, whose sums are compared with what a source still lacks.
+#: Newton steps end once every source is within this share of its target, or after so many.
+CLOSE_ENOUGH, NEWTON_STEPS = 1e-6, 60
+#: Groups of documents, by their turn in rounding up, whose sums are compared with what a source still lacks.
 BINS = 4096
-#: Single documents picked at the end to close the gap between a source and its target.
-CLOSING_PICKS = 4
+#: Documents of each source and size class (a factor of 2) from which the last ones are picked to close the gap to the target.
+CLOSING_CHOICE = 8
 
 
 def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
@@ -47,11 +51,78 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, most:
     )
 
 
-def tilted_rate(size: Column, target: Column) -> Column:
-    """exp(multiplier) where the multiplier solves size * exp(multiplier) = target, by Newton's method on the dual."""
-    step = lambda at, _: at - (size * F.exp(at) - target) / (size * F.exp(at))
-    multiplier = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0), step)
-    return F.when((size > 0) & (target > 0), F.exp(multiplier)).otherwise(0.0)
+def tilted_rate(most: int) -> Column:
+    """Rate of a document of `size` words in a source with multiplier `tilt`; a source at its limit has none.  Without words it is 1."""
+    return F.when(F.col("size") == 0, 1.0).when(F.col("tilt").isNull(), float(most)).otherwise(F.least(F.lit(float(most)), F.exp(F.col("tilt") * F.col("size"))))
+
+
+def source_tilts(rows: DataFrame, sources: DataFrame, most: int = MOST_COPIES) -> DataFrame:
+    """Add `tilt` to the sources: the multiplier at which their documents' tilted rates meet the target.
+
+    `rows` has `source` and `size` per document.  Documents of equal size share a
+    rate, so each step sums over the sizes of a source and their counts.  The
+    solution lies between 0 and the multiplier that brings the smallest document
+    to the overall rate; a step that leaves what is still possible halves it
+    instead.  Sums are whole numbers, so their order does not matter.
+    """
+    sizes = stored(rows.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n")))
+    overall = F.log(F.col("target") / F.col("source_size"))
+    smallest = sizes.groupBy("source").agg(F.min("size").alias("smallest"))
+    at_limit = F.col("target") >= most * F.col("source_size") * (1 - CLOSE_ENOUGH)
+    state = sources.where(~at_limit).join(smallest, "source").withColumn("bound", overall / F.col("smallest"))
+    state = stored(state.select("source", "target", F.least(F.lit(0.0), "bound").alias("low"), F.greatest(F.lit(0.0), "bound").alias("high"), F.lit(0.0).alias("tilt")))
+    words = F.col("n") * F.col("size") * tilted_rate(most)
+    whole = lambda x: F.sum(F.round(x).cast("decimal(28,0)")).cast("double")
+    for _ in range(NEWTON_STEPS):
+        slope = F.when(F.col("tilt") * F.col("size") < math.log(most), words * F.col("size")).otherwise(0.0)
+        sums = sizes.join(state, "source").groupBy("source").agg(whole(words * 1024).alias("reached"), whole(slope * 1024).alias("slope"))
+        step = state.join(sums, "source").withColumn("gap", F.col("reached") / 1024 - F.col("target"))
+        step = step.withColumn("low", F.when(F.col("gap") < 0, F.col("tilt")).otherwise(F.col("low"))).withColumn("high", F.when(F.col("gap") > 0, F.col("tilt")).otherwise(F.col("high")))
+        newton = F.col("tilt") - F.when(F.col("slope") > 0, F.col("gap") * 1024 / F.col("slope"))
+        inside = (newton > F.col("low")) & (newton < F.col("high"))
+        done = F.abs("gap") <= F.greatest(F.lit(0.5), CLOSE_ENOUGH * F.col("target"))
+        tilt = F.when(done, F.col("tilt")).when(inside, newton).otherwise((F.col("low") + F.col("high")) / 2)
+        state = stored(step.select("source", "target", "low", "high", tilt.alias("tilt"), done.alias("done")))
+        if state.where("NOT done").isEmpty():
+            break
+        state = state.drop("done")
+    return sources.join(state.select("source", "tilt"), "source", "left")
+
+
+def _first_in_turn(rows: DataFrame, room: DataFrame) -> DataFrame:
+    """`row` of the documents that fit into their source's `room` when they come in order of `bin`.
+
+    Whole bins first, then part of the bin that holds the boundary, so that a
+    source with many documents is spread and only those of one bin are sorted.
+    """
+    order = Window.partitionBy("source").orderBy("bin")
+    bins = rows.groupBy("source", "bin").agg(F.sum("size").alias("bin_size"))
+    bins = bins.withColumn("before", F.sum("bin_size").over(order) - F.col("bin_size")).join(room, "source").where("before <= room")
+    bins = stored(bins.select("source", "bin", (F.col("room") - F.col("before")).alias("left"), (F.col("before") + F.col("bin_size") <= F.col("room")).alias("all")))
+    running = F.sum("size").over(Window.partitionBy("source").orderBy("row_key", "row").rowsBetween(Window.unboundedPreceding, 0))
+    split = rows.join(bins.where("NOT all"), ["source", "bin"]).withColumn("running", running).where("running <= left")
+    return rows.join(bins.where("all"), ["source", "bin"]).select("row").unionByName(split.select("row"))
+
+
+def _closing_picks(rows: DataFrame, room: DataFrame) -> DataFrame:
+    """`row` of a few documents per source that fill `room`, the largest that fit first; the last may overshoot if that is nearer."""
+    size_class = Window.partitionBy("source", F.floor(F.log2("size"))).orderBy("size", "row_key", "row")
+    some = rows.withColumn("place", F.row_number().over(size_class)).where(F.col("place") <= CLOSING_CHOICE)
+    choice = some.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("size", "row_key", "row")), asc=False).alias("choice")).join(room, "source")
+    none = F.slice("choice", 1, 0)
+    start = F.struct(F.col("room").alias("room"), none.alias("taken"), none.alias("rest"))
+
+    def take(state: Column, doc: Column) -> Column:
+        fits, one = doc["size"] <= state["room"], F.array(doc)
+        return F.struct(
+            F.when(fits, state["room"] - doc["size"]).otherwise(state["room"]).alias("room"),
+            F.when(fits, F.concat(state["taken"], one)).otherwise(state["taken"]).alias("taken"),
+            F.when(fits, state["rest"]).otherwise(F.concat(state["rest"], one)).alias("rest"),
+        )
+
+    picks = choice.select(F.aggregate("choice", start, take).alias("picks")).select("picks.*")
+    nearer = F.slice(F.array_sort(F.filter("rest", lambda doc: doc["size"] < 2 * F.col("room"))), 1, 1)
+    return picks.select(F.explode(F.concat("taken", nearer)).alias("doc")).select("doc.row")
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
@@ -59,44 +130,32 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
 
     A null text has no words, and a null source is a source of its own, the last.
     Documents get the whole copies that their rate holds; the rest of a source's
-    target is met by one more copy of documents in hash order, then of a few
-    documents whose sizes fit what is still missing best.  Reruns agree.
+    target is met by one more copy of documents, those first whose rate's fraction
+    most exceeds a number drawn from their hash, then of a few documents whose
+    sizes fit what is still missing best.  Reruns agree.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     source = F.struct(F.col("source").isNull().alias("unnamed"), F.coalesce("source", F.lit("")).alias("name"))
     rows = stored(docs.select("doc_id", row_key().alias("row_key"), source.alias("source"), size.alias("size")).withColumn("row", F.monotonically_increasing_id()))
     sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
-    rate = F.least(F.lit(float(most)), tilted_rate(F.col("source_size").cast("double"), F.col("target")))
-    whole = F.floor(rate + 1e-9)
-    sources = stored(sources.withColumn("whole", whole).withColumn("lacking", F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size"))))
+    sources = stored(source_tilts(rows, stored(sources), most))
+    rated = rows.join(sources.select("source", "tilt"), "source").withColumn("rate", tilted_rate(most)).withColumn("whole", F.floor(F.col("rate") + 1e-9))
+    drawn = F.pmod(F.xxhash64("row_key"), F.lit(1 << 20)) / float(1 << 20)
+    turn = (drawn - (F.col("rate") - F.col("whole")) + 1) / 2
+    binned = stored(rated.select(*rows.columns, "whole", F.least(F.lit(BINS - 1), F.floor(turn * BINS)).alias("bin")))
+    held = binned.groupBy("source").agg(F.sum(F.col("whole") * F.col("size")).alias("held"))
+    sources = stored(sources.drop("tilt").join(held, "source").withColumn("lacking", F.greatest(F.lit(0.0), F.col("target") - F.col("held"))).drop("held"))
 
-    # One more copy of a hash-ordered part of each source: whole bins first, then part of the bin that holds the boundary.
-    binned = rows.withColumn("bin", F.pmod("row_key", F.lit(BINS)))
-    order = Window.partitionBy("source").orderBy("bin")
-    bins = binned.groupBy("source", "bin").agg(F.sum("size").alias("bin_size"))
-    bins = bins.withColumn("before", F.sum("bin_size").over(order) - F.col("bin_size")).join(sources.select("source", "lacking"), "source")
-    edge = bins.where((F.col("before") <= F.col("lacking")) & (F.col("before") + F.col("bin_size") > F.col("lacking")))
-    edge = edge.select("source", F.col("bin").alias("edge"), (F.col("lacking") - F.col("before")).alias("room"))
-    edge = stored(edge)
-    placed = binned.join(stored(sources.join(edge, "source", "left")), "source")
-    # By source and bin, so that a source with many documents is spread and only those in its boundary bin meet.
-    inside = binned.join(edge.withColumnRenamed("edge", "bin"), ["source", "bin"])
-    running = F.sum("size").over(Window.partitionBy("source").orderBy("row_key", "row").rowsBetween(Window.unboundedPreceding, 0))
-    taken_inside = inside.withColumn("running", running).where("running <= room").select("row", F.lit(True).alias("within"))
-    once_more = (F.col("lacking") > 0) & (F.col("edge").isNull() | (F.col("bin") < F.col("edge")) | F.col("within").isNotNull())
-    chosen = stored(placed.join(taken_inside, "row", "left").withColumn("more", once_more.cast("long")).drop("edge", "room", "within", "bin"))
-
-    for left in reversed(range(CLOSING_PICKS)):
-        got = F.sum((F.col("more") * F.col("size")))
-        missing = chosen.groupBy("source", "lacking").agg(got.alias("got")).select("source", (F.col("lacking") - F.col("got")).alias("missing"))
-        miss = F.abs(F.col("size") - F.col("missing"))
-        fits = F.col("size") <= F.col("missing") if left else miss < F.col("missing")  # only the last pick may overshoot
-        best = (
-            chosen.where("more = 0 AND size > 0 AND lacking > 0").join(missing, "source").where(fits)
-            .groupBy("source").agg(F.min_by("row", F.struct(miss, "row_key", "row")).alias("row")).select("row", F.lit(1).alias("best"))
-        )
-        chosen = chosen.join(best, "row", "left").withColumn("more", F.col("more") + F.coalesce("best", F.lit(0))).drop("best")
+    chosen = binned.withColumn("more", F.lit(0))
+    for pick in (_first_in_turn, _first_in_turn, _closing_picks):
+        got = chosen.groupBy("source").agg(F.sum(F.col("more") * F.col("size")).alias("got"))
+        room = stored(sources.join(got, "source").select("source", (F.col("lacking") - F.col("got")).alias("room")).where("room > 0"))
+        rest = chosen.where((F.col("whole") < most) & (F.col("more") == 0) & (F.col("size") > 0))
+        if pick is _first_in_turn:  # a document that is too large would end the turn of all behind it
+            rest = rest.join(room, "source").where("size <= room").drop("room")
+        picked = pick(rest, room).withColumn("picked", F.lit(1))
+        chosen = stored(chosen.join(picked, "row", "left").withColumn("more", F.col("more") + F.coalesce("picked", F.lit(0))).drop("picked"))
     copies = (F.col("whole") + F.col("more")).cast("long")
-    return chosen.withColumn("copies", copies).select(
+    return chosen.join(sources, "source").withColumn("copies", copies).select(
         "doc_id", "row_key", "size", F.col("source_size").cast("long"), "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
     )

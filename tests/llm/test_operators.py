@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from airq.llm import (
     byte_dedup, decontamination, fingerprints, jaccard_join, language_model, mixing, neighbours, passage_dedup, privacy, quality,
@@ -198,6 +199,30 @@ def test_mix(docs, texts):
     assert by_id(mixing.mix_sources(docs.repartition(5))) == found
 
 
+def test_mix_meets_targets_with_tilted_rates(spark):
+    rng = random.Random(8)
+    sizes = {name: [rng.choice([5, 40, 200, 900]) + rng.randint(0, 30) for _ in range(300)] + [30_000] * (name == "b") for name in "abcd"}
+    sizes["tiny"] = [7, 9]
+    docs = spark.createDataFrame([(i, "w " * n, name) for i, (name, n) in enumerate((name, n) for name, some in sizes.items() for n in some)], "doc_id bigint, text string, source string")
+    rows = docs.select("source", (F.length("text") / 2).cast("long").alias("size"))
+    sources = mixing.source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")))
+    for row in mixing.source_tilts(rows, sources).collect():
+        total = lambda tilt, some=sizes[row.source]: sum(n * min(3.0, math.exp(min(9, tilt * n))) for n in some)
+        if row.tilt is None:
+            assert row.target == pytest.approx(3 * sum(sizes[row.source]))
+            continue
+        low, high = -5.0, 5.0 / min(sizes[row.source])
+        for _ in range(200):
+            low, high = ((low + high) / 2, high) if total((low + high) / 2) < row.target else (low, (low + high) / 2)
+        assert total(row.tilt) == pytest.approx(row.target, rel=1e-5, abs=1) and row.tilt == pytest.approx(low, rel=1e-2, abs=1e-7)
+    taken, target = Counter(), {}
+    names = [name for name, some in sizes.items() for _ in some]
+    for row, source in zip(sorted(mixing.mix_sources(docs).collect()), names, strict=True):
+        taken[source] += row["taken"]
+        target[source] = row["target"]
+    assert all(taken[name] == pytest.approx(target[name], abs=10) for name in sizes)
+
+
 def test_limited_targets_pass_their_excess_on(spark):
     sources = spark.createDataFrame([("a", 10), ("b", 1), ("c", 89)], "source string, source_size long")
     found = {row.source: row.target for row in mixing.source_targets(sources).collect()}
@@ -231,6 +256,24 @@ def test_leaks_of_short_items(spark):
     assert {(row.doc_id, row.item_id) for row in found.collect()} == {(1, 1), (1, 4), (2, 2), (3, 3), (6, 4), (7, 4)}
 
 
+def test_leaks_do_not_depend_on_other_items_or_passes(spark, monkeypatch):
+    rng = random.Random(9)
+    say = lambda n: " ".join(f"w{rng.randint(1, 3000)}" for _ in range(n))
+    items = [(i, say(rng.choice([6, 15, 40, 130]))) for i in range(40)]
+    whole = [(i, f"{say(230)} {text} {say(90)}") for i, text in items]
+    split = [(100 + i, f"{say(150)} {text[: len(text) // 2]} {say(60)} {text[len(text) // 2 :]} {say(90)}") for i, text in items]
+    docs = spark.createDataFrame([*whole, *split], "doc_id bigint, text string")
+    leaks = lambda some: {tuple(row) for row in decontamination.find_leaks(docs, spark.createDataFrame(some, "item_id int, text string")).collect()}
+    found = leaks(items)
+    assert {(i, i) for i, _ in items} <= {row[:2] for row in found}
+    unrelated = (99, " ".join(f"other{i}" for i in range(900)))
+    assert {row[:2] for row in leaks([*items, unrelated])} == {row[:2] for row in found}
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", 15)
+    same = leaks(items)
+    assert {row[:2] for row in same} == {row[:2] for row in found}
+    assert sorted(row[2] for row in same) == pytest.approx(sorted(row[2] for row in found))
+
+
 def test_quality_of_held_out_rows(spark):
     rng = random.Random(2)
     good = lambda: " ".join(rng.choice(["sun", "moon", "river", "stone", "walks", "over"]) + str(rng.randint(1, 9)) * (rng.random() < 0.1) for _ in range(60))
@@ -313,7 +356,8 @@ def test_empty_tables(docs):
     results = [
         passage_dedup.remove_repeated_passages(empty), byte_dedup.remove_repeated_bytes(empty), jaccard_join.near_duplicates(empty), mixing.mix_sources(empty),
         privacy.find_personal_data(empty), token_counts.token_counts(empty, []), language_model.score_texts(empty, empty["doc_id"] > 0, ["a"], np.zeros(1)),
-        quality.document_statistics(empty), neighbours.with_next(empty, None, "doc_id bigint"),
+        quality.document_statistics(empty), decontamination.find_leaks(empty, empty.selectExpr("doc_id AS item_id", "text")),
+        decontamination.find_leaks(docs, empty.selectExpr("doc_id AS item_id", "text")), neighbours.with_next(empty, None, "doc_id bigint"),
     ]
     assert [frame.count() for frame in results] == [0] * len(results)
 
