@@ -18,27 +18,35 @@ from airq.llm.tables import checkpoint_folder, read_documents, row_key, stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier, learnt from all labels, rejects."""
+    """Drop documents that the quality classifier, learnt from all labels, rejects.  Repeated rows, and ones without id or text, are judged like others."""
     statistics = stored(quality.document_statistics(docs))
     model = quality.fit_quality(statistics, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     return quality.keep_scored(docs, model, QUALITY_CUT)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates; texts without words all stay."""
+    """Keep one document of every group of near duplicates: the one with the smallest id, one without an id only if none has any.
+
+    Texts without words, null ones included, all stay.  Of rows that repeat both id and text one stays.
+    """
     groups = jaccard_join.near_duplicates(docs)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    first = F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    times = groups.groupBy("group_key", "row_key").agg(F.first("doc_id").alias("doc_id"), F.count("*").alias("times"))
+    chosen = stored(times.groupBy("group_key").agg(first.alias("_row"), F.min_by("times", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("_times")))
+    kept = docs.withColumn("_row", row_key()).join(chosen.select("_row", "_times"), "_row")
+    once = kept.where("_times > 1").dropDuplicates(["_row"])
+    return kept.where("_times = 1").unionByName(once).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold the question and answer of a benchmark item."""
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold the question and answer of a benchmark item, whether or not they have an id; null and empty texts stay."""
+    leaks = decontamination.find_leaks(docs.select(row_key().alias("doc_id"), "text"), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    found = leaks.select(F.col("doc_id").alias("_row")).distinct()
+    return docs.withColumn("_row", row_key()).join(found, "_row", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace personal data, and terms that would disclose it, in every text."""
+    """Replace personal data, and terms that would disclose it, in every text.  All rows stay, and a null text stays null."""
     redacted = privacy.redact(docs, privacy.find_personal_data(docs))
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
