@@ -37,3 +37,19 @@ def test_mix_keeps_other_columns(spark):
     assert sorted(mixed.columns) == sorted(docs.columns)
     assert all(row.row_key == "mine" and row.copies in (1, 2, 3) for row in mixed.collect())
     assert corpus_pipeline.mix_to_targets(spark, docs.limit(0), "").count() == 0
+
+
+def test_odd_rows_in_filtering_stages(spark, tmp_path):
+    words = [f"w{i}" for i in range(200)]
+    one, two, item = " ".join(words[:90]), " ".join(words[100:180]), "Which lamp burns in the tower? The green lamp of Quill."
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, one), (1, one), (None, one), (2, f"{one} more"), (None, two), (None, two), (3, None), (3, None), (4, ""), (None, f"{two[:60]} {item}"), (5, f"{item} {one[:60]}")]
+    docs = spark.createDataFrame([(i, text, "mine", 7) for i, text in rows], "doc_id bigint, text string, row_key string, group_key int")
+    as_rows = lambda frame: sorted(((row.doc_id, row.text) for row in frame.collect()), key=str)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").cache()
+    assert kept.columns == docs.columns
+    assert as_rows(kept) == sorted([(1, one), (None, two), (3, None), (4, ""), *rows[-2:]], key=str)
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, kept, str(tmp_path))
+    assert clean.columns == docs.columns and as_rows(clean) == sorted([(1, one), (None, two), (3, None), (4, "")], key=str)
+    for stage in (corpus_pipeline.keep_one_of_each_group, corpus_pipeline.drop_benchmark_leaks):
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
