@@ -4,17 +4,17 @@ A document's shingles are dealt by hash into blocks, and the hashes in a block
 are combined by exclusive or: a parity sketch.  Shingles that two documents
 share cancel out, so each one that only one of them has changes one block at
 most, and the number of blocks that differ is a lower bound for the number of
-differing shingles.  Similar documents differ in at most a third of the smaller
-one's shingles.  With more filled blocks than that, some of theirs must be
-equal, and the smallest equal one is among the first few of both documents.
-Documents that share such a block meet, and their whole shingle sets are
-compared.  How many shingles may differ depends on the size, so each band of
-sizes has its own number of blocks.
+differing shingles.  Similar documents differ in few, so some blocks of theirs
+must be equal.  Documents that share a block meet, and their whole shingle sets
+are compared.  How many shingles may differ depends on the size, so each band
+of sizes has its own number of blocks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,18 +28,35 @@ from airq.llm.tables import row_key, stored
 SHINGLE_WORDS = 5
 #: Two documents are linked if 100 * intersection >= PERCENT * union.
 PERCENT = 75
+#: Bands up to this size have more filled blocks than shingles may differ, so that an equal block is certain.
+CERTAIN_SHINGLES = 85
+#: In larger bands blocks hold more shingles, so that fewer unlike documents meet; a pair that just
+#: reaches the similarity has so many equal blocks on average, and none with a chance below 1e-10.
+EQUAL_BLOCKS = 24
 #: Bounds of what meets in one task: documents and shingles of one part of a family.
 PART_DOCUMENTS, PART_SHINGLES = 1_500, 1_000_000
 
 
+@cache
+def block_number(largest: int) -> int:
+    """Blocks for a band whose largest sets have so many shingles."""
+    if largest <= CERTAIN_SHINGLES:
+        return largest // 2 + 1
+    differing, blocks = largest * 2 * (100 - PERCENT) // (100 + PERCENT), 1
+    while blocks * math.exp(-differing / blocks) < EQUAL_BLOCKS:
+        blocks += 1
+    return blocks
+
+
 def sketch_blocks(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(row, code) of blocks such that any two similar rows have one in common.
 
     Band b takes rows of 2**b to 8/3 * 2**b shingles.  Any similar pair lies in
-    one band, as the larger set has at most 4/3 of the smaller one's size.  A row
-    gives its smallest block codes, one more than shingles may differ.  One whose
-    shingles fill too few blocks gives all of these and each single shingle too:
-    two such rows meet in a shingle, any other pair in a block.
+    one band, as the larger set has at most 4/3 of the smaller one's size.  In
+    small bands a row gives its smallest block codes, one more than shingles may
+    differ: the smallest equal one is among them.  If its shingles fill too few
+    blocks, it gives all of these and each single shingle too: two such rows meet
+    in a shingle, any other pair in a block.
     """
     sizes = np.diff(offsets)
     differing = sizes * (100 - PERCENT) // PERCENT
@@ -50,13 +67,18 @@ def sketch_blocks(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
         fitting = (sizes > 0) & (bands >= 0) & (3 * sizes <= 8 * np.exp2(bands))
         for band in np.unique(bands[fitting]):
             own = np.flatnonzero(fitting & (bands == band))
-            blocks = 4 * 2 ** int(band) // 3 + 1
+            largest = 8 * 2 ** int(band) // 3
+            blocks = block_number(largest)
             dealt = mixed(codes[ranges(offsets[own], sizes[own])])
             row = np.repeat(np.arange(len(own)), sizes[own])
             parity = np.zeros(len(own) * blocks, np.uint64)
             np.bitwise_xor.at(parity, row * blocks + (dealt % np.uint64(blocks)).astype(np.int64), mixed(dealt))
             full = np.flatnonzero(parity)
             holder, code = full // blocks, mixed(parity[full] + mixed(np.uint64(int(band) << 40) + (full % blocks).astype(np.uint64)))
+            if largest > CERTAIN_SHINGLES:
+                rows.append(own[holder])
+                found.append(code)
+                continue
             order = np.lexsort((code, holder))
             filled = np.bincount(holder, minlength=len(own))
             rank = np.arange(len(order)) - np.repeat(np.cumsum(filled) - filled, filled)
