@@ -160,15 +160,19 @@ def apply_row_rules(df: DataFrame, rules: CleaningRules = V2) -> DataFrame:
 
 
 def clean_measurements(measurements: DataFrame, stations_clean: DataFrame, rules: CleaningRules = V2,
-                       method: str = "hash") -> DataFrame:
+                       method: str = "hash", tasks: int | None = None) -> DataFrame:
     """Cleaned daily readings with calendar columns, season and (v2) WHO flag.
 
     Fences are per (location_id, parameter), so dropping readings of invalid
     stations before computing them leaves every kept series' fences as they
     are; doing so first means the fence aggregate only sees valid stations.
+    With ``tasks`` the series are dealt over so many tasks, for all steps that
+    go on by series, so that each holds a bounded number of readings.
     """
     rows = apply_row_rules(measurements.select(*READING_COLUMNS), rules)
     valid = keep_valid_stations(rows, stations_clean)
+    if tasks is not None:
+        valid = valid.repartition(tasks, *SERIES_KEYS)
     kept = filter_iqr_outliers(valid, SERIES_KEYS, rules.iqr_multiplier, method)
     return enrich_readings(kept, rules)
 

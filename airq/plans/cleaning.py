@@ -12,15 +12,25 @@ from airq.operators.enrich import enrich_measurements as _enrich
 from airq import schemas
 from airq.sources.tables import read_measurements, read_stations, read_table
 
+#: Partitions of a usual size in bytes hold millions of readings, as these compress well; sorted and grouped several times in one task they take gigabytes.
+READINGS_PER_TASK = 500_000
+
 
 def clean_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations with coordinates, first listing per id, inside the European box."""
     return cleaning.clean_stations(read_stations(spark, tables_dir))
 
 
+def series_tasks(measurements: DataFrame) -> int | None:
+    """Tasks for steps that go through the readings by series; None while a task for each core holds few enough."""
+    tasks = -(-measurements.count() // READINGS_PER_TASK)  # Parquet files know their row counts
+    return tasks if tasks > measurements.sparkSession.sparkContext.defaultParallelism else None
+
+
 def clean_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily readings cleaned by the v2 rules, with calendar, season and WHO flag."""
-    return cleaning.clean_measurements(read_measurements(spark, tables_dir), clean_stations(spark, tables_dir), V2)
+    measurements = read_measurements(spark, tables_dir)
+    return cleaning.clean_measurements(measurements, clean_stations(spark, tables_dir), V2, tasks=series_tasks(measurements))
 
 
 def clean_measurements_v1(spark: SparkSession, tables_dir: str) -> DataFrame:

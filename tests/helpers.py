@@ -56,3 +56,13 @@ def assert_rows_equal(spark_df, duck_rows, columns=None, tol: float = 1e-6):
 def duck_query(tables_dir: str, sql: str, columns):
     con = duck(tables_dir)
     return con.execute(f"SELECT {', '.join(columns)} FROM ({sql})").fetchall()
+
+
+def write_made_up_readings(spark, folder: str, stations: int = 60, days: int = 40) -> str:
+    """Tables of one file each with a daily reading of every station, all of them clean."""
+    place = ["id location_id", "concat('S', id) station_name", "'X' city", "'AA' country_code", "'Aland' country_name", "50 + id / 100 latitude", "10D longitude"]
+    listed = spark.range(stations, numPartitions=1)
+    listed.selectExpr(*place, "id ingest_seq").write.parquet(f"{folder}/stations.parquet")
+    read = listed.selectExpr("*", f"explode(sequence(0, {days - 1})) day")
+    read.selectExpr("date_add(date'2024-01-01', day) date", *place, "'no2' parameter", "10D + day % 5 value", "'µg/m³' unit", "timestamp'2025-01-01' loaded_at").write.parquet(f"{folder}/measurements_daily.parquet")
+    return folder

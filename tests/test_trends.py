@@ -3,10 +3,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from airq.operators import preset, trends
-from airq.plans import outputs, statistics
+from airq.plans import cleaning, outputs, statistics
 from airq.session import latest_run
+from tests.helpers import write_made_up_readings
 
 
 def day(n: int) -> dt.date:
@@ -61,3 +63,10 @@ def test_restated_months(spark, sf001):
         assert row.mean_after == (pytest.approx(now["mean"]) if now else None)
         assert (row.mean_before is None) == (row.count_before == 0)
     assert any(row.count_before != row.count_after for row in found) and any(row.count_before for row in found)
+
+
+def test_no_task_holds_many_series(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cleaning, "READINGS_PER_TASK", 100)
+    series = statistics.regular_daily_series(spark, write_made_up_readings(spark, str(tmp_path)))
+    held = [row["count"] for row in series.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 60 * 40 and max(held) <= 400
