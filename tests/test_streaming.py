@@ -1,6 +1,7 @@
 """Streams landed in parts, stopped and restarted, end equal to the batch jobs."""
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -13,7 +14,7 @@ from airq.plans import download, statistics
 from airq.plans.reference_sql import compose
 from airq.sources.tables import read_stations, table_path
 from airq.streaming import jobs
-from tests.helpers import assert_rows_equal, duck_query
+from tests.helpers import assert_rows_equal, duck_query, write_made_up_readings
 
 
 def _land(spark, tables_dir, table, order_col, folder, parts=4):
@@ -137,3 +138,13 @@ def test_versioned_table_commits_once(spark, tmp_path):
     assert [r["x"] for r in table.read().collect()] == [3]
     assert [r["x"] for r in table.read_before(1).collect()] == [1]
     assert table.read_before(0) is None
+
+
+def test_each_bucket_is_landed_by_a_task_of_its_own(spark, tmp_path):
+    tables, state = write_made_up_readings(spark, str(tmp_path / "tables")), str(tmp_path / "state")
+    stations = cleaning.clean_stations(read_stations(spark, tables))
+    monthly = jobs.monthly_exceedance_stream(spark, table_path(tables, "measurements_daily"), stations, state)
+    assert monthly.agg(F.sum("count")).first()[0] == 60 * 40
+    files = glob.glob(f"{state}/readings/bucket=*/part-*.parquet")
+    tasks = {os.path.basename(file).split("-")[1] for file in files}
+    assert len(tasks) == len({os.path.dirname(file) for file in files}) > 20
