@@ -4,8 +4,12 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from airq.operators import nearest as nearest_stations
 from airq.operators.nearest import nearest_neighbours
+from airq.plans import cleaning, statistics
+from tests.helpers import write_made_up_readings
 
 
 def kilometres(a, b) -> float:
@@ -29,3 +33,17 @@ def test_neighbours_equal_those_of_all_pairs(spark):
     assert len(found) == len(expected) == len(rows) - 1
     for row in found:
         assert (row.distance_km, row.neighbour_id) == (pytest.approx(expected[row.location_id, row.parameter][0], abs=1e-6), expected[row.location_id, row.parameter][1])
+
+
+def test_no_task_holds_the_days_of_many_stations(spark, tmp_path, monkeypatch):
+    held = []
+
+    def keep(days):
+        held.extend(row["count"] for row in days.groupBy(F.spark_partition_id()).count().collect())
+        return days
+
+    monkeypatch.setattr(nearest_stations, "keep_table", keep)
+    monkeypatch.setattr(cleaning, "READINGS_PER_TASK", 100)
+    found = statistics.nearest_station_check(spark, write_made_up_readings(spark, str(tmp_path)))
+    assert found.where("days = 40").count() == 60
+    assert sum(held) == 60 * 40 and max(held) <= 400
