@@ -148,3 +148,17 @@ def test_each_bucket_is_landed_by_a_task_of_its_own(spark, tmp_path):
     files = glob.glob(f"{state}/readings/bucket=*/part-*.parquet")
     tasks = {os.path.basename(file).split("-")[1] for file in files}
     assert len(tasks) == len({os.path.dirname(file) for file in files}) > 20
+
+
+def test_stream_stores_only_readings_that_pass_the_row_rules(spark, tmp_path):
+    tables = write_made_up_readings(spark, str(tmp_path / "tables"))
+    stations = cleaning.clean_stations(read_stations(spark, tables))
+    readings = spark.read.parquet(table_path(tables, "measurements_daily"))
+    # Made-up bad readings: first a file of nothing else, then one with some of them.
+    readings.withColumn("value", F.lit(-1.0)).write.parquet(str(tmp_path / "landed/1"))
+    source, state = str(tmp_path / "landed/*"), str(tmp_path / "state")
+    assert jobs.daily_country_means_stream(spark, source, stations, state).count() == 0
+    readings.withColumn("value", F.when(F.col("location_id") < 20, F.col("value"))).write.parquet(str(tmp_path / "landed/2"))
+    daily = jobs.daily_country_means_stream(spark, source, stations, state)
+    assert daily.where("stations = 20 and rows = 20").count() == daily.count() == 40
+    assert spark.read.parquet(f"{state}/readings").count() == 20 * 40
